@@ -168,3 +168,19 @@ def staged_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def row_count_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = {name: df.checkpoint(eager=True) for name, df in staged_tables(spark, tables_dir).items()}
     return row_count_audit(staged)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _clean_sql(staged_sql: str, drop_empty: bool) -> str:
+    where = "WHERE coalesce(gross_profit, total_revenue, diluted_eps) IS NOT NULL" if drop_empty else ""
+    return f"""
+SELECT *, date AS formatted_date FROM ({staged_sql})
+{where}
+QUALIFY row_number() OVER (PARTITION BY stock, date ORDER BY id) = 1
+"""
+
+
+CLEAN_PRICE_HISTORY_SQL = _clean_sql(ingest.PRICE_HISTORY_SQL, drop_empty=False)
+CLEAN_YEARLY_INCOME_SQL = _clean_sql(ingest.YEARLY_INCOME_SQL, drop_empty=True)
+CLEAN_QUARTERLY_INCOME_SQL = _clean_sql(ingest.QUARTERLY_INCOME_SQL, drop_empty=True)

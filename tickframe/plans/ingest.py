@@ -197,3 +197,73 @@ def statement_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_range(landed.price_bars(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables (registered as views under their names)
+# that state what the jobs above return; the tests compare both.  NaN is recognised by
+# its text form: DuckDB may fold isnan() away using Parquet statistics, which omit NaN.
+
+WATCHLIST_SQL = r"""
+SELECT stock, CAST(row_number() OVER (ORDER BY first_line) - 1 AS BIGINT) AS pos
+FROM (SELECT stock_symbol AS stock, min(line_no) AS first_line
+      FROM watch_symbols
+      WHERE stock_symbol IS NOT NULL AND NOT regexp_matches(stock_symbol, '^\s*$')
+      GROUP BY stock_symbol)
+"""
+
+WATCHLIST_REJECTS_SQL = r"""
+SELECT line_no, stock_symbol, reason FROM (
+  SELECT line_no, stock_symbol,
+         CASE WHEN stock_symbol IS NULL OR regexp_matches(stock_symbol, '^\s*$') THEN 'blank'
+              WHEN row_number() OVER (PARTITION BY stock_symbol ORDER BY line_no) > 1 THEN 'repeat'
+              WHEN length(stock_symbol) > 10 THEN 'too_long' END AS reason
+  FROM watch_symbols)
+WHERE reason IS NOT NULL
+"""
+
+LANDED_BARS_SQL = """
+SELECT bar_seq, stock, TRY_CAST(substr(ts, 1, 10) AS DATE) AS date,
+       CASE WHEN (lower(CAST(open AS VARCHAR)) = 'nan') THEN NULL ELSE open END AS open,
+       CASE WHEN (lower(CAST(high AS VARCHAR)) = 'nan') THEN NULL ELSE high END AS high,
+       CASE WHEN (lower(CAST(low AS VARCHAR)) = 'nan') THEN NULL ELSE low END AS low,
+       CASE WHEN (lower(CAST(close AS VARCHAR)) = 'nan') THEN NULL ELSE close END AS close,
+       CASE WHEN (lower(CAST(volume AS VARCHAR)) = 'nan') THEN NULL ELSE volume END AS volume
+FROM price_bars
+"""
+
+HISTORY_RANGE_SQL = f"""
+SELECT * FROM ({LANDED_BARS_SQL}) WHERE date >= DATE '2014-01-01'
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH wl AS ({WATCHLIST_SQL}), bars AS ({LANDED_BARS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY wl.pos, bars.date, bars.bar_seq) - 1 AS BIGINT) AS id,
+       bars.date, bars.open, bars.high, bars.low, bars.close, bars.volume, bars.stock
+FROM bars JOIN wl ON bars.stock = wl.stock
+WHERE bars.date >= DATE '2014-01-01'
+"""
+
+STATEMENT_METRICS_SQL = """
+SELECT fetch_no, period_end, stock, freq, fetched_at,
+       max(CASE WHEN line_item = 'Gross Profit' AND NOT (lower(CAST(value AS VARCHAR)) = 'nan') THEN value END) AS gross_profit,
+       max(CASE WHEN line_item = 'Total Revenue' AND NOT (lower(CAST(value AS VARCHAR)) = 'nan') THEN value END) AS total_revenue,
+       max(CASE WHEN line_item = 'Diluted EPS' AND NOT (lower(CAST(value AS VARCHAR)) = 'nan') THEN value END) AS diluted_eps
+FROM statement_lines
+GROUP BY fetch_no, period_end, stock, freq, fetched_at
+"""
+
+
+def _income_sql(freq: str) -> str:
+    return f"""
+WITH wl AS ({WATCHLIST_SQL}), m AS ({STATEMENT_METRICS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY wl.pos, m.fetched_at, m.fetch_no, m.period_end DESC) - 1
+            AS BIGINT) AS id,
+       m.period_end AS date, m.gross_profit, m.total_revenue, m.diluted_eps, m.stock
+FROM m JOIN wl ON m.stock = wl.stock
+WHERE m.freq = '{freq}'
+"""
+
+
+YEARLY_INCOME_SQL = _income_sql("yearly")
+QUARTERLY_INCOME_SQL = _income_sql("quarterly")

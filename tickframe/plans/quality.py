@@ -256,3 +256,102 @@ def symbol_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         watchlist_symbols(spark, tables_dir), landed.price_bars(spark, tables_dir),
         landed.statement_lines(spark, tables_dir), landed.quote_pages(spark, tables_dir))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_DATED_BARS_SQL = "SELECT *, TRY_CAST(substr(ts, 1, 10) AS DATE) AS date FROM price_bars"
+
+DUPLICATE_BAR_REPORT_SQL = f"""
+SELECT stock, date, count(*) AS copies,
+       count(DISTINCT (open, high, low, close, volume)) AS versions,
+       min(bar_seq) AS first_seq, max(bar_seq) AS last_seq
+FROM ({_DATED_BARS_SQL})
+GROUP BY stock, date HAVING count(*) > 1
+"""
+
+OHLC_VIOLATIONS_SQL = f"""
+SELECT bar_seq, stock, date, rule FROM (
+  SELECT bar_seq, stock, date,
+    CASE WHEN (open IS NULL OR (lower(CAST(open AS VARCHAR)) = 'nan')) AND (high IS NULL OR (lower(CAST(high AS VARCHAR)) = 'nan'))
+              AND (low IS NULL OR (lower(CAST(low AS VARCHAR)) = 'nan')) AND (close IS NULL OR (lower(CAST(close AS VARCHAR)) = 'nan')) THEN 'no_prices'
+         WHEN (open IS NULL OR (lower(CAST(open AS VARCHAR)) = 'nan')) OR (high IS NULL OR (lower(CAST(high AS VARCHAR)) = 'nan'))
+              OR (low IS NULL OR (lower(CAST(low AS VARCHAR)) = 'nan')) OR (close IS NULL OR (lower(CAST(close AS VARCHAR)) = 'nan')) THEN 'partial_prices'
+         WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive'
+         WHEN high < low THEN 'high_below_low'
+         WHEN open > high OR open < low THEN 'open_outside'
+         WHEN close > high OR close < low THEN 'close_outside'
+         WHEN volume IS NULL OR (lower(CAST(volume AS VARCHAR)) = 'nan') OR volume < 0 THEN 'bad_volume' END AS rule
+  FROM ({_DATED_BARS_SQL}))
+WHERE rule IS NOT NULL
+"""
+
+OFF_CALENDAR_BARS_SQL = f"""
+SELECT bar_seq, stock, date,
+       CASE dayofweek(date) WHEN 6 THEN 'Saturday' WHEN 0 THEN 'Sunday' END AS weekday
+FROM ({_DATED_BARS_SQL})
+WHERE dayofweek(date) IN (0, 6)
+"""
+
+BAR_GAP_REPORT_SQL = f"""
+WITH b AS (SELECT stock, date FROM ({_DATED_BARS_SQL}) WHERE date IS NOT NULL),
+     d AS (SELECT DISTINCT date FROM b),
+     s AS (SELECT stock, min(date) AS first_date, max(date) AS last_date,
+                  count(DISTINCT date) AS bar_days FROM b GROUP BY stock)
+SELECT s.stock, s.first_date, s.last_date, s.bar_days,
+       (SELECT count(*) FROM d WHERE d.date BETWEEN s.first_date AND s.last_date) - s.bar_days
+         AS missing_days
+FROM s
+"""
+
+PARSE_BAR_TIMESTAMPS_SQL = r"""
+WITH p AS (
+  SELECT bar_seq,
+         TRY_STRPTIME(substr(ts, 1, 19), '%Y-%m-%d %H:%M:%S') AS lt,
+         CASE WHEN substr(ts, 20, 1) = '-' THEN -1 ELSE 1 END
+           * (TRY_CAST(substr(ts, 21, 2) AS INTEGER) * 60 + TRY_CAST(substr(ts, 24, 2) AS INTEGER)) AS off,
+         regexp_full_match(ts, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}') AS shaped,
+         TRY_CAST(substr(ts, 24, 2) AS INTEGER) AS off_m
+  FROM price_bars),
+q AS (SELECT *, coalesce(shaped AND lt IS NOT NULL AND off_m < 60 AND abs(off) <= 1080, false) AS ok FROM p)
+SELECT bar_seq,
+       CASE WHEN ok THEN lt END AS local_ts,
+       CASE WHEN ok THEN CAST(lt AS DATE) END AS local_date,
+       CASE WHEN ok THEN CAST(off AS INTEGER) END AS offset_minutes,
+       CASE WHEN ok THEN lt - to_minutes(off) END AS utc_ts,
+       NOT ok AS bad
+FROM q
+"""
+
+RESTATED_PERIODS_SQL = f"""
+SELECT stock, freq, period_end, count(*) AS fetches,
+       count(DISTINCT total_revenue) + max(CASE WHEN total_revenue IS NULL THEN 1 ELSE 0 END) > 1
+         AS revenue_changed,
+       count(DISTINCT gross_profit) + max(CASE WHEN gross_profit IS NULL THEN 1 ELSE 0 END) > 1
+         AS gross_changed,
+       count(DISTINCT diluted_eps) + max(CASE WHEN diluted_eps IS NULL THEN 1 ELSE 0 END) > 1
+         AS eps_changed,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM ({ingest.STATEMENT_METRICS_SQL})
+GROUP BY stock, freq, period_end
+HAVING count(*) >= 2 AND (revenue_changed OR gross_changed OR eps_changed)
+"""
+
+LINE_ITEM_CATALOG_SQL = """
+SELECT freq, line_item, count(*) AS lines, count(DISTINCT stock) AS stocks,
+       count(*) FILTER (WHERE value IS NULL OR (lower(CAST(value AS VARCHAR)) = 'nan')) AS missing
+FROM statement_lines GROUP BY freq, line_item
+"""
+
+FISCAL_YEAR_END_MONTHS_SQL = """
+SELECT stock, CAST(month(period_end) AS INTEGER) AS month, count(DISTINCT period_end) AS periods,
+       max(period_end) AS last_period_end
+FROM statement_lines WHERE freq = 'yearly'
+GROUP BY 1, 2
+"""
+
+STATEMENT_FRESHNESS_SQL = """
+SELECT stock, freq, count(DISTINCT fetch_no) AS fetches, count(DISTINCT period_end) AS periods,
+       max(period_end) AS latest_period_end, max(fetched_at) AS last_fetched_at
+FROM statement_lines GROUP BY stock, freq
+"""

@@ -138,3 +138,13 @@ def quote_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = landed_url_base(landed.quote_pages(spark, tables_dir)).collect()
     base = rows[0]["base"] if rows else ""
     return quote_urls(symbols, base)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements for the jobs that need no HTML parsing.
+
+FAILED_PAGE_REPORT_SQL = """
+SELECT stock, status, count(*) AS requests, min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM quote_pages WHERE status <> 200
+GROUP BY stock, status
+"""

@@ -170,3 +170,45 @@ def scraped_vs_computed_pe_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_pe_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_pe_quantiles(pe_ratios_job(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Written from the cleaned tables exactly as the rule reads, without the plan shortcuts.
+
+MONTH_LAST_TRADING_DAY_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, max(date) AS last_date
+FROM ({cleaning.CLEAN_PRICE_HISTORY_SQL})
+GROUP BY 1, 2
+"""
+
+MONTH_END_PRICES_SQL = f"""
+WITH cp AS ({cleaning.CLEAN_PRICE_HISTORY_SQL}), l AS ({MONTH_LAST_TRADING_DAY_SQL})
+SELECT cp.stock, cp.date, cp.high, cp.low, cp.close, (cp.high + cp.low) / 2 AS average_value
+FROM cp JOIN l ON cp.date = l.last_date
+"""
+
+
+def _pe_sql(clean_income_sql: str) -> str:
+    return f"""
+WITH cp AS ({cleaning.CLEAN_PRICE_HISTORY_SQL}),
+     ci AS ({clean_income_sql}),
+     l AS (SELECT year(date) AS y, month(date) AS m, max(date) AS last_date FROM cp GROUP BY 1, 2)
+SELECT cp.stock, cp.high, cp.low, (cp.high + cp.low) / 2 AS average_value, ci.diluted_eps,
+       CASE WHEN ci.diluted_eps = 0 THEN NULL ELSE ((cp.high + cp.low) / 2) / ci.diluted_eps END
+         AS pe_ratio,
+       l.last_date AS formatted_date
+FROM ci
+JOIN l ON year(ci.date) = l.y AND month(ci.date) = l.m
+JOIN cp ON cp.stock = ci.stock AND cp.date = l.last_date
+ORDER BY cp.stock, formatted_date
+"""
+
+
+PE_RATIOS_SQL = _pe_sql(cleaning.CLEAN_YEARLY_INCOME_SQL)
+QUARTERLY_PE_RATIOS_SQL = _pe_sql(cleaning.CLEAN_QUARTERLY_INCOME_SQL)
+
+LATEST_PE_PER_STOCK_SQL = f"""
+SELECT * FROM ({PE_RATIOS_SQL})
+QUALIFY row_number() OVER (PARTITION BY stock ORDER BY formatted_date DESC,
+                                                   diluted_eps DESC NULLS LAST) = 1
+"""
