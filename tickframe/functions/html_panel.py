@@ -20,11 +20,12 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.schemas import PANEL_CLASS
+from tickframe.session import ship_package
 
 PAIR = T.StructType([
     T.StructField("label", T.StringType()),
@@ -173,6 +174,7 @@ def stat_pairs(html: Column) -> Column:
     Pages whose text never mentions the panel token skip the Python parser: the cheap
     JVM-side test sends them to the UDF as nulls.
     """
+    ship_package(SparkSession.active())
     return _panel_pairs_udf(F.when(html.contains(PANEL_CLASS), html))
 
 
