@@ -105,3 +105,8 @@ def publish(spark: SparkSession, final_path: str, write: Callable[[str], None])
         delete_own(spark, tmp)
         raise
     return True
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
