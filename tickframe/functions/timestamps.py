@@ -35,7 +35,7 @@ def parse_bar_ts(ts: Column) -> Column:
     an offset beyond +-18:00 gives nulls and ``bad = true``.
     """
     def part(i: int) -> Column:
-        return F.regexp_extract(ts, BAR_TS_PATTERN, i).cast("int")
+        return F.regexp_extract(ts, BAR_TS_PATTERN, i).try_cast("int")
 
     matched = ts.rlike(BAR_TS_PATTERN)
     date = F.try_to_date(F.substring(ts, 1, 10), "yyyy-MM-dd")

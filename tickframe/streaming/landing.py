@@ -66,7 +66,10 @@ def _run(query_df: DataFrame, table_path: str, checkpoint: str) -> None:
 # ---------------------------------------------------------------- bars
 
 def bar_landing_updates(bars: DataFrame, symbols: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
-    """Per (stock, date) of watched bars, the landing with the lowest bar_seq so far."""
+    """Per (stock, date) of watched bars, the landing with the lowest bar_seq so far.
+
+    ``symbols`` is a static, materialized table (for example ``watchlist_symbols``).
+    """
     watched = ingest.bars_in_range(bars, start, None).join(F.broadcast(symbols.select("stock")), "stock")
     first = F.min(F.struct("bar_seq", "open", "high", "low", "close", "volume")).alias("b")
     return watched.groupBy("stock", "date").agg(first).select(
