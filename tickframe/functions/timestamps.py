@@ -31,6 +31,9 @@ def utc_date(instant: Column) -> Column:
 def parse_bar_ts(ts: Column) -> Column:
     """Split a bar time into local_ts, local_date, offset_minutes, utc_ts and bad.
 
+    ``local_ts`` is the wall-clock time, stored as the timestamp that reads as that wall
+    time in UTC; ``utc_ts`` is the instant the bar time denotes.
+
     A time that does not match the form, names an impossible date or wall time, or has
     an offset beyond +-18:00 gives nulls and ``bad = true``.
     """
@@ -48,9 +51,10 @@ def parse_bar_ts(ts: Column) -> Column:
         & (hour < 24) & (minute < 60) & (second < 60)
         & (off_m < 60) & ((off_h * 60 + off_m) <= 18 * 60)
     )
-    seconds = hour * 3600 + minute * 60 + second
-    local_ts = F.when(valid, F.make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second))
-    epoch = F.unix_date(date).cast("long") * 86400 + seconds - offset.cast("long") * 60
+    seconds = F.unix_date(date).cast("long") * 86400 + hour * 3600 + minute * 60 + second
+    # The wall time is kept as the timestamp whose UTC reading is that wall time.
+    local_ts = F.when(valid, F.timestamp_seconds(seconds))
+    epoch = seconds - offset.cast("long") * 60
     return F.struct(
         local_ts.alias("local_ts"),
         F.when(valid, date).alias("local_date"),
