@@ -40,7 +40,7 @@ def test_pe_ratios_hand_worked(spark):
     prices = cleaning.clean(history(spark), drop_empty=False)
     income = cleaning.clean(yearly(spark), drop_empty=True)
     month_last = valuation.month_last_trading_day(prices)
-    pe = valuation.pe_ratios(valuation.month_end_prices(prices, month_last), month_last, income)
+    pe = valuation.pe_ratios(valuation.month_end_prices(prices, month_last), income)
     got = [tuple(r) for r in pe.collect()]
     assert got[:4] == [
         ("AAA", 22.0, 18.0, 20.0, 2.0, 10.0, D("2023-12-29")),

@@ -32,13 +32,23 @@ _ROW_BITS = 33
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str = "id",
-                start: int = 0, partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` numbering rows ``start, start + 1, ...`` in ``order``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+                start: int = 0, partitions: int | None = None,
+                persist_input: bool = False) -> DataFrame:
+    """Add ``id_col`` numbering rows ``start, start + 1, ...`` in ``order``.
+
+    Range partitioning first samples its input, which runs the input's plan once more;
+    ``persist_input`` keeps an expensive input (a Python UDF, say) from being computed
+    twice.
+    """
+    if persist_input:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # Without an explicit count, adaptive execution may merge neighbouring ranges; the
+    # merged partitions are still contiguous ranges in order, and everything below reads
+    # one persisted result, so positions and counts agree.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     ranged = (
-        df.repartitionByRange(n, *cols)
+        ranged
         .sortWithinPartitions(*cols)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row_tag"), _ROW_BITS))

@@ -15,8 +15,9 @@ from tickframe.functions.timestamps import utc_date
 from tickframe.functions.values import dashes_to_zero, parse_decimal_text
 from tickframe.operators.joins import join_checked
 from tickframe.operators.numbering import number_rows
+from tickframe.operators.partitioning import spread
 from tickframe.plans.ingest import watchlist_symbols
-from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO
+from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO, PANEL_CLASS
 from tickframe.sources import landed
 
 DEFAULT_URL_TEMPLATE = "{base}/quote/{stock}:{exchange}"
@@ -25,12 +26,12 @@ DEFAULT_EXCHANGE = "NASDAQ"
 
 def quote_stat_pairs(pages: DataFrame) -> DataFrame:
     """Label/value pairs of every page's panel; null without a panel or html."""
-    return pages.select("page_seq", "stock", stat_pairs(F.col("html")).alias("pairs"))
+    return spread(pages).select("page_seq", "stock", stat_pairs(F.col("html")).alias("pairs"))
 
 
 def has_stats_panel(pages: DataFrame) -> DataFrame:
     """Every page flagged with whether it carries the panel."""
-    return pages.select(
+    return spread(pages).select(
         "page_seq", "stock", "status", stat_pairs(F.col("html")).isNotNull().alias("has_panel")
     )
 
@@ -38,7 +39,8 @@ def has_stats_panel(pages: DataFrame) -> DataFrame:
 def panel_stocks(pages: DataFrame) -> DataFrame:
     """Distinct symbols with at least one page, of any status, that has the panel."""
     return (
-        pages.where(stat_pairs(F.col("html")).isNotNull())
+        spread(pages.where(F.col("html").contains(PANEL_CLASS)))
+        .where(stat_pairs(F.col("html")).isNotNull())
         .select("stock").distinct()
     )
 
@@ -56,7 +58,7 @@ def quote_statistics(pages: DataFrame, symbols: DataFrame) -> DataFrame:
     or dividend is ``'0'``, a dividend of ``-`` is ``'0'``; a missing P/E is 0.0 and a
     P/E that is not a number (after removing thousands commas) is null.
     """
-    good = join_checked(pages.where(F.col("status") == 200), symbols, "stock")
+    good = spread(join_checked(pages.where(F.col("status") == 200), symbols, "stock"))
     parsed = good.select(
         "stock", "pos", "fetched_at", "page_seq", stat_pairs(F.col("html")).alias("pairs")
     ).where(F.col("pairs").isNotNull())
@@ -68,7 +70,7 @@ def quote_statistics(pages: DataFrame, symbols: DataFrame) -> DataFrame:
         F.when(pe_text.isNull(), F.lit(0.0)).otherwise(parse_decimal_text(pe_text)).alias("pe_ratio"),
         F.coalesce(dashes_to_zero(last_value(F.col("pairs"), LABEL_DIVIDEND)), F.lit("0")).alias("dividend"),
     )
-    numbered = number_rows(stats, ["pos", "fetched_at", "page_seq"], "id", start=1)
+    numbered = number_rows(stats, ["pos", "fetched_at", "page_seq"], "id", start=1, persist_input=True)
     return numbered.select("id", "date", "market_cap", "pe_ratio", "dividend", "stock")
 
 

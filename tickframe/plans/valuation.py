@@ -51,20 +51,20 @@ def month_end_prices(clean_prices: DataFrame, month_last: DataFrame) -> DataFram
     )
 
 
-def pe_ratios(month_end: DataFrame, month_last: DataFrame, statements: DataFrame) -> DataFrame:
+def pe_ratios(month_end: DataFrame, statements: DataFrame) -> DataFrame:
     """P/E rows from month-end bars and cleaned statements, ordered by stock and date.
 
-    ``month_end`` holds one cleaned bar per (stock, date) on month-end days, with
-    ``average_value``; ``statements`` holds cleaned statements with ``date`` and
-    ``diluted_eps``.
+    ``month_end`` holds the cleaned bars dated on their month's market-wide last trading
+    day, with ``average_value``: at most one per stock and month, so a statement finds
+    its bar by (stock, year, month) and the month-end table is read only once.
+    ``statements`` holds cleaned statements with ``date`` and ``diluted_eps``.
     """
     stmts = statements.select(
-        "stock", F.year("date").alias("year"), F.month("date").alias("month"), "diluted_eps"
-    ).join(F.broadcast(month_last), ["year", "month"])
+        "stock", F.year("date").alias("year"), F.month("date").alias("month"), "diluted_eps")
     bars = month_end.select(
-        "stock", F.col("date").alias("last_date"), "high", "low", "average_value"
-    )
-    joined = stmts.join(bars, ["stock", "last_date"])
+        "stock", F.year("date").alias("year"), F.month("date").alias("month"),
+        F.col("date").alias("last_date"), "high", "low", "average_value")
+    joined = stmts.join(bars, ["stock", "year", "month"])
     return joined.select(
         "stock", "high", "low", "average_value", "diluted_eps",
         F.try_divide(F.col("average_value"), F.col("diluted_eps")).alias("pe_ratio"),
@@ -99,7 +99,7 @@ def pe_ratios_for(spark: SparkSession, tables_dir: str, freq: str) -> DataFrame:
     bars = watched_bars(spark, tables_dir, symbols)
     month_last = month_last_trading_day(bars)
     statements = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, freq)
-    return pe_ratios(month_end_bars(bars, month_last), month_last, statements)
+    return pe_ratios(month_end_bars(bars, month_last), statements)
 
 
 def latest_pe_per_stock(pe: DataFrame) -> DataFrame:
