@@ -13,7 +13,9 @@ def build_session(master: str = "local[*]", app: str = "tickframe",
 
     Adaptive execution stays on so Spark coalesces small shuffles, splits skewed join
     partitions and turns joins against small sides into broadcasts only after measuring
-    them.  The session time zone is UTC; the jobs themselves never depend on it.
+    them.  Streaming state lives in RocksDB, off the JVM heap, since the landing jobs keep
+    one state row per stock and date.  The session time zone is UTC; the jobs themselves
+    never depend on it.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -23,6 +25,8 @@ def build_session(master: str = "local[*]", app: str = "tickframe",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
