@@ -10,7 +10,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table landed as a few large files reads as a few partitions, which would run a
     per-row Python parser on a few cores.  Inputs that already have enough partitions
-    are left alone, so large inputs pay no extra shuffle.
+    are left alone, so large inputs pay no extra shuffle.  Apply it to a scan (with
+    filters), not below joins or shuffles: counting partitions plans the input.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickframe.operators.dedup import keep_first
 from tickframe.plans import ingest, quotes
 from tickframe.plans.ingest import watchlist_symbols
+from tickframe.session import run_concurrently
 from tickframe.sources import landed
 
 METRICS = ["gross_profit", "total_revenue", "diluted_eps"]
@@ -166,8 +167,9 @@ def staged_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def row_count_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = {name: df.checkpoint(eager=True) for name, df in staged_tables(spark, tables_dir).items()}
-    return row_count_audit(staged)
+    tables = staged_tables(spark, tables_dir)
+    frozen = run_concurrently([lambda df=df: df.checkpoint(eager=True) for df in tables.values()])
+    return row_count_audit(dict(zip(tables, frozen)))
 
 
 # ---------------------------------------------------------------- reference SQL

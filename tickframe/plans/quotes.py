@@ -58,7 +58,7 @@ def quote_statistics(pages: DataFrame, symbols: DataFrame) -> DataFrame:
     or dividend is ``'0'``, a dividend of ``-`` is ``'0'``; a missing P/E is 0.0 and a
     P/E that is not a number (after removing thousands commas) is null.
     """
-    good = spread(join_checked(pages.where(F.col("status") == 200), symbols, "stock"))
+    good = join_checked(spread(pages.where(F.col("status") == 200)), symbols, "stock")
     parsed = good.select(
         "stock", "pos", "fetched_at", "page_seq", stat_pairs(F.col("html")).alias("pairs")
     ).where(F.col("pairs").isNotNull())

@@ -22,6 +22,7 @@ from tickframe.functions.html_panel import last_value, stat_pairs
 from tickframe.functions.timestamps import parse_bar_ts, utc_date
 from tickframe.functions.values import dashes_to_zero, parse_decimal_text
 from tickframe.operators.dedup import keep_first
+from tickframe.operators.joins import join_checked
 from tickframe.plans import ingest
 from tickframe.plans.ingest import DEFAULT_START, watchlist_symbols
 from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO
@@ -70,7 +71,7 @@ def bar_landing_updates(bars: DataFrame, symbols: DataFrame, start: str | None =
 
     ``symbols`` is a static, materialized table (for example ``watchlist_symbols``).
     """
-    watched = ingest.bars_in_range(bars, start, None).join(F.broadcast(symbols.select("stock")), "stock")
+    watched = join_checked(ingest.bars_in_range(bars, start, None), symbols.select("stock"), "stock", "left_semi")
     first = F.min(F.struct("bar_seq", "open", "high", "low", "close", "volume")).alias("b")
     return watched.groupBy("stock", "date").agg(first).select(
         "stock", "date", "b.bar_seq", "b.open", "b.high", "b.low", "b.close", "b.volume")
@@ -115,7 +116,7 @@ def read_late_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def quote_snapshot_updates(pages: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per watched (stock, UTC date), the earliest good page's statistics so far."""
-    good = pages.where(F.col("status") == 200).join(F.broadcast(symbols.select("stock")), "stock")
+    good = join_checked(pages.where(F.col("status") == 200), symbols.select("stock"), "stock", "left_semi")
     parsed = good.select("stock", "fetched_at", "page_seq", stat_pairs(F.col("html")).alias("pairs")) \
         .where(F.col("pairs").isNotNull())
     pe_text = last_value(F.col("pairs"), LABEL_PE_RATIO)
