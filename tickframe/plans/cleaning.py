@@ -172,7 +172,7 @@ def row_count_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_count_audit(dict(zip(tables, frozen)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 def _clean_sql(staged_sql: str, drop_empty: bool) -> str:
     where = "WHERE coalesce(gross_profit, total_revenue, diluted_eps) IS NOT NULL" if drop_empty else ""

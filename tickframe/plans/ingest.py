@@ -199,7 +199,7 @@ def history_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_range(landed.price_bars(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements over the landed tables (registered as views under their names)
 # that state what the jobs above return; the tests compare both.  NaN is recognised by
 # its text form: DuckDB may fold isnan() away using Parquet statistics, which omit NaN.

@@ -258,7 +258,7 @@ def symbol_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _DATED_BARS_SQL = "SELECT *, TRY_CAST(substr(ts, 1, 10) AS DATE) AS date FROM price_bars"
 

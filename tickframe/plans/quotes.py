@@ -142,7 +142,7 @@ def quote_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quote_urls(symbols, base)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements for the jobs that need no HTML parsing.
 
 FAILED_PAGE_REPORT_SQL = """

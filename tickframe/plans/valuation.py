@@ -172,7 +172,7 @@ def approx_pe_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_pe_quantiles(pe_ratios_job(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Written from the cleaned tables exactly as the rule reads, without the plan shortcuts.
 
 MONTH_LAST_TRADING_DAY_SQL = f"""
