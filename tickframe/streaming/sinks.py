@@ -13,6 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.sources import storage
+
 BATCH_DIR = "batch_id"
 
 
@@ -23,14 +25,7 @@ def upsert_writer(table_path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_updates(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """All written updates (without the batch folder column)."""
-    full = f"{schema}, {BATCH_DIR} bigint"
-    try:
-        return spark.read.schema(full).parquet(table_path).drop(BATCH_DIR)
-    except Exception:
-        if spark.sparkContext._jvm is None:
-            raise
-        from tickframe.sources import storage
-        if storage.exists(spark, table_path):
-            raise
+    """All written updates (without the batch folder column); empty before any batch."""
+    if not storage.exists(spark, table_path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, {BATCH_DIR} bigint").parquet(table_path).drop(BATCH_DIR)
