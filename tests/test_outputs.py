@@ -121,3 +121,51 @@ def test_late_bar_monitor(spark, sf001):
     counts = {r.stock: r["count"] for r in bars.groupBy("stock").count().collect()}
     assert {s: r.bars for s, r in got.items()} == counts
     assert all(0 <= r.late_bars <= r.bars for r in got.values())
+
+
+def test_statement_merge_equals_full_cleaning(spark, sf001, scratch):
+    symbols = read_watchlist(landed.watch_symbols(spark, sf001))
+    lines = landed.statement_lines(spark, sf001)
+    for bound in [30, 60, None]:
+        incremental.merge_statements(spark, f"{scratch}/st", lines, symbols, up_to=bound)
+    state = incremental.read_state(spark, f"{scratch}/st", incremental.STATEMENT_STATE)
+    got = state.select("stock", "freq", "period_end", *cleaning.METRICS)
+    full = None
+    for freq, job in (("yearly", cleaning.clean_yearly_income_job), ("quarterly", cleaning.clean_quarterly_income_job)):
+        part = job(spark, sf001).select("stock", F.lit(freq).alias("freq"), F.col("date").alias("period_end"),
+                                        *cleaning.METRICS)
+        full = part if full is None else full.unionByName(part)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_streaming_quote_snapshots_equal_cleaned_snapshot(spark, odd):
+    streamed = landing.streaming_quote_snapshots_job(spark, odd)
+    cleaned = cleaning.clean_quote_snapshot_job(spark, odd)
+    cols = ["stock", "date", "market_cap", "pe_ratio", "dividend"]
+    a, b = streamed.select(*cols), cleaned.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fetch_per_symbol_statuses(spark, scratch):
+    import pandas as pd
+
+    from tickframe.sources import provider
+
+    def fetch(stock):
+        # A made-up provider: one symbol fails, one has nothing, one answers.
+        if stock == "BAD":
+            raise RuntimeError("provider timeout")
+        if stock == "NONE":
+            return {}
+        return {"bars": pd.DataFrame({"ts": ["2024-01-02 00:00:00-05:00"], "open": [1.0], "high": [2.0],
+                                      "low": [0.5], "close": [1.5], "volume": [10.0]})}
+
+    symbols = spark.createDataFrame([("OK", 0), ("BAD", 1), ("NONE", 2)], "stock string, pos long")
+    status = provider.land(spark, provider.fetch_per_symbol(symbols, fetch, partitions=2), f"{scratch}/landing")
+    got = {(r.stock, r.kind): (r.status, r.rows) for r in status.collect()}
+    assert got[("OK", "bars")] == ("ok", 1)
+    assert got[("OK", "pages")] == ("empty", 0)
+    assert got[("BAD", "bars")][0] == "error"
+    assert got[("NONE", "statements")] == ("empty", 0)
+    bars = spark.read.parquet(f"{scratch}/landing").where("kind = 'bars' AND status = 'ok'")
+    assert [(r.stock, r.ts, r.high) for r in bars.collect()] == [("OK", "2024-01-02 00:00:00-05:00", 2.0)]
