@@ -169,3 +169,25 @@ def test_fetch_per_symbol_statuses(spark, scratch):
     assert got[("NONE", "statements")] == ("empty", 0)
     bars = spark.read.parquet(f"{scratch}/landing").where("kind = 'bars' AND status = 'ok'")
     assert [(r.stock, r.ts, r.high) for r in bars.collect()] == [("OK", "2024-01-02 00:00:00-05:00", 2.0)]
+
+
+def test_streaming_resumes_when_new_files_land(spark, sf001, scratch):
+    """Bars land in two files; the query stops after the first and resumes for the second."""
+    from tickframe.plans.ingest import watchlist_symbols as symbols_of
+
+    symbols = symbols_of(spark, sf001)
+    bars = landed.price_bars(spark, sf001)
+    cut = bars.approxQuantile("bar_seq", [0.5], 0.0)[0]
+    folder = f"{scratch}/landed"
+    bars.where(F.col("bar_seq") > cut).coalesce(1).write.parquet(f"{folder}/price_bars.parquet/run=2")
+    # The later landings arrive first; the earlier half lands after the first run.
+    table, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
+    stream = landing.stream_landed(spark, folder, "price_bars")
+    landing.run_updates(landing.bar_landing_updates(stream, symbols), table, checkpoint)
+    bars.where(F.col("bar_seq") <= cut).coalesce(1).write.parquet(f"{folder}/price_bars.parquet/run=1")
+    stream = landing.stream_landed(spark, folder, "price_bars")
+    landing.run_updates(landing.bar_landing_updates(stream, symbols), table, checkpoint)
+    streamed = landing.read_bar_table(spark, table)
+    full = cleaning.clean_price_history_job(spark, sf001).drop("id", "formatted_date")
+    assert streamed.select(*full.columns).exceptAll(full).count() == 0
+    assert full.exceptAll(streamed.select(*full.columns)).count() == 0

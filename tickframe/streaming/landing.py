@@ -53,7 +53,7 @@ def stream_landed(spark: SparkSession, tables_dir: str, name: str, files_per_bat
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-def _run(query_df: DataFrame, table_path: str, checkpoint: str) -> None:
+def run_updates(query_df: DataFrame, table_path: str, checkpoint: str) -> None:
     query = (
         query_df.writeStream.outputMode("update")
         .foreachBatch(upsert_writer(table_path))
@@ -83,7 +83,7 @@ def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def run_bar_landing(spark: SparkSession, tables_dir: str, table_path: str, checkpoint: str,
                     symbols: DataFrame) -> None:
-    _run(bar_landing_updates(stream_landed(spark, tables_dir, "price_bars"), symbols), table_path, checkpoint)
+    run_updates(bar_landing_updates(stream_landed(spark, tables_dir, "price_bars"), symbols), table_path, checkpoint)
 
 
 # ---------------------------------------------------------------- late bars
@@ -152,12 +152,12 @@ def streaming_bar_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def streaming_late_bar_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "streaming_late_bar_monitor")
-    _run(late_bar_updates(stream_landed(spark, tables_dir, "price_bars")), table, checkpoint)
+    run_updates(late_bar_updates(stream_landed(spark, tables_dir, "price_bars")), table, checkpoint)
     return read_late_table(spark, table)
 
 
 def streaming_quote_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = watchlist_symbols(spark, tables_dir)
     table, checkpoint = _folders(spark, "streaming_quote_snapshots")
-    _run(quote_snapshot_updates(stream_landed(spark, tables_dir, "quote_pages"), symbols), table, checkpoint)
+    run_updates(quote_snapshot_updates(stream_landed(spark, tables_dir, "quote_pages"), symbols), table, checkpoint)
     return read_quote_table(spark, table)
