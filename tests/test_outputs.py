@@ -77,6 +77,8 @@ def test_restart_finishes_a_stopped_run(spark, sf001, scratch):
     got = dict(counts(whole))
     assert all(got[k] == v for k, v in expected.items())
     audit = refresh.row_count_audit_of(spark, f"{scratch}/b", RUN)
+    expected_audit = cleaning.row_count_audit_job(spark, sf001)
+    assert sorted(map(tuple, audit.collect())) == sorted(map(tuple, expected_audit.collect()))
     assert audit.count() == 6
 
 

@@ -9,9 +9,7 @@ same key.  Ids are not renumbered, so gaps remain, and cleaning twice changes no
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.dedup import keep_first
@@ -53,39 +51,19 @@ def clean(df: DataFrame, drop_empty: bool) -> DataFrame:
     return keep_first_per_key(out)
 
 
-@dataclass
-class AuditedClean:
-    """A cleaned table with observations that count rows around each step.
+def step_counts(table_name: str, staged: DataFrame, cleaned: DataFrame,
+                drop_empty: bool) -> list[tuple[str, str, int, int]]:
+    """Rows entering and leaving each cleaning step, counted on stored tables.
 
-    The observations fill in during the one action that writes the cleaned table, so
-    the counts cost no extra pass over the data.
+    Counting the stored staged and cleaned tables is exact even when Spark re-runs
+    tasks after losing an executor, and Parquet answers plain counts from file footers.
     """
-
-    table_name: str
-    cleaned: DataFrame
-    observations: list[tuple[str, Observation, Observation]]
-
-    def counts(self) -> list[tuple[str, str, int, int]]:
-        rows = []
-        for step, before, after in self.observations:
-            rows.append((self.table_name, step, before.get["rows"], after.get["rows"]))
-        return rows
-
-
-def clean_observed(df: DataFrame, table_name: str, drop_empty: bool) -> AuditedClean:
-    def observed(frame: DataFrame, label: str) -> tuple[DataFrame, Observation]:
-        obs = Observation(f"{table_name}_{label}")
-        return frame.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-    steps = []
-    current, start = observed(add_formatted_date(df), "in")
-    if drop_empty:
-        current, kept = observed(drop_empty_metrics(current), "kept")
-        steps.append(("drop_empty", start, kept))
-        start = kept
-    current, deduped = observed(keep_first_per_key(current), "deduped")
-    steps.append(("dedup", start, deduped))
-    return AuditedClean(table_name, current, steps)
+    before = staged.count()
+    after = cleaned.count()
+    if not drop_empty:
+        return [(table_name, "dedup", before, after)]
+    kept = drop_empty_metrics(staged).count()
+    return [(table_name, "drop_empty", before, kept), (table_name, "dedup", kept, after)]
 
 
 def row_count_audit(staged: dict[str, DataFrame]) -> DataFrame:
