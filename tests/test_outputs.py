@@ -31,6 +31,14 @@ def test_export_round_trip(spark, sf001, scratch):
             keys += [tuple(line.split(",")[::6]) for line in fh.read().splitlines()[1:]]
     assert keys == sorted(keys)
     assert not os.listdir(os.path.join(scratch, "_inprogress"))
+    single = exports.write_export(spark, pe, scratch, "pe_ratios_table", RUN + dt.timedelta(seconds=5),
+                                  single_file=True)
+    files = glob.glob(os.path.join(single, "part-*.csv"))
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert len(lines) == pe.count() + 1
+    assert [tuple(line.split(",")[::6]) for line in lines[1:]] == keys
 
 
 def test_empty_export_keeps_header_and_text_is_not_trimmed(spark, scratch):
