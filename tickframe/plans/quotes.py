@@ -36,6 +36,16 @@ def has_stats_panel(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_panels(pages: DataFrame) -> DataFrame:
+    """Every page with its panel pairs parsed (null without a panel); html is dropped.
+
+    Parsing is the costly step of quote work, so the daily run stores this table once
+    and derives validation and the snapshot from it.
+    """
+    return spread(pages).select(
+        "page_seq", "stock", "status", "fetched_at", stat_pairs(F.col("html")).alias("pairs"))
+
+
 def panel_stocks(pages: DataFrame) -> DataFrame:
     """Distinct symbols with at least one page, of any status, that has the panel."""
     return (
@@ -50,18 +60,22 @@ def validate_symbols(symbols: DataFrame, pages: DataFrame) -> DataFrame:
     return symbols.join(panel_stocks(pages), "stock", "left_semi").select("stock", "pos")
 
 
-def quote_statistics(pages: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The numbered quote snapshot (``stocks_data_web``), ids from 1.
+def validate_from_panels(symbols: DataFrame, panels: DataFrame) -> DataFrame:
+    """``validate_symbols`` over already parsed pages."""
+    with_panel = panels.where(F.col("pairs").isNotNull()).select("stock").distinct()
+    return symbols.join(with_panel, "stock", "left_semi").select("stock", "pos")
+
+
+def snapshot_from_panels(panels: DataFrame, symbols: DataFrame, persist_input: bool = False) -> DataFrame:
+    """The numbered quote snapshot (``stocks_data_web``) from parsed pages, ids from 1.
 
     A status-200 page with the panel proves its symbol valid, so the validation is the
     panel test on the page itself.  The last row of a label wins; a missing market cap
     or dividend is ``'0'``, a dividend of ``-`` is ``'0'``; a missing P/E is 0.0 and a
     P/E that is not a number (after removing thousands commas) is null.
     """
-    good = join_checked(spread(pages.where(F.col("status") == 200)), symbols, "stock")
-    parsed = good.select(
-        "stock", "pos", "fetched_at", "page_seq", stat_pairs(F.col("html")).alias("pairs")
-    ).where(F.col("pairs").isNotNull())
+    good = panels.where((F.col("status") == 200) & F.col("pairs").isNotNull())
+    parsed = join_checked(good, symbols, "stock")
     pe_text = last_value(F.col("pairs"), LABEL_PE_RATIO)
     stats = parsed.select(
         "stock", "pos", "fetched_at", "page_seq",
@@ -70,10 +84,19 @@ def quote_statistics(pages: DataFrame, symbols: DataFrame) -> DataFrame:
         F.when(pe_text.isNull(), F.lit(0.0)).otherwise(parse_decimal_text(pe_text)).alias("pe_ratio"),
         F.coalesce(dashes_to_zero(last_value(F.col("pairs"), LABEL_DIVIDEND)), F.lit("0")).alias("dividend"),
     )
-    numbered = number_rows(stats, ["pos", "fetched_at", "page_seq"], "id", start=1, persist_input=True)
+    numbered = number_rows(stats, ["pos", "fetched_at", "page_seq"], "id", start=1,
+                           persist_input=persist_input)
     return numbered.select("id", "date", "market_cap", "pe_ratio", "dividend", "stock")
 
 
+def quote_statistics(pages: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The numbered quote snapshot from landed pages: only status-200 pages of watched
+    symbols are parsed, and the parsed rows are kept for the numbering passes."""
+    watched = join_checked(spread(pages.where(F.col("status") == 200)), symbols.select("stock"),
+                           "stock", "left_semi")
+    return snapshot_from_panels(page_panels(watched), symbols, persist_input=True)
+
+
 def failed_page_report(pages: DataFrame) -> DataFrame:
     """Requests that did not return HTTP 200, per symbol and status."""
     return (
