@@ -55,6 +55,12 @@ def test_empty_export_keeps_header_and_text_is_not_trimmed(spark, scratch):
     path = exports.write_export(spark, one, scratch, "stocks_current_pe_ratio_table", RUN + dt.timedelta(seconds=1))
     back = exports.read_export(spark, path, "stocks_current_pe_ratio_table").collect()
     assert back[0].Market_Cap == ' 1,5B "x" ' and back[0].PEratio is None
+    two_lines = spark.createDataFrame([(2, dt.date(2024, 1, 3), "1B\nUSD", 2.5, "", "AB", dt.date(2024, 1, 3))],
+                                      empty.schema)
+    path = exports.write_export(spark, two_lines, scratch, "stocks_current_pe_ratio_table",
+                                RUN + dt.timedelta(seconds=2))
+    back = exports.read_export(spark, path, "stocks_current_pe_ratio_table").collect()
+    assert [(r.ID, r.Market_Cap, r.Dividend) for r in back] == [(2, "1B\nUSD", "")]
 
 
 def test_staging_quarantines_long_symbols(spark, scratch):
