@@ -29,8 +29,18 @@ def test_pe_ratios_plan(spark, sf001):
     assert not any("volume" in s or "dividends" in s for s in scans)
 
 
+def test_numbering_partitions_follow_stored_size():
+    from tickframe.operators.numbering import TARGET_PARTITION_BYTES, partitions_for
+    assert partitions_for(0) == 1
+    assert partitions_for(TARGET_PARTITION_BYTES) == 1
+    assert partitions_for(TARGET_PARTITION_BYTES + 1) == 2
+    assert partitions_for(100 * 1024 ** 4) == 100 * 1024 ** 4 // TARGET_PARTITION_BYTES
+
+
 def test_numbering_has_no_single_task_window_over_rows(spark, sf001):
-    plan = plan_text(ingest.price_history_job(spark, sf001))
+    from tickframe.sources import landed
+    symbols = ingest.watchlist_symbols(spark, sf001)
+    plan = plan_text(ingest.price_history(landed.price_bars(spark, sf001), symbols, partitions=8))
     assert "rangepartitioning(pos" in plan
     # Windows without partition keys print two argument lists; they may only run over the
     # per-partition count table (its rows are partitions, not data rows).

@@ -30,6 +30,15 @@ from pyspark.sql import functions as F
 
 _ROW_BITS = 33
 
+# Stored (compressed Parquet) bytes per numbering partition; rows take a few times more
+# room in the shuffle, which keeps a partition within one task's memory.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partitions_for(stored_bytes: int, target: int = TARGET_PARTITION_BYTES) -> int:
+    """Partition count for numbering an input of ``stored_bytes`` on storage."""
+    return max(1, -(-stored_bytes // target))
+
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str = "id",
                 start: int = 0, partitions: int | None = None,

@@ -109,20 +109,17 @@ def row_count_audit(staged: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def clean_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
-    staged = ingest.price_history(landed.price_bars(spark, tables_dir), symbols)
+    staged = ingest.price_history_from(spark, tables_dir, watchlist_symbols(spark, tables_dir))
     return clean(staged, drop_empty=False)
 
 
 def clean_yearly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
-    staged = ingest.income(landed.statement_lines(spark, tables_dir), symbols, "yearly")
+    staged = ingest.income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "yearly")
     return clean(staged, drop_empty=True)
 
 
 def clean_quarterly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
-    staged = ingest.income(landed.statement_lines(spark, tables_dir), symbols, "quarterly")
+    staged = ingest.income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "quarterly")
     return clean(staged, drop_empty=True)
 
 
@@ -135,11 +132,10 @@ def clean_quote_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four staged tables, built from the landed inputs."""
     symbols = watchlist_symbols(spark, tables_dir)
-    lines = landed.statement_lines(spark, tables_dir)
     return {
-        "stocks_history": ingest.price_history(landed.price_bars(spark, tables_dir), symbols),
-        "stocks_yearly_income": ingest.income(lines, symbols, "yearly"),
-        "stocks_quarterly_income": ingest.income(lines, symbols, "quarterly"),
+        "stocks_history": ingest.price_history_from(spark, tables_dir, symbols),
+        "stocks_yearly_income": ingest.income_from(spark, tables_dir, symbols, "yearly"),
+        "stocks_quarterly_income": ingest.income_from(spark, tables_dir, symbols, "quarterly"),
         "stocks_data_web": quotes.quote_statistics(landed.quote_pages(spark, tables_dir), symbols),
     }
 

@@ -22,9 +22,9 @@ from tickframe import schemas
 from tickframe.functions.timestamps import local_date
 from tickframe.functions.values import nan_to_null
 from tickframe.operators.joins import join_checked
-from tickframe.operators.numbering import number_rows
+from tickframe.operators.numbering import number_rows, partitions_for
 from tickframe.session import work_dir
-from tickframe.sources import landed
+from tickframe.sources import landed, storage
 
 DEFAULT_START = "2014-01-01"
 BLANK_LINE = r"^\s*$"
@@ -100,10 +100,14 @@ def bars_in_range(bars: DataFrame, start: str | None = DEFAULT_START,
 
 
 def price_history(bars: DataFrame, symbols: DataFrame, start: str | None = DEFAULT_START,
-                  end: str | None = None) -> DataFrame:
-    """The numbered price table of watched symbols (``stocks_history``)."""
+                  end: str | None = None, partitions: int | None = None) -> DataFrame:
+    """The numbered price table of watched symbols (``stocks_history``).
+
+    ``partitions`` sizes the numbering shuffle (see ``landed_partitions``); by default
+    the session's shuffle partitions, merged by adaptive execution when small.
+    """
     watched = join_checked(bars_in_range(bars, start, end), symbols, "stock")
-    numbered = number_rows(watched, ["pos", "date", "bar_seq"], "id", start=0)
+    numbered = number_rows(watched, ["pos", "date", "bar_seq"], "id", start=0, partitions=partitions)
     return numbered.select("id", "date", *PRICE_COLUMNS, "stock")
 
 
@@ -127,13 +131,14 @@ def statement_metrics(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> Dat
     return lines.groupBy(*keys).agg(*_metric_columns())
 
 
-def income(lines: DataFrame, symbols: DataFrame, freq: str) -> DataFrame:
+def income(lines: DataFrame, symbols: DataFrame, freq: str, partitions: int | None = None) -> DataFrame:
     """The numbered income table of one frequency (``stocks_yearly_income`` or
     ``stocks_quarterly_income``)."""
     watched = join_checked(lines.where(F.col("freq") == freq), symbols, "stock")
     metrics = statement_metrics(watched, extra_keys=("pos",))
     numbered = number_rows(
-        metrics, ["pos", "fetched_at", "fetch_no", F.col("period_end").desc()], "id", start=0
+        metrics, ["pos", "fetched_at", "fetch_no", F.col("period_end").desc()], "id", start=0,
+        partitions=partitions,
     )
     return numbered.select(
         "id", F.col("period_end").alias("date"), "gross_profit", "total_revenue", "diluted_eps", "stock"
@@ -166,6 +171,24 @@ def history_range(bars: DataFrame, start: str | None = DEFAULT_START,
     return bars_in_range(bars, start, end)
 
 
+def landed_partitions(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Numbering partitions for a job over one landed table, from its stored size."""
+    return partitions_for(storage.size_bytes(spark, landed.table_path(tables_dir, name)))
+
+
+def price_history_from(spark: SparkSession, tables_dir: str, symbols: DataFrame,
+                       start: str | None = DEFAULT_START, end: str | None = None) -> DataFrame:
+    """``price_history`` over the landed bars, its shuffle sized from their stored size."""
+    return price_history(landed.price_bars(spark, tables_dir), symbols, start, end,
+                         partitions=landed_partitions(spark, tables_dir, "price_bars"))
+
+
+def income_from(spark: SparkSession, tables_dir: str, symbols: DataFrame, freq: str) -> DataFrame:
+    """``income`` over the landed statement lines, its shuffle sized from their stored size."""
+    return income(landed.statement_lines(spark, tables_dir), symbols, freq,
+                  partitions=landed_partitions(spark, tables_dir, "statement_lines"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def read_watchlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,18 +200,15 @@ def watchlist_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
-    return price_history(landed.price_bars(spark, tables_dir), symbols)
+    return price_history_from(spark, tables_dir, watchlist_symbols(spark, tables_dir))
 
 
 def yearly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
-    return income(landed.statement_lines(spark, tables_dir), symbols, "yearly")
+    return income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "yearly")
 
 
 def quarterly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
-    return income(landed.statement_lines(spark, tables_dir), symbols, "quarterly")
+    return income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "quarterly")
 
 
 def statement_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:

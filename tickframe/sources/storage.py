@@ -110,3 +110,11 @@ def publish(spark: SparkSession, final_path: str, write: Callable[[str], None])
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a file or folder (from the file system's metadata)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())
