@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickframe.operators.dedup import keep_first
 from tickframe.operators.joins import join_checked
 from tickframe.plans import cleaning, ingest
-from tickframe.plans.ingest import DEFAULT_START, watchlist_symbols
+from tickframe.plans.ingest import DEFAULT_START, watched_stocks
 from tickframe.session import work_dir
 from tickframe.sources import landed, storage
 
@@ -120,7 +120,7 @@ def split_points(df: DataFrame, column: str, runs: int) -> list[int]:
 
 def incremental_price_merge_job(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
     """Merges all landed bars in several runs and returns the resulting state."""
-    symbols = watchlist_symbols(spark, tables_dir)
+    symbols = watched_stocks(spark, tables_dir)
     bars = landed.price_bars(spark, tables_dir)
     state_dir = f"{work_dir(spark)}/incremental_price_merge/{uuid.uuid4().hex}"
     for bound in [*split_points(bars, "bar_seq", runs), None]:
@@ -129,7 +129,7 @@ def incremental_price_merge_job(spark: SparkSession, tables_dir: str, runs: int
 
 
 def incremental_statement_merge_job(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
+    symbols = watched_stocks(spark, tables_dir)
     lines = landed.statement_lines(spark, tables_dir)
     state_dir = f"{work_dir(spark)}/incremental_statement_merge/{uuid.uuid4().hex}"
     for bound in [*split_points(lines, "fetch_no", runs), None]:

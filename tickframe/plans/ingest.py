@@ -46,6 +46,16 @@ def read_watchlist(watch: DataFrame) -> DataFrame:
     return number_rows(first, ["first_line", "stock"], "pos").select("stock", "pos")
 
 
+def watchlist_set(watch: DataFrame) -> DataFrame:
+    """The kept symbols without positions, for jobs that only filter by the watchlist."""
+    sym = F.col("stock_symbol")
+    return watch.where(sym.isNotNull() & ~sym.rlike(BLANK_LINE)).select(sym.alias("stock")).distinct()
+
+
+def watched_stocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watchlist_set(landed.watch_symbols(spark, tables_dir))
+
+
 def watchlist_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The watchlist, checkpointed: it is small and joined by several jobs."""
     work_dir(spark)

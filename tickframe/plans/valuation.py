@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickframe.operators.dedup import keep_first
 from tickframe.operators.joins import join_checked
 from tickframe.plans import cleaning, ingest, quotes
-from tickframe.plans.ingest import DEFAULT_START, watchlist_symbols
+from tickframe.plans.ingest import DEFAULT_START, watched_stocks, watchlist_symbols
 from tickframe.sources import landed
 
 PE_COLUMNS = ["stock", "high", "low", "average_value", "diluted_eps", "pe_ratio", "formatted_date"]
@@ -95,7 +95,7 @@ def cleaned_statements(lines: DataFrame, symbols: DataFrame, freq: str) -> DataF
 
 
 def pe_ratios_for(spark: SparkSession, tables_dir: str, freq: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
+    symbols = watched_stocks(spark, tables_dir)
     bars = watched_bars(spark, tables_dir, symbols)
     month_last = month_last_trading_day(bars)
     statements = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, freq)
@@ -147,12 +147,12 @@ def quarterly_pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_last_trading_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
+    symbols = watched_stocks(spark, tables_dir)
     return month_last_trading_day(watched_bars(spark, tables_dir, symbols))
 
 
 def month_end_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
+    symbols = watched_stocks(spark, tables_dir)
     bars = watched_bars(spark, tables_dir, symbols)
     return month_end_bars(bars, month_last_trading_day(bars))
 

@@ -24,7 +24,7 @@ from tickframe.functions.values import dashes_to_zero, parse_decimal_text
 from tickframe.operators.dedup import keep_first
 from tickframe.operators.joins import join_checked
 from tickframe.plans import ingest
-from tickframe.plans.ingest import DEFAULT_START, watchlist_symbols
+from tickframe.plans.ingest import DEFAULT_START, watched_stocks
 from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO
 from tickframe.session import work_dir
 from tickframe.sources import landed, storage
@@ -69,7 +69,7 @@ def run_updates(query_df: DataFrame, table_path: str, checkpoint: str) -> None:
 def bar_landing_updates(bars: DataFrame, symbols: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
     """Per (stock, date) of watched bars, the landing with the lowest bar_seq so far.
 
-    ``symbols`` is a static, materialized table (for example ``watchlist_symbols``).
+    ``symbols`` is a static table of watched stocks (for example ``watched_stocks``).
     """
     watched = join_checked(ingest.bars_in_range(bars, start, None), symbols.select("stock"), "stock", "left_semi")
     first = F.min(F.struct("bar_seq", "open", "high", "low", "close", "volume")).alias("b")
@@ -144,7 +144,7 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def streaming_bar_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
+    symbols = watched_stocks(spark, tables_dir)
     table, checkpoint = _folders(spark, "streaming_bar_landing")
     run_bar_landing(spark, tables_dir, table, checkpoint, symbols)
     return read_bar_table(spark, table)
@@ -157,7 +157,7 @@ def streaming_late_bar_monitor_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def streaming_quote_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
+    symbols = watched_stocks(spark, tables_dir)
     table, checkpoint = _folders(spark, "streaming_quote_snapshots")
     run_updates(quote_snapshot_updates(stream_landed(spark, tables_dir, "quote_pages"), symbols), table, checkpoint)
     return read_quote_table(spark, table)
