@@ -94,3 +94,49 @@ def test_statement_periods_maps(spark, odd):
             entry[item] = None if value is None or math.isnan(value) else value
     got = {(r.fetch_no, r.period_end): r.items for r in ingest.statement_periods_job(spark, odd).collect()}
     assert got == expected
+
+
+def test_trailing_pe_ratios(spark, sf001):
+    import datetime as dt
+    quarterly = sorted(tuple(r) for r in cleaning.clean_quarterly_income_job(spark, sf001)
+                       .select("stock", "date", "diluted_eps").collect())
+    month_end = {(r.stock, r.date.year, r.date.month): r for r in valuation.month_end_prices_job(spark, sf001).collect()}
+    expected = []
+    for i, (stock, date, eps) in enumerate(quarterly):
+        window = [q for q in quarterly[max(0, i - 3):i + 1] if q[0] == stock]
+        ttm = None
+        if len(window) == 4 and all(q[2] is not None for q in window) and \
+                250 <= (date - window[0][1]).days <= 300:
+            ttm = sum(q[2] for q in window)
+        bar = month_end.get((stock, date.year, date.month))
+        if bar is not None:
+            pe = None if not ttm or bar.average_value is None else bar.average_value / ttm
+            expected.append((stock, date, bar.average_value, ttm, pe, bar.date))
+    got = [tuple(r) for r in valuation.trailing_pe_ratios_job(spark, sf001).collect()]
+    assert len(got) == len(expected)
+
+    def same(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        return a == b
+
+    key = lambda r: (r[0], r[1])
+    for g, e in zip(sorted(got, key=key), sorted(expected, key=key)):
+        assert all(same(a, b) for a, b in zip(g, e)), (g, e)
+    assert any(r[3] is not None for r in got)
+    assert isinstance(got[0][1], dt.date)
+
+
+def test_price_history_by_month(spark, sf001):
+    rows = cleaning.clean_price_history_job(spark, sf001).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.stock, r.date.year, r.date.month), []).append(r)
+    got = {(r.stock, r.year, r.month): r for r in valuation.price_history_by_month_job(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, bars in groups.items():
+        bars.sort(key=lambda b: b.date)
+        g = got[key]
+        assert g.open == bars[0].open and g.close == bars[-1].close and g.days == len(bars)
+        highs = [b.high for b in bars if b.high is not None]
+        assert g.high == (max(highs) if highs else None)

@@ -15,7 +15,7 @@ bars before deduplication and the bars are cut to month-end days first; only tho
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.dedup import keep_first
@@ -136,6 +136,56 @@ def approx_pe_quantiles(pe: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def trailing_eps(quarterly: DataFrame) -> DataFrame:
+    """Trailing-twelve-month diluted EPS per cleaned quarterly statement.
+
+    The sum over the stock's statement and its three preceding ones, when all four have
+    an EPS and are consecutive quarters (the oldest 250 to 300 days before the latest;
+    a missing quarter would stretch the span to a year); otherwise null.  The window is per stock and ordered by period: after
+    cleaning a stock has at most one row per period, so a partition holds a few rows per
+    year of history however often the stock was landed.
+    """
+    last4 = Window.partitionBy("stock").orderBy("date").rowsBetween(-3, 0)
+    span_ok = F.datediff(F.col("date"), F.min("date").over(last4)).between(250, 300)
+    complete = (F.count("diluted_eps").over(last4) == 4) & span_ok
+    return quarterly.select(
+        "stock", "date", "diluted_eps",
+        F.when(complete, F.sum("diluted_eps").over(last4)).alias("ttm_eps"),
+    )
+
+
+def trailing_pe_ratios(month_end: DataFrame, quarterly: DataFrame) -> DataFrame:
+    """P/E on trailing-twelve-month EPS at each fiscal quarter's market-wide month end."""
+    ttm = trailing_eps(quarterly).select(
+        "stock", F.year("date").alias("year"), F.month("date").alias("month"),
+        F.col("date").alias("period_end"), "ttm_eps")
+    bars = month_end.select(
+        "stock", F.year("date").alias("year"), F.month("date").alias("month"),
+        F.col("date").alias("formatted_date"), "average_value")
+    return ttm.join(bars, ["stock", "year", "month"]).select(
+        "stock", "period_end", "average_value", "ttm_eps",
+        F.try_divide(F.col("average_value"), F.col("ttm_eps")).alias("ttm_pe_ratio"),
+        "formatted_date",
+    ).orderBy("stock", "period_end")
+
+
+def price_history_by_month(prices: DataFrame) -> DataFrame:
+    """Monthly bars per stock from cleaned daily bars: first open, highest high, lowest
+    low, last close, total volume and trading days.  Plain aggregates (``min_by`` and
+    ``max_by`` on the date) combine map-side, so a heavily landed stock is reduced
+    inside each task before the shuffle."""
+    return prices.groupBy(
+        "stock", F.year("date").alias("year"), F.month("date").alias("month")
+    ).agg(
+        F.min_by("open", "date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("days"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 def pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,3 +262,18 @@ SELECT * FROM ({PE_RATIOS_SQL})
 QUALIFY row_number() OVER (PARTITION BY stock ORDER BY formatted_date DESC,
                                                    diluted_eps DESC NULLS LAST) = 1
 """
+
+
+def trailing_pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    symbols = watched_stocks(spark, tables_dir)
+    bars = watched_bars(spark, tables_dir, symbols)
+    month_last = month_last_trading_day(bars)
+    quarterly = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, "quarterly")
+    return trailing_pe_ratios(month_end_bars(bars, month_last), quarterly)
+
+
+def price_history_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bars of the cleaned history: the first landing per stock and day."""
+    bars = watched_bars(spark, tables_dir, watched_stocks(spark, tables_dir))
+    clean_bars = keep_first(bars, ["stock", "date"], ["bar_seq"])
+    return price_history_by_month(clean_bars)
