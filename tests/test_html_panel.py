@@ -102,3 +102,23 @@ def test_quote_statistics_values(spark):
     assert rows["EEE"].market_cap == "0"
     assert [rows[s].id for s in ["AAA", "BBB", "CCC", "DDD", "EEE"]] == [1, 2, 3, 4, 5]
     assert rows["AAA"].date == dt.date(2024, 3, 4)
+
+
+def test_parser_never_raises_on_random_markup():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up fragments of broken markup, stitched together at random.
+    pieces = st.sampled_from([
+        "<div", ">", "</div>", '<div class="eYanAe">', "<span>", "</span>", "<br>", "</br>", "<!--", "-->",
+        "<script>", "</script>", "&amp;", "&#x41;", "&bogus;", "<![CDATA[x]]>", "text", " ", "\n", "<",
+        "</", "'", '"', "<div class=eYanAe", "<p/>", "<template>", "</template>", "é", "\x00",
+    ])
+
+    @settings(max_examples=400, deadline=None)
+    @given(parts=st.lists(pieces, max_size=40))
+    def check(parts):
+        result = panel_pairs("".join(parts))
+        assert result is None or isinstance(result, list)
+
+    check()
