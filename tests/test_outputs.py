@@ -111,7 +111,7 @@ def test_incremental_merges_equal_full_cleaning(spark, sf001, scratch):
     bars = landed.price_bars(spark, sf001)
     for bound in [9000, 12000, 12000, None]:
         incremental.merge_bars(spark, f"{scratch}/bars", bars, symbols, up_to=bound)
-    state = incremental.read_state(spark, f"{scratch}/bars", incremental.BAR_STATE)
+    state = incremental.read_bar_state(spark, f"{scratch}/bars")
     full = cleaning.clean_price_history_job(spark, sf001).drop("id", "formatted_date")
     assert state.select(*full.columns).exceptAll(full).count() == 0
     assert full.exceptAll(state.select(*full.columns)).count() == 0

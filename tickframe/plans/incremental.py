@@ -1,14 +1,16 @@
 """Incremental upserts of newly landed data into the cleaned tables.
 
-State lives in a folder of numbered versions.  A version holds the whole cleaned table
-and the watermark (the highest landing sequence merged) and is published atomically, so
-the data and its watermark always change together.  A run reads the latest version,
-merges the landed rows above its watermark, and publishes the next version.  Merging
-keeps, per key, the earliest landing, so the result is the same however the landings
-are split into runs, and a rerun of a finished run finds nothing new.
-
-Each version rewrites the table: Parquet files cannot be updated in place.  A table
-format with MERGE support would rewrite only the files holding changed keys.
+State lives in a folder of numbered versions, each published atomically together with
+its watermark (the highest landing sequence merged).  A run merges the landed rows above
+the latest watermark and publishes the next version.  Merging keeps, per key, the
+earliest landing, so the result is the same however the landings are split into runs,
+and a rerun of a finished run finds nothing new.
+
+Prices are append-only: every bar above the watermark landed after every stored bar, so
+it can only add a (stock, date) not stored yet.  A run therefore writes just the new
+keys (an anti-join against the stored keys, two columns wide) and the state is the union
+of all versions.  Statements can be restated by a later response with an earlier fetch
+time, so their versions hold the whole merged table.
 """
 
 from __future__ import annotations
@@ -51,16 +53,26 @@ def latest_version(spark: SparkSession, state_dir: str) -> StateVersion:
     return StateVersion(n, int(text) if text not in (None, "") else None, path)
 
 
-def read_state(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    version = latest_version(spark, state_dir)
-    if version.path is None:
+def _version_paths(spark: SparkSession, state_dir: str) -> list[str]:
+    return [f"{state_dir.rstrip('/')}/{n}" for n in storage.list_names(spark, state_dir)
+            if n.startswith(VERSION_PREFIX)]
+
+
+def read_state(spark: SparkSession, state_dir: str, schema: str, append_only: bool = False) -> DataFrame:
+    """The merged table: all versions' rows (append-only state) or the latest version."""
+    if append_only:
+        paths = [f"{p}/data" for p in _version_paths(spark, state_dir)]
+    else:
+        latest = latest_version(spark, state_dir).path
+        paths = [f"{latest}/data"] if latest else []
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{version.path}/data")
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _merge(spark: SparkSession, state_dir: str, schema: str, seq_col: str,
            landed_rows: DataFrame, to_state, keys: list[str], order: list[Column | str],
-           up_to: int | None) -> StateVersion:
+           up_to: int | None, append_only: bool) -> StateVersion:
     """Shared run logic: select landed rows above the watermark, merge, publish."""
     current = latest_version(spark, state_dir)
     batch = landed_rows
@@ -71,8 +83,11 @@ def _merge(spark: SparkSession, state_dir: str, schema: str, seq_col: str,
     new_mark = batch.agg(F.max(seq_col)).first()[0]
     if new_mark is None:
         return current
-    state = read_state(spark, state_dir, schema)
-    merged = keep_first(state.unionByName(to_state(batch)), keys, order)
+    state = read_state(spark, state_dir, schema, append_only)
+    if append_only:
+        merged = to_state(batch).join(state.select(*keys), keys, "left_anti")
+    else:
+        merged = keep_first(state.unionByName(to_state(batch)), keys, order)
     target = f"{state_dir.rstrip('/')}/{VERSION_PREFIX}{current.number + 1:08d}"
 
     def write(tmp: str) -> None:
@@ -92,7 +107,11 @@ def merge_bars(spark: SparkSession, state_dir: str, bars: DataFrame, symbols: Da
             "stock", "date", "bar_seq", "open", "high", "low", "close", "volume")
 
     return _merge(spark, state_dir, BAR_STATE, "bar_seq", bars, to_state,
-                  ["stock", "date"], ["bar_seq"], up_to)
+                  ["stock", "date"], ["bar_seq"], up_to, append_only=True)
+
+
+def read_bar_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    return read_state(spark, state_dir, BAR_STATE, append_only=True)
 
 
 def merge_statements(spark: SparkSession, state_dir: str, lines: DataFrame, symbols: DataFrame,
@@ -107,7 +126,7 @@ def merge_statements(spark: SparkSession, state_dir: str, lines: DataFrame, symb
             "stock", "freq", "period_end", "fetch_no", "fetched_at", *cleaning.METRICS)
 
     return _merge(spark, state_dir, STATEMENT_STATE, "fetch_no", lines, to_state,
-                  ["stock", "freq", "period_end"], order, up_to)
+                  ["stock", "freq", "period_end"], order, up_to, append_only=False)
 
 
 def split_points(df: DataFrame, column: str, runs: int) -> list[int]:
@@ -125,7 +144,7 @@ def incremental_price_merge_job(spark: SparkSession, tables_dir: str, runs: int
     state_dir = f"{work_dir(spark)}/incremental_price_merge/{uuid.uuid4().hex}"
     for bound in [*split_points(bars, "bar_seq", runs), None]:
         merge_bars(spark, state_dir, bars, symbols, up_to=bound)
-    return read_state(spark, state_dir, BAR_STATE)
+    return read_bar_state(spark, state_dir)
 
 
 def incremental_statement_merge_job(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
