@@ -15,10 +15,11 @@ def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how:
                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only after counting it.
 
-    ``small`` should be materialized (checkpointed or cached) by the caller, because
-    the count runs it once.  Above ``max_rows`` the join is left to the planner, which
-    shuffles both sides (and adaptive execution may still pick a broadcast at run time).
+    The count stops after ``max_rows + 1`` rows, so an unexpectedly large side costs
+    no full pass.  Above ``max_rows`` the join is left to the planner: a shuffle join,
+    with adaptive execution splitting a skewed key's partition (one symbol can hold a
+    large share of the bars) or still choosing a broadcast at run time.
     """
-    if small.count() <= max_rows:
+    if small.limit(max_rows + 1).count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
