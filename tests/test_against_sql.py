@@ -3,7 +3,8 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from tickframe.plans import cleaning, ingest, quality, quotes, valuation
+from tickframe.plans import cleaning, exports, incremental, ingest, quality, quotes, refresh, staging, valuation
+from tickframe.streaming import landing
 
 CASES = [
     ("read_watchlist", ingest.read_watchlist_job, ingest.WATCHLIST_SQL),
@@ -30,6 +31,22 @@ CASES = [
     ("line_item_catalog", quality.line_item_catalog_job, quality.LINE_ITEM_CATALOG_SQL),
     ("fiscal_year_end_months", quality.fiscal_year_end_months_job, quality.FISCAL_YEAR_END_MONTHS_SQL),
     ("statement_freshness", quality.statement_freshness_job, quality.STATEMENT_FRESHNESS_SQL),
+    ("quote_urls", quotes.quote_urls_job, quotes.QUOTE_URLS_SQL),
+    ("price_history_by_month", valuation.price_history_by_month_job, valuation.PRICE_HISTORY_BY_MONTH_SQL),
+    ("incremental_price_merge", incremental.incremental_price_merge_job, incremental.PRICE_STATE_SQL),
+    ("incremental_statement_merge", incremental.incremental_statement_merge_job, incremental.STATEMENT_STATE_SQL),
+    ("streaming_bar_landing", landing.streaming_bar_landing_job, incremental.PRICE_STATE_SQL),
+    ("streaming_late_bar_monitor", landing.streaming_late_bar_monitor_job, landing.LATE_BAR_MONITOR_SQL),
+    ("stage_history", staging.stage_history_job, staging.STAGE_HISTORY_SQL),
+    ("stage_income", staging.stage_income_job, staging.STAGE_INCOME_SQL),
+    ("export_pe_ratios", refresh.export_pe_ratios_job,
+     exports.export_sql(valuation.PE_RATIOS_SQL, "pe_ratios_table")),
+    ("export_price_history", refresh.export_price_history_job,
+     exports.export_sql(cleaning.CLEAN_PRICE_HISTORY_SQL, "stocks_price_history_table")),
+    ("export_yearly_income", refresh.export_yearly_income_job,
+     exports.export_sql(cleaning.CLEAN_YEARLY_INCOME_SQL, "stocks_yearly_income_table")),
+    ("export_quarterly_income", refresh.export_quarterly_income_job,
+     exports.export_sql(cleaning.CLEAN_QUARTERLY_INCOME_SQL, "stocks_quarterly_income_table")),
 ]
 
 

@@ -154,3 +154,23 @@ def incremental_statement_merge_job(spark: SparkSession, tables_dir: str, runs:
     for bound in [*split_points(lines, "fetch_no", runs), None]:
         merge_statements(spark, state_dir, lines, symbols, up_to=bound)
     return read_state(spark, state_dir, STATEMENT_STATE).drop("fetched_at")
+
+
+# ---------------------------------------------------------------- the same results in SQL
+# Whatever the split into runs, the merged state is the first landing per key.
+
+PRICE_STATE_SQL = f"""
+WITH wl AS ({ingest.WATCHLIST_SQL}), bars AS ({ingest.LANDED_BARS_SQL})
+SELECT bars.stock, bars.date, bars.bar_seq, bars.open, bars.high, bars.low, bars.close, bars.volume
+FROM bars JOIN wl ON bars.stock = wl.stock
+WHERE bars.date >= DATE '2014-01-01'
+QUALIFY row_number() OVER (PARTITION BY bars.stock, bars.date ORDER BY bars.bar_seq) = 1
+"""
+
+STATEMENT_STATE_SQL = f"""
+WITH wl AS ({ingest.WATCHLIST_SQL}), m AS ({ingest.STATEMENT_METRICS_SQL})
+SELECT m.stock, m.freq, m.period_end, m.fetch_no, m.gross_profit, m.total_revenue, m.diluted_eps
+FROM m JOIN wl ON m.stock = wl.stock
+WHERE coalesce(m.gross_profit, m.total_revenue, m.diluted_eps) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY m.stock, m.freq, m.period_end ORDER BY m.fetched_at, m.fetch_no) = 1
+"""

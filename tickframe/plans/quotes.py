@@ -16,7 +16,7 @@ from tickframe.functions.values import dashes_to_zero, parse_decimal_text
 from tickframe.operators.joins import join_checked
 from tickframe.operators.numbering import number_rows
 from tickframe.operators.partitioning import spread
-from tickframe.plans.ingest import watchlist_symbols
+from tickframe.plans.ingest import WATCHLIST_SQL, watchlist_symbols
 from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO, PANEL_CLASS
 from tickframe.sources import landed
 
@@ -173,3 +173,11 @@ SELECT stock, status, count(*) AS requests, min(fetched_at) AS first_at, max(fet
 FROM quote_pages WHERE status <> 200
 GROUP BY stock, status
 """
+
+QUOTE_URLS_SQL = f"""
+WITH wl AS ({WATCHLIST_SQL}),
+     b AS (SELECT regexp_extract(url, '^(.*)/quote/', 1) AS base, count(*) AS n FROM quote_pages
+           GROUP BY 1 HAVING base <> '' ORDER BY n DESC, base LIMIT 1)
+SELECT wl.stock, wl.pos, b.base || '/quote/' || wl.stock || ':NASDAQ' AS url
+FROM wl CROSS JOIN b
+"""

@@ -277,3 +277,11 @@ def price_history_by_month_job(spark: SparkSession, tables_dir: str) -> DataFram
     bars = watched_bars(spark, tables_dir, watched_stocks(spark, tables_dir))
     clean_bars = keep_first(bars, ["stock", "date"], ["bar_seq"])
     return price_history_by_month(clean_bars)
+
+PRICE_HISTORY_BY_MONTH_SQL = f"""
+SELECT stock, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       arg_min_null(open, date) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, date) AS close, sum(volume) AS volume, count(*) AS days
+FROM ({cleaning.CLEAN_PRICE_HISTORY_SQL})
+GROUP BY 1, 2, 3
+"""

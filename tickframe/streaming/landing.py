@@ -161,3 +161,17 @@ def streaming_quote_snapshots_job(spark: SparkSession, tables_dir: str) -> DataF
     table, checkpoint = _folders(spark, "streaming_quote_snapshots")
     run_updates(quote_snapshot_updates(stream_landed(spark, tables_dir, "quote_pages"), symbols), table, checkpoint)
     return read_quote_table(spark, table)
+
+
+# ---------------------------------------------------------------- the same results in SQL
+
+LATE_BAR_MONITOR_SQL = """
+WITH d AS (
+  SELECT stock,
+         CAST(floor((epoch_us(fetched_at) - epoch_us(strptime(ts, '%Y-%m-%d %H:%M:%S%z')))
+                    / 86400000000.0) AS BIGINT) AS delay
+  FROM price_bars)
+SELECT stock, count(*) AS bars, count(*) FILTER (WHERE delay > 7) AS late_bars,
+       max(delay) AS max_delay_days
+FROM d GROUP BY stock
+"""
