@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only after counting it.
+def sized_for_join(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
     The count stops after ``max_rows + 1`` rows, so an unexpectedly large side costs
-    no full pass.  Above ``max_rows`` the join is left to the planner: a shuffle join,
+    no full pass.  Above ``max_rows`` joins are left to the planner: a shuffle join,
     with adaptive execution splitting a skewed key's partition (one symbol can hold a
-    large share of the bars) or still choosing a broadcast at run time.
+    large share of the bars) or still choosing a broadcast at run time.  Size a side
+    once and reuse the result when it is joined more than once.
     """
     if small.limit(max_rows + 1).count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+        return F.broadcast(small)
+    return small
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
+                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only after counting it."""
+    return big.join(sized_for_join(small, max_rows), on, how)

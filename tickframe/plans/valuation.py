@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.dedup import keep_first
-from tickframe.operators.joins import join_checked
+from tickframe.operators.joins import sized_for_join
 from tickframe.plans import cleaning, ingest, quotes
 from tickframe.plans.ingest import DEFAULT_START, watched_stocks, watchlist_symbols
 from tickframe.sources import landed
@@ -74,8 +74,9 @@ def pe_ratios(month_end: DataFrame, statements: DataFrame) -> DataFrame:
 
 def watched_bars(spark: SparkSession, tables_dir: str, symbols: DataFrame,
                  start: str | None = DEFAULT_START) -> DataFrame:
+    """Landed bars of watched stocks from ``start``; ``symbols`` as from ``sized_for_join``."""
     bars = ingest.bars_in_range(landed.price_bars(spark, tables_dir), start, None)
-    return join_checked(bars, symbols, "stock", "left_semi")
+    return bars.join(symbols, "stock", "left_semi")
 
 
 def month_end_bars(bars: DataFrame, month_last: DataFrame) -> DataFrame:
@@ -87,15 +88,16 @@ def month_end_bars(bars: DataFrame, month_last: DataFrame) -> DataFrame:
 
 def cleaned_statements(lines: DataFrame, symbols: DataFrame, freq: str) -> DataFrame:
     """Cleaned income rows straight from landed lines: empty periods dropped, then the
-    earliest response per (stock, period), which is the lowest id of the numbered table."""
-    watched = join_checked(lines.where(F.col("freq") == freq), symbols, "stock", "left_semi")
+    earliest response per (stock, period), which is the lowest id of the numbered table.
+    ``symbols`` as from ``sized_for_join``."""
+    watched = lines.where(F.col("freq") == freq).join(symbols, "stock", "left_semi")
     metrics = cleaning.drop_empty_metrics(ingest.statement_metrics(watched))
     first = keep_first(metrics, ["stock", "period_end"], ["fetched_at", "fetch_no"])
     return first.select("stock", F.col("period_end").alias("date"), *cleaning.METRICS)
 
 
 def pe_ratios_for(spark: SparkSession, tables_dir: str, freq: str) -> DataFrame:
-    symbols = watched_stocks(spark, tables_dir)
+    symbols = sized_for_join(watched_stocks(spark, tables_dir))
     bars = watched_bars(spark, tables_dir, symbols)
     month_last = month_last_trading_day(bars)
     statements = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, freq)
@@ -197,12 +199,12 @@ def quarterly_pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_last_trading_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watched_stocks(spark, tables_dir)
+    symbols = sized_for_join(watched_stocks(spark, tables_dir))
     return month_last_trading_day(watched_bars(spark, tables_dir, symbols))
 
 
 def month_end_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watched_stocks(spark, tables_dir)
+    symbols = sized_for_join(watched_stocks(spark, tables_dir))
     bars = watched_bars(spark, tables_dir, symbols)
     return month_end_bars(bars, month_last_trading_day(bars))
 
@@ -265,7 +267,7 @@ QUALIFY row_number() OVER (PARTITION BY stock ORDER BY formatted_date DESC,
 
 
 def trailing_pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    symbols = watched_stocks(spark, tables_dir)
+    symbols = sized_for_join(watched_stocks(spark, tables_dir))
     bars = watched_bars(spark, tables_dir, symbols)
     month_last = month_last_trading_day(bars)
     quarterly = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, "quarterly")
@@ -274,7 +276,7 @@ def trailing_pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_history_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly bars of the cleaned history: the first landing per stock and day."""
-    bars = watched_bars(spark, tables_dir, watched_stocks(spark, tables_dir))
+    bars = watched_bars(spark, tables_dir, sized_for_join(watched_stocks(spark, tables_dir)))
     clean_bars = keep_first(bars, ["stock", "date"], ["bar_seq"])
     return price_history_by_month(clean_bars)
 
