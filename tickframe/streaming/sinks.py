@@ -1,10 +1,11 @@
 """An idempotent upsert sink for streaming aggregations in update mode.
 
-Each micro-batch's updated rows are written to their own folder, named by batch id, in
-overwrite mode: a replayed batch replaces its own folder and changes nothing else.  The
-table is read by keeping, per key, the winning row over all folders; the aggregations
-that feed it only ever improve a key's row (an earlier landing, a larger count), so the
-winner over all updates is the current value.
+Each micro-batch's updated rows are published as their own folder, named by batch id:
+written aside and renamed into place, and skipped when that batch was already published.
+A replayed batch therefore changes nothing, and a batch cut off mid-write leaves only an
+in-progress folder that readers ignore.  The table is read by keeping, per key, the
+winning row over all folders; the aggregations that feed it only ever improve a key's row
+(an earlier landing, a larger count), so the winner over all updates is the current value.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ BATCH_DIR = "batch_id"
 
 def upsert_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_DIR}={batch_id}")
+        target = f"{table_path.rstrip('/')}/{BATCH_DIR}={batch_id}"
+        storage.publish(batch.sparkSession, target, lambda tmp: batch.write.parquet(tmp))
     return write_batch
 
 
