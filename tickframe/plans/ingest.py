@@ -33,7 +33,7 @@ PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 # ---------------------------------------------------------------- watchlist
 
-def read_watchlist(watch: DataFrame) -> DataFrame:
+def read_watchlist(watch: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct symbols in file order with their 0-based first position.
 
     Null, empty and white-space-only lines are skipped; other text is kept exactly
@@ -43,7 +43,7 @@ def read_watchlist(watch: DataFrame) -> DataFrame:
     sym = F.col("stock_symbol")
     kept = watch.where(sym.isNotNull() & ~sym.rlike(BLANK_LINE))
     first = kept.groupBy(sym.alias("stock")).agg(F.min("line_no").alias("first_line"))
-    return number_rows(first, ["first_line", "stock"], "pos").select("stock", "pos")
+    return number_rows(first, ["first_line", "stock"], "pos", partitions=partitions).select("stock", "pos")
 
 
 def watchlist_set(watch: DataFrame) -> DataFrame:
@@ -59,7 +59,9 @@ def watched_stocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The watchlist, checkpointed: it is small and joined by several jobs."""
     work_dir(spark)
-    return read_watchlist(landed.watch_symbols(spark, tables_dir)).checkpoint(eager=True)
+    symbols = read_watchlist(landed.watch_symbols(spark, tables_dir),
+                             partitions=landed_partitions(spark, tables_dir, "watch_symbols"))
+    return symbols.checkpoint(eager=True)
 
 
 def watchlist_rejects(watch: DataFrame, max_len: int = schemas.HISTORY_LIMITS["stock"]) -> DataFrame:
@@ -202,7 +204,8 @@ def income_from(spark: SparkSession, tables_dir: str, symbols: DataFrame, freq:
 # ---------------------------------------------------------------- jobs
 
 def read_watchlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_watchlist(landed.watch_symbols(spark, tables_dir))
+    return read_watchlist(landed.watch_symbols(spark, tables_dir),
+                          partitions=landed_partitions(spark, tables_dir, "watch_symbols"))
 
 
 def watchlist_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
