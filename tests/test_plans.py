@@ -18,15 +18,18 @@ def test_pe_ratios_plan(spark, sf001):
     plan = plan_text(valuation.pe_ratios_job(spark, sf001))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython", "BatchEvalPython"):
         assert banned not in plan
-    # Keep-first dedup limits rows per key before the shuffle, for bars and statements.
-    assert plan.count("row_number(), 1, Partial") >= 2
+    # Statements: keep-first dedup limits rows per key before the shuffle.  Bars: one
+    # scan, reduced map-side to one row per stock and month.
+    assert plan.count("row_number(), 1, Partial") >= 1
+    assert "partial_max_by" in plan
+    assert plan.count("price_bars.parquet") == 1
     # The start date reaches the price scan; the frequency reaches the statement scan.
     assert "GreaterThanOrEqual(ts,2014-01-01)" in plan
     assert "EqualTo(freq,yearly)" in plan
     # Only the needed price columns are read.
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert any(s.startswith("bar_seq:bigint,stock:string,ts:string,high") for s in scans)
-    assert not any("volume" in s or "dividends" in s for s in scans)
+    assert "bar_seq:bigint,stock:string,ts:string,high:double,low:double" in scans
+    assert not any("volume" in s or "close" in s or "dividends" in s for s in scans)
 
 
 def test_numbering_partitions_follow_stored_size():

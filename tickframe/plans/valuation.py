@@ -7,10 +7,12 @@ dated in (y, m) yields a row when the same stock has a cleaned bar dated exactly
 null when EPS is null or zero and negative for losses.  The price may be dated after
 the statement, and two statements of one stock in one month give two rows.
 
-Plan shape: the month-end table has at most one row per calendar month, so it is
-broadcast.  Deduplication never removes a date, so month ends are computed from the
-bars before deduplication and the bars are cut to month-end days first; only those
-(about one bar in twenty) reach the dedup shuffle.
+Plan shape: a stock has a bar on L(y, m) exactly when its own last bar date in that
+month is L(y, m).  One aggregation over the landed bars keeps, per stock and month, the
+last date and the prices of that date's first landing (the row deduplication would
+keep); the month ends are then the largest of those dates per month.  The bars are
+scanned once and only one row per stock and month is shuffled, however often a stock
+was landed.
 """
 
 from __future__ import annotations
@@ -79,11 +81,38 @@ def watched_bars(spark: SparkSession, tables_dir: str, symbols: DataFrame,
     return bars.join(symbols, "stock", "left_semi")
 
 
-def month_end_bars(bars: DataFrame, month_last: DataFrame) -> DataFrame:
-    """Cleaned month-end bars straight from landed bars: the first landing per
-    (stock, date), which is the lowest id of the numbered price table."""
-    first = keep_first(on_month_ends(bars, month_last), ["stock", "date"], ["bar_seq"])
-    return first.select("stock", "date", "high", "low", "close", mid_price().alias("average_value"))
+def stock_month_ends(bars: DataFrame, prices: tuple[str, ...] = ("high", "low", "close")) -> DataFrame:
+    """Per (stock, year, month): the stock's last bar date in the month and the prices of
+    that date's first landing, in one aggregation over the landed bars.
+
+    ``max_by`` orders by (date, -bar_seq), so the latest date wins and, among its
+    copies, the earliest landing; the aggregate combines map-side, so each task ships at
+    most one row per stock and month whatever the number of landings.
+    """
+    latest_first = F.struct(F.col("date"), (-F.col("bar_seq")).alias("neg_seq"))
+    best = F.max_by(F.struct("date", *prices), latest_first)
+    return (
+        bars.groupBy("stock", F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(best.alias("b"))
+        .select("stock", "year", "month", "b.date", *[f"b.{c}" for c in prices])
+    )
+
+
+def month_end_bars_one_pass(bars: DataFrame, prices: tuple[str, ...] = ("high", "low", "close")) -> DataFrame:
+    """Cleaned month-end bars with one scan of the landed bars.
+
+    A stock has a bar on its month's market-wide last trading day exactly when its own
+    last date in that month is that day.  So the month end is the largest of the
+    stocks' last dates, a window over the per-stock table partitioned by month (a
+    partition holds at most one row per stock), and no bar row is shuffled.
+    """
+    month = Window.partitionBy("year", "month")
+    return (
+        stock_month_ends(bars, prices)
+        .withColumn("last_date", F.max("date").over(month))
+        .where(F.col("date") == F.col("last_date"))
+        .select("stock", "date", *prices, mid_price().alias("average_value"))
+    )
 
 
 def cleaned_statements(lines: DataFrame, symbols: DataFrame, freq: str) -> DataFrame:
@@ -99,9 +128,8 @@ def cleaned_statements(lines: DataFrame, symbols: DataFrame, freq: str) -> DataF
 def pe_ratios_for(spark: SparkSession, tables_dir: str, freq: str) -> DataFrame:
     symbols = sized_for_join(watched_stocks(spark, tables_dir))
     bars = watched_bars(spark, tables_dir, symbols)
-    month_last = month_last_trading_day(bars)
     statements = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, freq)
-    return pe_ratios(month_end_bars(bars, month_last), statements)
+    return pe_ratios(month_end_bars_one_pass(bars, ("high", "low")), statements)
 
 
 def latest_pe_per_stock(pe: DataFrame) -> DataFrame:
@@ -205,8 +233,7 @@ def month_last_trading_day_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def month_end_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = sized_for_join(watched_stocks(spark, tables_dir))
-    bars = watched_bars(spark, tables_dir, symbols)
-    return month_end_bars(bars, month_last_trading_day(bars))
+    return month_end_bars_one_pass(watched_bars(spark, tables_dir, symbols))
 
 
 def latest_pe_per_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,9 +296,8 @@ QUALIFY row_number() OVER (PARTITION BY stock ORDER BY formatted_date DESC,
 def trailing_pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = sized_for_join(watched_stocks(spark, tables_dir))
     bars = watched_bars(spark, tables_dir, symbols)
-    month_last = month_last_trading_day(bars)
     quarterly = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, "quarterly")
-    return trailing_pe_ratios(month_end_bars(bars, month_last), quarterly)
+    return trailing_pe_ratios(month_end_bars_one_pass(bars, ("high", "low")), quarterly)
 
 
 def price_history_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
