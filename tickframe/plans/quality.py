@@ -331,7 +331,7 @@ SELECT stock, freq, period_end, count(*) AS fetches,
          AS gross_changed,
        count(DISTINCT diluted_eps) + max(CASE WHEN diluted_eps IS NULL THEN 1 ELSE 0 END) > 1
          AS eps_changed,
-       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+       min(fetched_at AT TIME ZONE 'UTC') AS first_at, max(fetched_at AT TIME ZONE 'UTC') AS last_at
 FROM ({ingest.STATEMENT_METRICS_SQL})
 GROUP BY stock, freq, period_end
 HAVING count(*) >= 2 AND (revenue_changed OR gross_changed OR eps_changed)
@@ -352,6 +352,6 @@ GROUP BY 1, 2
 
 STATEMENT_FRESHNESS_SQL = """
 SELECT stock, freq, count(DISTINCT fetch_no) AS fetches, count(DISTINCT period_end) AS periods,
-       max(period_end) AS latest_period_end, max(fetched_at) AS last_fetched_at
+       max(period_end) AS latest_period_end, max(fetched_at AT TIME ZONE 'UTC') AS last_fetched_at
 FROM statement_lines GROUP BY stock, freq
 """

@@ -169,7 +169,7 @@ def quote_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements for the jobs that need no HTML parsing.
 
 FAILED_PAGE_REPORT_SQL = """
-SELECT stock, status, count(*) AS requests, min(fetched_at) AS first_at, max(fetched_at) AS last_at
+SELECT stock, status, count(*) AS requests, min(fetched_at AT TIME ZONE 'UTC') AS first_at, max(fetched_at AT TIME ZONE 'UTC') AS last_at
 FROM quote_pages WHERE status <> 200
 GROUP BY stock, status
 """
