@@ -15,7 +15,7 @@ def plan_text(df) -> str:
 
 
 def test_pe_ratios_plan(spark, sf001):
-    plan = plan_text(valuation.pe_ratios_job(spark, sf001))
+    plan = plan_text(valuation.pe_ratios_for(spark, sf001, "yearly"))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython", "BatchEvalPython"):
         assert banned not in plan
     # Statements: keep-first dedup limits rows per key before the shuffle.  Bars: one
@@ -63,5 +63,6 @@ def test_reports_aggregate_map_side(spark, sf001):
 
 
 def test_cleaning_dedup_is_partial_before_shuffle(spark, sf001):
-    plan = plan_text(cleaning.clean_yearly_income_job(spark, sf001))
+    staged = ingest.income_from(spark, sf001, ingest.watchlist_symbols(spark, sf001), "yearly")
+    plan = plan_text(cleaning.clean(staged, drop_empty=True))
     assert "row_number(), 1, Partial" in plan

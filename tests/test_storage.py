@@ -42,3 +42,13 @@ def test_text_files_and_sizes(spark, scratch):
     assert storage.size_bytes(spark, f"{scratch}/nothing") == 0
     assert storage.list_names(spark, f"{scratch}/marks") == ["_WATERMARK"]
     assert storage.is_dir(spark, f"{scratch}/marks") and not storage.is_dir(spark, path)
+
+
+def test_versioned_tables_newest_wins(spark):
+    from tickframe.plans import tables
+    name = "test_versions"
+    first = tables.store_version(spark, spark.range(2), name)
+    second = tables.store_version(spark, spark.range(5), name)
+    assert first.count() == 2 and second.count() == 5
+    assert tables.latest_version(spark, name).count() == 5
+    assert tables.latest_version(spark, "never_stored") is None

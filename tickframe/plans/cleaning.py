@@ -9,16 +9,22 @@ same key.  Ids are not renumbered, so gaps remain, and cleaning twice changes no
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.dedup import keep_first
 from tickframe.plans import ingest, quotes
 from tickframe.plans.ingest import watchlist_symbols
+from tickframe.plans.tables import store_version
 from tickframe.session import run_concurrently
 from tickframe.sources import landed
 
+log = logging.getLogger(__name__)
+
 METRICS = ["gross_profit", "total_revenue", "diluted_eps"]
+AUDIT_SCHEMA = "table_name string, step string, rows_before bigint, rows_after bigint"
 DEDUP_KEYS = ["stock", "date"]
 
 # Staged table name -> whether its cleaning drops empty metric rows.
@@ -108,25 +114,41 @@ def row_count_audit(staged: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def clean_and_store(spark: SparkSession, staged: DataFrame, table_name: str) -> DataFrame:
+    """Store the staged table, clean it, store the cleaned table and its step counts.
+
+    Returns the stored cleaned table.  The counts are logged and kept as the table
+    ``audit_<table_name>``.
+    """
+    drop_empty = CLEANED_TABLES[table_name]
+    staged = store_version(spark, staged, table_name)
+    cleaned = store_version(spark, clean(staged, drop_empty), f"cleaned_{table_name}")
+    counts = step_counts(table_name, staged, cleaned, drop_empty)
+    for name, step, before, after in counts:
+        log.info("cleaning %s %s: %d -> %d rows", name, step, before, after)
+    store_version(spark, spark.createDataFrame(counts, AUDIT_SCHEMA).coalesce(1), f"audit_{table_name}")
+    return cleaned
+
+
 def clean_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = ingest.price_history_from(spark, tables_dir, watchlist_symbols(spark, tables_dir))
-    return clean(staged, drop_empty=False)
+    return clean_and_store(spark, staged, "stocks_history")
 
 
 def clean_yearly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = ingest.income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "yearly")
-    return clean(staged, drop_empty=True)
+    return clean_and_store(spark, staged, "stocks_yearly_income")
 
 
 def clean_quarterly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = ingest.income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "quarterly")
-    return clean(staged, drop_empty=True)
+    return clean_and_store(spark, staged, "stocks_quarterly_income")
 
 
 def clean_quote_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = watchlist_symbols(spark, tables_dir)
     staged = quotes.quote_statistics(landed.quote_pages(spark, tables_dir), symbols)
-    return clean(staged, drop_empty=False)
+    return clean_and_store(spark, staged, "stocks_data_web")
 
 
 def staged_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

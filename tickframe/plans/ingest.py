@@ -23,6 +23,7 @@ from tickframe.functions.timestamps import local_date
 from tickframe.functions.values import nan_to_null
 from tickframe.operators.joins import join_checked
 from tickframe.operators.numbering import number_rows, partitions_for
+from tickframe.plans.tables import store_version
 from tickframe.session import work_dir
 from tickframe.sources import landed, storage
 
@@ -213,15 +214,19 @@ def watchlist_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_history_from(spark, tables_dir, watchlist_symbols(spark, tables_dir))
+    """Builds the numbered price table and stores it as the newest staged version."""
+    df = price_history_from(spark, tables_dir, watchlist_symbols(spark, tables_dir))
+    return store_version(spark, df, "stocks_history")
 
 
 def yearly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "yearly")
+    df = income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "yearly")
+    return store_version(spark, df, "stocks_yearly_income")
 
 
 def quarterly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "quarterly")
+    df = income_from(spark, tables_dir, watchlist_symbols(spark, tables_dir), "quarterly")
+    return store_version(spark, df, "stocks_quarterly_income")
 
 
 def statement_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:

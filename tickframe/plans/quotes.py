@@ -7,6 +7,8 @@ market cap, P/E and dividend yield from every good page of a valid symbol.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from tickframe.operators.joins import join_checked
 from tickframe.operators.numbering import number_rows
 from tickframe.operators.partitioning import spread
 from tickframe.plans.ingest import WATCHLIST_SQL, watchlist_symbols
+from tickframe.plans.tables import store_version
 from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO, PANEL_CLASS
 from tickframe.sources import landed
 
+log = logging.getLogger(__name__)
+
 DEFAULT_URL_TEMPLATE = "{base}/quote/{stock}:{exchange}"
 DEFAULT_EXCHANGE = "NASDAQ"
 
@@ -149,8 +154,13 @@ def validate_symbols_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the numbered snapshot, reports failed requests, stores the staged table."""
     symbols = watchlist_symbols(spark, tables_dir)
-    return quote_statistics(landed.quote_pages(spark, tables_dir), symbols)
+    pages = landed.quote_pages(spark, tables_dir)
+    failed = store_version(spark, failed_page_report(pages), "failed_pages")
+    for row in failed.groupBy("status").agg(F.sum("requests").alias("n")).collect():
+        log.info("quote requests with status %s: %d", row["status"], row["n"])
+    return store_version(spark, quote_statistics(pages, symbols), "stocks_data_web")
 
 
 def failed_page_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

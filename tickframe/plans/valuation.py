@@ -24,6 +24,7 @@ from tickframe.operators.dedup import keep_first
 from tickframe.operators.joins import sized_for_join
 from tickframe.plans import cleaning, ingest, quotes
 from tickframe.plans.ingest import DEFAULT_START, watched_stocks, watchlist_symbols
+from tickframe.plans.tables import store_version
 from tickframe.sources import landed
 
 PE_COLUMNS = ["stock", "high", "low", "average_value", "diluted_eps", "pe_ratio", "formatted_date"]
@@ -219,7 +220,9 @@ def price_history_by_month(prices: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pe_ratios_for(spark, tables_dir, "yearly")
+    """Computes the P/E table and stores it as the newest version; returns it in order."""
+    stored = store_version(spark, pe_ratios_for(spark, tables_dir, "yearly"), "pe_ratios")
+    return stored.orderBy("stock", "formatted_date")
 
 
 def quarterly_pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
