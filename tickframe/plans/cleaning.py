@@ -59,10 +59,11 @@ def clean(df: DataFrame, drop_empty: bool) -> DataFrame:
 
 def step_counts(table_name: str, staged: DataFrame, cleaned: DataFrame,
                 drop_empty: bool) -> list[tuple[str, str, int, int]]:
-    """Rows entering and leaving each cleaning step, counted on stored tables.
+    """Rows entering and leaving each cleaning step, counted by separate actions.
 
-    Counting the stored staged and cleaned tables is exact even when Spark re-runs
-    tasks after losing an executor, and Parquet answers plain counts from file footers.
+    Counting with actions (rather than accumulating during the write) stays exact when
+    Spark re-runs tasks after losing an executor; a stored cleaned table answers its
+    count from Parquet footers.
     """
     before = staged.count()
     after = cleaned.count()
@@ -115,13 +116,13 @@ def row_count_audit(staged: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def clean_and_store(spark: SparkSession, staged: DataFrame, table_name: str) -> DataFrame:
-    """Store the staged table, clean it, store the cleaned table and its step counts.
+    """Clean a staged table, store the cleaned table and report its step counts.
 
     Returns the stored cleaned table.  The counts are logged and kept as the table
-    ``audit_<table_name>``.
+    ``audit_<table_name>``; counting the staged rows reads the numbering's persisted
+    result rather than the landed data.
     """
     drop_empty = CLEANED_TABLES[table_name]
-    staged = store_version(spark, staged, table_name)
     cleaned = store_version(spark, clean(staged, drop_empty), f"cleaned_{table_name}")
     counts = step_counts(table_name, staged, cleaned, drop_empty)
     for name, step, before, after in counts:
