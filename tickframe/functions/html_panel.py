@@ -133,12 +133,12 @@ def _text(node: _Node, memo: dict) -> str:
 
 def _divs_in_order(node: _Node) -> list[_Node]:
     found: list[_Node] = []
-    todo = list(reversed([c for c in node.children if not isinstance(c, str)]))
-    while todo:
-        current = todo.pop()
+    pending = list(reversed([c for c in node.children if not isinstance(c, str)]))
+    while pending:
+        current = pending.pop()
         if current.tag == "div":
             found.append(current)
-        todo.extend(reversed([c for c in current.children if not isinstance(c, str)]))
+        pending.extend(reversed([c for c in current.children if not isinstance(c, str)]))
     return found
 
 
