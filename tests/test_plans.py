@@ -54,6 +54,12 @@ def test_numbering_has_no_single_task_window_over_rows(spark, sf001):
     assert all("_rows" in block.split("\n")[1] for block in unpartitioned)
 
 
+def test_market_day_ordinals_use_the_same_numbering(spark, sf001):
+    plan = plan_text(quality.bar_gap_report_job(spark, sf001))
+    windows = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) Window\n", block)]
+    assert windows and all("_rows" in block.split("\n")[1] for block in windows)
+
+
 def test_reports_aggregate_map_side(spark, sf001):
     for df in (quality.duplicate_bar_report_job(spark, sf001), quality.bar_gap_report_job(spark, sf001),
                quality.restated_periods_job(spark, sf001)):

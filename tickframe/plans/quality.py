@@ -6,11 +6,12 @@ large share of the rows is reduced inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.timestamps import local_date, parse_bar_ts
 from tickframe.functions.values import is_missing
+from tickframe.operators.numbering import number_rows
 from tickframe.plans import ingest, quotes
 from tickframe.plans.ingest import watchlist_symbols
 from tickframe.sources import landed
@@ -77,9 +78,9 @@ def bar_gap_report(bars: DataFrame) -> DataFrame:
     """Market days missing inside each symbol's history.
 
     Market days are the distinct bar dates of any stock.  Each gets its ordinal among
-    market days; a stock's missing days are then ordinal(last) - ordinal(first) + 1 minus
-    its own distinct dates.  The market-day table is bounded by the calendar (one row
-    per day), so it is ordered in one partition and broadcast.
+    market days (gap-free numbering, no single-task window); a stock's missing days are
+    then ordinal(last) - ordinal(first) + 1 minus its own distinct dates.  The market-day
+    table is bounded by the calendar (one row per day), so it is broadcast.
     """
     dated = _dated(bars).where(F.col("date").isNotNull())
     per_stock = dated.groupBy("stock").agg(
@@ -88,7 +89,7 @@ def bar_gap_report(bars: DataFrame) -> DataFrame:
         F.count_distinct("date").alias("bar_days"),
     )
     days = dated.select("date").distinct()
-    ordinals = days.select("date", F.row_number().over(Window.orderBy("date")).alias("k"))
+    ordinals = number_rows(days, ["date"], "k", start=1)
     first_k = F.broadcast(ordinals.select(F.col("date").alias("first_date"), F.col("k").alias("k_first")))
     last_k = F.broadcast(ordinals.select(F.col("date").alias("last_date"), F.col("k").alias("k_last")))
     return (
