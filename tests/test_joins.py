@@ -33,3 +33,13 @@ def test_size_check_stops_early(spark):
     # A side far above the limit is only counted up to the limit plus one row.
     huge = spark.range(0, 10_000_000)
     assert sized_for_join(huge, max_rows=10) is huge
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from tickframe.operators.partitioning import spread
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 100, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == slots
+    wide = spark.range(0, 100, numPartitions=slots + 3)
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
