@@ -114,3 +114,11 @@ def test_bar_dates_drop_the_offset(spark):
     assert rows[5].p.offset_minutes == 330 and rows[5].p.local_ts == dt.datetime(2024, 1, 31, 10, 0)
     assert [r.p.bad for r in rows] == [False, False, True, True, True, False]
     assert rows[2].p.local_ts is None and rows[2].p.utc_ts is None
+
+
+def test_watchlist_set_matches_numbered_watchlist(spark, odd):
+    from tickframe.sources import landed
+    watch = landed.watch_symbols(spark, odd)
+    numbered = {r.stock for r in ingest.read_watchlist(watch).collect()}
+    as_set = [r.stock for r in ingest.watchlist_set(watch).collect()]
+    assert len(as_set) == len(set(as_set)) and set(as_set) == numbered
