@@ -4,6 +4,7 @@ import math
 import os
 
 import duckdb
+import pytest
 
 from tickframe.functions.html_panel import panel_pairs
 from tickframe.plans import cleaning, ingest, quality, quotes, valuation
@@ -96,8 +97,10 @@ def test_statement_periods_maps(spark, odd):
     assert got == expected
 
 
-def test_trailing_pe_ratios(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_trailing_pe_ratios(spark, request, tables):
     import datetime as dt
+    sf001 = request.getfixturevalue(tables)
     quarterly = sorted(tuple(r) for r in cleaning.clean_quarterly_income_job(spark, sf001)
                        .select("stock", "date", "diluted_eps").collect())
     month_end = {(r.stock, r.date.year, r.date.month): r for r in valuation.month_end_prices_job(spark, sf001).collect()}
