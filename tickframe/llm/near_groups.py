@@ -3,8 +3,11 @@
 The work runs on distinct texts, so thousands of copies count once.  Texts that share a
 band meet in a bucket.  A bucket does not list all its pairs: its members are compared
 with one pivot.  Where a bucket turns out to hold several groups, its members are dealt
-into finer buckets by a second band and compared with pivots of those, until a round finds
-no new link.  The work thus grows with the members of a bucket, not with their square.  Only links whose exact similarity reaches the threshold
+into finer buckets by every second band they share, and those not yet grouped together are
+compared with up to ``PIVOTS`` members of each.
+The pivot is the member that meets most others over all its buckets: among edited copies
+that is the text they were made from, which is closer to each copy than copies are to
+one another.  The work thus grows with the members of a bucket, not with their square.  Only links whose exact similarity reaches the threshold
 count, and groups are their connected components, found by repeated contraction.
 """
 
@@ -14,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.tables import stored
@@ -22,6 +25,8 @@ from tickframe.llm.words import mix, slices
 from tickframe.operators.joins import sized_for_join
 from tickframe.session import ship_package
 
+PIVOTS = 8
+
 # signature(texts) -> (rows, bands) 64-bit keys, 0 where a text has no such band.
 Signature = Callable[[pa.Array], np.ndarray]
 # similarity(texts, other texts) -> one value from 0 to 1 per row.
@@ -81,6 +86,7 @@ def components(links: DataFrame) -> DataFrame:
     while edges.limit(1).count():
         hooks = stored(edges.union(edges.select("b", "a")).groupBy("a").agg(F.min("b").alias("next"))
                        .where("next < a"), "hooks")
+        hooks = sized_for_join(hooks)
         roots = stored(roots.join(hooks, F.col("root") == F.col("a"), "left")
                        .select("node", F.coalesce("next", "root").alias("root")), "roots")
         second = hooks.select(F.col("a").alias("b"), F.col("next").alias("next_b"))
@@ -90,6 +96,25 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _verified(keyed: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity: Similarity,
+              threshold: float) -> DataFrame:
+    """The pairs (a, b) of nodes whose texts are similar enough."""
+    pairs = stored(pairs.distinct(), "pairs")
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = sized_for_join(stored(wanted.join(nodes.select("node", "h1", "h2", "owner"), "node"), "wanted"))
+    texts = stored(keyed.join(wanted, ["h1", "h2", "owner"]).groupBy("node").agg(F.any_value("text").alias("text")), "texts")
+    side_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    side_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    return stored(pairs.join(side_a, "a").join(side_b, "b").select("a", "b", "text_a", "text_b")
+                  .mapInArrow(_verify(similarity, threshold), "a long, b long"), "found")
+
+
+def _pivots(members: DataFrame) -> DataFrame:
+    """(key, b): of each bucket the member that meets most others."""
+    best = members.groupBy("key").agg(F.max(F.struct("met", "node")).alias("best"))
+    return best.select("key", F.col("best.node").alias("b"))
+
+
 def similar_groups(units: DataFrame, signature: Signature, bands: int, similarity: Similarity,
                    threshold: float) -> DataFrame:
     """Group the texts of ``units`` (owner long, text string without nulls).
@@ -107,44 +132,36 @@ def similar_groups(units: DataFrame, signature: Signature, bands: int, similarit
         F.min("owner").alias("owner"), F.count(F.lit(1)).alias("n"), *(F.max(n).alias(n) for n in names))
         .withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    members = nodes.select("node", F.posexplode(F.array(*names)).alias("band", "key")).where("key != 0")
+    keys = F.array(*names)
+    members = nodes.select("node", F.posexplode(keys).alias("band", "key")).where("key != 0")
     buckets = stored(members.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("a"),
                                                 F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
-    crowded = stored(members.join(sized_for_join(buckets.where("n > 2").select("key", "b")), "key"), "crowded")
-    pairs = stored(buckets.where("n = 2").select("a", "b").union(
-        crowded.where("node != b").select(F.col("node").alias("a"), "b")).distinct(), "pairs")
-
-    wanted = sized_for_join(stored(
-        pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        .join(nodes.select("node", "h1", "h2", "owner"), "node"), "wanted"))
-    texts = stored(keyed.where(F.col("owner").isNotNull()).join(wanted, ["h1", "h2", "owner"]).groupBy("node").agg(
-        F.any_value("text").alias("text")), "texts")
-    side_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    side_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-
-    links, roots, turn = None, None, 0
-    while True:
-        found = stored(pairs.join(side_a, "a").join(side_b, "b").select("a", "b", "text_a", "text_b")
-                       .mapInArrow(_verify(similarity, threshold), "a long, b long"), "found")
-        if links is not None and not found.limit(1).count():
-            break
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        turn += 1
-        if turn == bands:
-            break
-        placed = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        second = F.element_at(F.array(*names), (F.col("band") + turn) % bands + 1)
-        crowded = stored(crowded.join(mixed.select("key"), "key", "left_semi"), "crowded")
-        finer = stored(placed.join(mixed.select("key"), "key", "left_semi")
-                       .join(nodes.select("node", *names), "node")
-                       .select("node", "root", F.xxhash64("key", second).alias("key")), "finer")
-        pivots = finer.groupBy("key").agg(F.min(F.struct("node", "root")).alias("pivot"), F.min("root").alias("low"),
-                                          F.max("root").alias("high")).where("low != high")
-        pairs = stored(finer.join(pivots.select("key", F.col("pivot.node").alias("b"), F.col("pivot.root").alias("to")),
-                                  "key").where("root != to")
-                       .select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    shared = stored(members.join(sized_for_join(buckets.where("n > 2").select("key", "n")), "key"), "shared")
+    density = stored(shared.groupBy("node").agg(F.sum("n").alias("met")), "density")
+    crowded = stored(shared.drop("n").join(sized_for_join(density), "node"), "crowded")
+    hubs = stored(_pivots(crowded), "hubs")
+    pairs = buckets.where("n = 2").select("a", "b").union(
+        crowded.join(sized_for_join(hubs), "key").where("node != b").select(F.col("node").alias("a"), "b"))
+    links = _verified(keyed, nodes, pairs, similarity, threshold)
+    roots = sized_for_join(components(links))
+
+    placed = crowded.join(roots, "node", "left").select("key", "band", "node", F.coalesce("root", "node").alias("root"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    later = F.explode(F.slice(keys, F.col("band") + 2, F.lit(bands)))
+    finer = stored(placed.join(sized_for_join(stored(mixed.select("key"), "mixed")), "key").where(F.col("band") < bands - 1)
+                   .join(nodes.select("node", *names), "node")
+                   .select("node", "root", "key", later.alias("second")).where("second != 0")
+                   .select("node", "root", F.xxhash64("key", "second").alias("key")), "finer")
+    split = finer.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    several = finer.join(sized_for_join(stored(split.select("key"), "split")), "key")
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("node", "key"), "node"))
+    pivots = several.select("key", F.col("node").alias("b"), F.col("root").alias("to"), turn.alias("turn")).where(
+        F.col("turn") <= PIVOTS)
+    pairs = several.join(sized_for_join(stored(pivots.drop("turn"), "pivots")), "key").where("root != to").select(
+        F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
+    more = _verified(keyed, nodes, pairs, similarity, threshold)
+    if more.limit(1).count():
+        roots = components(links.union(more))
 
     grouped = nodes.select("h1", "h2", "owner", "n", "node").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
