@@ -37,17 +37,19 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, rat
     """Boost trees for the logistic loss, with splits at quantiles of each feature."""
     x, y = np.asarray(x, np.float32), np.asarray(y, np.float64)
     n, width = x.shape
+    inner, leaves = 2 ** depth - 1, 2 ** depth
+    if not n:
+        return Trees(0.0, np.zeros((0, inner), np.int64), np.zeros((0, inner)), np.zeros((0, leaves)))
     cuts = np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], axis=0).astype(np.float32).T
     binned = np.stack([np.searchsorted(np.unique(c), x[:, j], "left") for j, c in enumerate(cuts)], 1)
     edges = [np.append(np.unique(c), np.inf) for c in cuts]
-    mean = np.clip(y.mean() if n else 0.5, 1e-3, 1 - 1e-3)
+    mean = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     base = float(np.log(mean / (1 - mean)))
-    inner, leaves = 2 ** depth - 1, 2 ** depth
     out = Trees(base, np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf, np.float32),
                 np.zeros((trees, leaves), np.float32))
     score = np.full(n, base)
     cell = binned + np.arange(width) * bins
-    for t in range(trees if n else 0):
+    for t in range(trees):
         p = sigmoid(score)
         grad, hess = y - p, p * (1 - p)
         node = np.zeros(n, np.int64)

@@ -134,10 +134,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     sample = labelled_sample(docs, labels, "toxic", sample_rows, fold(5) != 0)
     lexicon = learn_lexicon(sample.where("part < 40"))
     rows = sample.where("part >= 40").mapInArrow(_sample_features(lexicon), "x array<float>, y long, part long").collect()
-    x = np.array([r.x for r in rows], np.float32).reshape(len(rows), -1)
+    width = features(pa.array([""]), lexicon).shape[1]
+    x = np.array([r.x for r in rows], np.float32).reshape(len(rows), width)
     y, part = np.array([r.y for r in rows], float), np.array([r.part for r in rows], int)
-    if not len(x):
-        x = np.zeros((0, features(pa.array([""]), lexicon).shape[1]), np.float32)
     trees = fit_trees(x[part < 85], y[part < 85])
     return lexicon, trees, fit_isotonic(trees.log_odds(x[part >= 85]), y[part >= 85])
 
