@@ -106,16 +106,27 @@ def test_watchlist_rules(spark):
 def test_bar_dates_drop_the_offset(spark):
     df = spark.createDataFrame([("2024-01-31 00:00:00+09:00",), ("2024-01-31 23:30:00-05:00",),
                                 ("2024-02-30 00:00:00+00:00",), ("garbage",), ("2024-01-31 24:00:00+00:00",),
-                                ("2024-01-31 10:00:00+05:30",)], "ts string")
+                                ("2024-01-31 10:00:00+05:30",), ("2024-01-31 10:00:00+05:30\n",),
+                                ("2024-01-31 10:00:00+19:00",)], "ts string")
     rows = df.select(local_date(F.col("ts")).alias("d"), parse_bar_ts(F.col("ts")).alias("p")).collect()
     assert rows[0].d == D("2024-01-31") and rows[1].d == D("2024-01-31")
     assert rows[0].p.offset_minutes == 540 and rows[0].p.utc_ts == dt.datetime(2024, 1, 30, 15, 0)
     assert rows[1].p.utc_ts == dt.datetime(2024, 2, 1, 4, 30)
     assert rows[5].p.offset_minutes == 330 and rows[5].p.local_ts == dt.datetime(2024, 1, 31, 10, 0)
-    assert [r.p.bad for r in rows] == [False, False, True, True, True, False]
+    assert [r.p.bad for r in rows] == [False, False, True, True, True, False, True, False]
     assert rows[2].p.local_ts is None and rows[2].p.utc_ts is None
 
 
+def test_trailing_eps_needs_consecutive_quarters(spark):
+    def eps(dates):
+        df = spark.createDataFrame([("A", D(d), 1.0) for d in dates], "stock string, date date, diluted_eps double")
+        return {str(r.date): r.ttm_eps for r in valuation.trailing_eps(df).collect()}
+
+    assert eps(["2023-03-31", "2023-06-30", "2023-09-30", "2023-12-30"])["2023-12-30"] == 4.0
+    # The span of these four looks right, but the June quarter is missing.
+    assert eps(["2023-03-31", "2023-09-30", "2023-11-15", "2023-12-31"])["2023-12-31"] is None
+
+
 def test_watchlist_set_matches_numbered_watchlist(spark, odd):
     from tickframe.sources import landed
     watch = landed.watch_symbols(spark, odd)

@@ -122,3 +122,15 @@ def test_parser_never_raises_on_random_markup():
         assert result is None or isinstance(result, list)
 
     check()
+
+
+def test_deeply_nested_page_and_encoded_class(spark):
+    row = "<div><span><div>P/E ratio</div><div>tip</div></span><div>12.5</div></div>"
+    deep = "<div>" * 5000 + "x" + "</div>" * 5000
+    pages = spark.createDataFrame(
+        [(1, "A", f'<div class="eYanAe">{row}</div>{deep}'), (2, "B", deep + f'<div class="eYan&#65;e">{row}</div>'),
+         (3, "C", '<p class="eYanAe">' + "<b>" * 5000 + row), (4, "D", deep)], "page_seq long, stock string, html string")
+    got = {r.page_seq: r.pairs for r in quotes.quote_stat_pairs(pages).collect()}
+    assert [tuple(p) for p in got[1]] == [tuple(p) for p in got[2]] == [tuple(p) for p in got[3]] == [("P/E ratio", "12.5")]
+    assert got[4] is None
+    assert len(panel_pairs(f'<div class="eYanAe">{deep}</div>')) == 4997

@@ -207,3 +207,14 @@ def test_streaming_resumes_when_new_files_land(spark, sf001, scratch):
     full = cleaning.clean_price_history_job(spark, sf001).drop("id", "formatted_date")
     assert streamed.select(*full.columns).exceptAll(full).count() == 0
     assert full.exceptAll(streamed.select(*full.columns)).count() == 0
+
+
+def test_staging_replaces_the_staged_table_and_its_quarantine(spark):
+    from tickframe.plans import tables
+
+    df = spark.createDataFrame([(0, "GOOD"), (1, "MUCHTOOLONGSYMBOL"), (2, "FINE")], "id long, stock string")
+    for keep in ("GOOD", "FINE"):
+        rejected = staging._stage_job(spark, df.where((df.stock == keep) | (df.id == 1)), {"stock": 10}, "staged_example")
+        assert [tuple(r) for r in rejected.collect()] == [(1, "MUCHTOOLONGSYMBOL", "stock")]
+        assert [r.stock for r in tables.latest_version(spark, "staged_example").collect()] == [keep]
+        assert tables.latest_version(spark, staging.quarantine_name("staged_example")).count() == 1

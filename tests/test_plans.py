@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from tickframe.plans import cleaning, ingest, quality, valuation
 
 
@@ -18,17 +20,20 @@ def test_pe_ratios_plan(spark, sf001):
     plan = plan_text(valuation.pe_ratios_for(spark, sf001, "yearly"))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython", "BatchEvalPython"):
         assert banned not in plan
-    # Statements: keep-first dedup limits rows per key before the shuffle.  Bars: one
-    # scan, reduced map-side to one row per stock and month.
+    # Statements: keep-first dedup limits rows per key before the shuffle.  Bars: only
+    # those of month ends are shuffled, by stock and date, after a map-side combine.
     assert plan.count("row_number(), 1, Partial") >= 1
-    assert "partial_max_by" in plan
-    assert plan.count("price_bars.parquet") == 1
+    assert "partial_min_by" in plan
+    assert not [b for b in plan.split("\n\n") if re.match(r"\(\d+\) Window\n", b) and "year" in b]
+    # The month ends come from a scan of their own that reads two columns.
+    assert plan.count("price_bars.parquet") == 2
     # The start date reaches the price scan; the frequency reaches the statement scan.
     assert "GreaterThanOrEqual(ts,2014-01-01)" in plan
     assert "EqualTo(freq,yearly)" in plan
     # Only the needed price columns are read.
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert "bar_seq:bigint,stock:string,ts:string,high:double,low:double" in scans
+    assert "stock:string,ts:string" in scans
     assert not any("volume" in s or "close" in s or "dividends" in s for s in scans)
 
 
@@ -44,7 +49,8 @@ def test_numbering_has_no_single_task_window_over_rows(spark, sf001):
     from tickframe.sources import landed
     symbols = ingest.watchlist_symbols(spark, sf001)
     plan = plan_text(ingest.price_history(landed.price_bars(spark, sf001), symbols, partitions=8))
-    assert "rangepartitioning(pos" in plan
+    numbered = ingest.price_history(landed.price_bars(spark, sf001), symbols, partitions=8)
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     # Windows without partition keys print two argument lists; they may only run over the
     # per-partition count table (its rows are partitions, not data rows).
     windows = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) Window\n", block)]

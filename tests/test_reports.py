@@ -140,6 +140,7 @@ def test_price_history_by_month(spark, sf001):
     for key, bars in groups.items():
         bars.sort(key=lambda b: b.date)
         g = got[key]
-        assert g.open == bars[0].open and g.close == bars[-1].close and g.days == len(bars)
+        opens, closes = ([v for b in bars if (v := b[c]) is not None] for c in ("open", "close"))
+        assert (g.open, g.close) == ((opens or [None])[0], (closes or [None])[-1]) and g.days == len(bars)
         highs = [b.high for b in bars if b.high is not None]
         assert g.high == (max(highs) if highs else None)

@@ -7,16 +7,17 @@ label is the full text of its first ``div`` descendant, its value the text of th
 
 Spark has no HTML reader and its XPath functions reject HTML that is not well-formed
 XML, so the page is parsed with the standard library's ``html.parser`` inside an
-Arrow-batched pandas UDF.  Parsing stops at the end of the panel, and only the panel's
-subtree is kept in memory.  Tree building follows the usual lenient rules: void elements
-close at once, an end tag closes everything opened after the matching start tag, an end
-tag without an open match is ignored, and unclosed elements end with the document.
+Arrow-batched pandas UDF.  Parsing stops at the end of the panel.  Text is kept as one list
+of pieces, and an element as its range of pieces, so neither deep nesting nor long panels
+cost recursion or repeated walks.  An end tag closes everything opened after the matching
+start tag; without an open match it is ignored; unclosed elements end with the document.
 Text inside ``script``, ``style`` and ``template`` and comments is not part of an
 element's text.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,134 +34,93 @@ PAIR = T.StructType([
 ])
 PAIRS = T.ArrayType(PAIR)
 
-# Elements that never have content and close as soon as they open.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input keygen link menuitem meta param source track wbr "
-    "basefont bgsound command frame image isindex nextid spacer".split()
-)
+# The HTML standard's void elements: no content, and an end tag for one is ignored.
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose text is not part of the surrounding element's text.
 HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style", "template"))
 
 
-class _Node:
-    __slots__ = ("tag", "children")
-
-    def __init__(self, tag: str):
-        self.tag = tag
-        self.children: list = []
-
-
 class _PanelEnd(Exception):
     pass
 
 
 class _PanelParser(HTMLParser):
+    """Collects the panel's text pieces and its ``div`` elements in document order.
+
+    A div is [first piece, end piece, divs seen when it closed]; the divs inside it are
+    the ones that follow it in the list up to that number.
+    """
+
     def __init__(self, panel_class: str):
         super().__init__(convert_charrefs=True)
         self.panel_class = panel_class
-        self.stack: list[tuple[str, _Node | None]] = []
-        self.panel: _Node | None = None
-        self.panel_open = False
-        self.hidden = 0
-        self.closed_voids: dict[str, int] = {}
-
-    def _has_class(self, attrs) -> bool:
-        value = None
-        for name, val in attrs:
-            if name == "class":
-                value = val or ""
-        if value is None:
-            return False
-        return value == self.panel_class or self.panel_class in value.split()
-
-    def _open(self, tag: str, attrs) -> None:
-        node = None
-        if self.panel_open:
-            node = _Node(tag)
-            self.stack[-1][1].children.append(node)
-        elif self.panel is None and self._has_class(attrs):
-            node = self.panel = _Node(tag)
-            self.panel_open = True
-        self.stack.append((tag, node))
-        if tag in HIDDEN_TEXT_ELEMENTS:
-            self.hidden += 1
-
-    def _close(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                break
-        else:
-            return
-        while len(self.stack) > i:
-            name, node = self.stack.pop()
-            if name in HIDDEN_TEXT_ELEMENTS:
-                self.hidden -= 1
-            if node is not None and node is self.panel:
-                self.panel_open = False
-                raise _PanelEnd
+        self.open: list[tuple[str, int | None]] = []  # tag, and the index of a panel div
+        self.open_tags: Counter[str] = Counter()
+        self.panel_depth: int | None = None
+        self.pieces: list[str] = []
+        self.divs: list[list[int]] = []
 
     def handle_starttag(self, tag, attrs):
-        self._open(tag, attrs)
+        div = None
+        if self.panel_depth is None:
+            if self.panel_class in (dict(attrs).get("class") or "").split():
+                self.panel_depth = len(self.open)
+        elif tag == "div":
+            div = len(self.divs)
+            self.divs.append([len(self.pieces), -1, -1])
+        self.open.append((tag, div))
+        self.open_tags[tag] += 1
         if tag in VOID_ELEMENTS:
-            self._close(tag)
-            self.closed_voids[tag] = self.closed_voids.get(tag, 0) + 1
+            self._close_last()
 
     def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs)
-        self._close(tag)
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_ELEMENTS:
+            self._close_last()
 
     def handle_endtag(self, tag):
-        if self.closed_voids.get(tag):
-            self.closed_voids[tag] -= 1
-            return
-        self._close(tag)
+        if tag not in VOID_ELEMENTS and self.open_tags[tag]:
+            while self._close_last() != tag:
+                pass
+
+    def _close_last(self) -> str:
+        tag, div = self.open.pop()
+        self.open_tags[tag] -= 1
+        if div is not None:
+            self.divs[div][1:] = len(self.pieces), len(self.divs)
+        if len(self.open) == self.panel_depth:
+            raise _PanelEnd
+        return tag
 
     def handle_data(self, data):
-        if self.panel_open and not self.hidden:
-            self.stack[-1][1].children.append(data)
+        if self.panel_depth is not None and not any(self.open_tags[t] for t in HIDDEN_TEXT_ELEMENTS):
+            self.pieces.append(data)
 
     def unknown_decl(self, data):
         if data.startswith("CDATA["):
             self.handle_data(data[6:])
 
-
-def _text(node: _Node, memo: dict) -> str:
-    key = id(node)
-    if key not in memo:
-        memo[key] = "".join(c if isinstance(c, str) else _text(c, memo) for c in node.children)
-    return memo[key]
-
-
-def _divs_in_order(node: _Node) -> list[_Node]:
-    found: list[_Node] = []
-    pending = list(reversed([c for c in node.children if not isinstance(c, str)]))
-    while pending:
-        current = pending.pop()
-        if current.tag == "div":
-            found.append(current)
-        pending.extend(reversed([c for c in current.children if not isinstance(c, str)]))
-    return found
+    def text(self, div: int) -> str:
+        first, end, _ = self.divs[div]
+        return "".join(self.pieces[first:end])
 
 
 def panel_pairs(html: str | None, panel_class: str = PANEL_CLASS) -> list[dict] | None:
     """Label/value pairs of the page's first panel, or None when it has no panel."""
-    if html is None or panel_class not in html:
+    if html is None:
         return None
     parser = _PanelParser(panel_class)
     try:
         parser.feed(html)
         parser.close()
+        while parser.open:
+            parser._close_last()
     except _PanelEnd:
         pass
-    if parser.panel is None:
+    if parser.panel_depth is None:
         return None
-    memo: dict = {}
-    pairs = []
-    for row in _divs_in_order(parser.panel):
-        inner = _divs_in_order(row)
-        if len(inner) > 2:
-            pairs.append({"label": _text(inner[0], memo), "value": _text(inner[2], memo)})
-    return pairs
+    return [{"label": parser.text(row + 1), "value": parser.text(row + 3)}
+            for row, (_, _, last) in enumerate(parser.divs) if last - row - 1 > 2]
 
 
 @F.pandas_udf(PAIRS)
@@ -168,14 +128,19 @@ def _panel_pairs_udf(html: pd.Series) -> pd.Series:
     return html.map(lambda h: panel_pairs(h) if isinstance(h, str) else None)
 
 
+def may_have_panel(html: Column) -> Column:
+    """Whether the page names the panel's class, plainly or with character references."""
+    return html.contains(PANEL_CLASS) | html.contains("&#")
+
+
 def stat_pairs(html: Column) -> Column:
     """``array<struct<label, value>>`` of the panel rows; null without a panel.
 
-    Pages whose text never mentions the panel token skip the Python parser: the cheap
-    JVM-side test sends them to the UDF as nulls.
+    Pages that cannot hold the panel token skip the Python parser: the cheap JVM-side
+    test sends them to the UDF as nulls.
     """
     ship_package(SparkSession.active())
-    return _panel_pairs_udf(F.when(html.contains(PANEL_CLASS), html))
+    return _panel_pairs_udf(F.when(may_have_panel(html), html))
 
 
 def last_value(pairs: Column, label: str) -> Column:

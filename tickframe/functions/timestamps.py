@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BAR_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})([+-])(\d{2}):(\d{2})$"
+BAR_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})([+-])(\d{2}):(\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -34,11 +34,11 @@ def utc_date(instant: Column) -> Column:
 def parse_bar_ts(ts: Column) -> Column:
     """Split a bar time into local_ts, local_date, offset_minutes, utc_ts and bad.
 
-    ``local_ts`` is the wall-clock time, stored as the timestamp that reads as that wall
-    time in UTC; ``utc_ts`` is the instant the bar time denotes.
+    ``local_ts`` is the wall-clock time, a timestamp without time zone; ``utc_ts`` is the
+    instant the bar time denotes.
 
-    A time that does not match the form, names an impossible date or wall time, or has
-    an offset beyond +-18:00 gives nulls and ``bad = true``.
+    A time that does not match the form, or names an impossible date or time gives
+    nulls and ``bad = true``.
     """
     def part(i: int) -> Column:
         return F.regexp_extract(ts, BAR_TS_PATTERN, i).try_cast("int")
@@ -52,11 +52,10 @@ def parse_bar_ts(ts: Column) -> Column:
     valid = (
         matched & date.isNotNull()
         & (hour < 24) & (minute < 60) & (second < 60)
-        & (off_m < 60) & ((off_h * 60 + off_m) <= 18 * 60)
+        & (off_m < 60)
     )
     seconds = F.unix_date(date).cast("long") * 86400 + hour * 3600 + minute * 60 + second
-    # The wall time is kept as the timestamp whose UTC reading is that wall time.
-    local_ts = F.when(valid, F.timestamp_seconds(seconds))
+    local_ts = F.when(valid, F.substring(ts, 1, 19).try_cast("timestamp_ntz"))
     epoch = seconds - offset.cast("long") * 60
     return F.struct(
         local_ts.alias("local_ts"),

@@ -13,26 +13,28 @@ rows is split across many partitions rather than landing in one.  The order colu
 must identify a row uniquely, so that recomputing a lost partition yields the same
 numbers.
 
-The range-partitioned rows are persisted (memory, spilling to disk) before they are
-used twice.  Otherwise column pruning gives the counting branch a narrower exchange than
+The range-partitioned rows are checkpointed in the shared folder before they are used
+twice.  Otherwise column pruning gives the counting branch a narrower exchange than
 the numbering branch, Spark cannot reuse one for the other, and two independent
-samplings could choose different partition bounds.  A persisted block lost with its
-executor is rebuilt from the same shuffle, so its numbers do not change.
+samplings could choose different partition bounds.  A lost executor takes no part of a
+checkpoint with it, and Spark's cleaner can remove the files once the table is out of use
+(``spark.cleaner.referenceTracking.cleanCheckpoints``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.session import work_dir
+
 _ROW_BITS = 33
 
 # Stored (compressed Parquet) bytes per numbering partition; rows take a few times more
 # room in the shuffle, which keeps a partition within one task's memory.
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+TARGET_PARTITION_BYTES = 1024 * 1024 * 1024
 
 
 def partitions_for(stored_bytes: int, target: int = TARGET_PARTITION_BYTES) -> int:
@@ -49,8 +51,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str = "id"
     ``persist_input`` keeps an expensive input (a Python UDF, say) from being computed
     twice.
     """
+    work_dir(df.sparkSession)
     if persist_input:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.checkpoint()
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     # Without an explicit count, adaptive execution may merge neighbouring ranges; the
     # merged partitions are still contiguous ranges in order, and everything below reads
@@ -61,7 +64,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str = "id"
         .sortWithinPartitions(*cols)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row_tag"), _ROW_BITS))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -314,7 +314,7 @@ WITH p AS (
          regexp_full_match(ts, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}') AS shaped,
          TRY_CAST(substr(ts, 24, 2) AS INTEGER) AS off_m
   FROM price_bars),
-q AS (SELECT *, coalesce(shaped AND lt IS NOT NULL AND off_m < 60 AND abs(off) <= 1080, false) AS ok FROM p)
+q AS (SELECT *, coalesce(shaped AND lt IS NOT NULL AND off_m < 60, false) AS ok FROM p)
 SELECT bar_seq,
        CASE WHEN ok THEN lt END AS local_ts,
        CASE WHEN ok THEN CAST(lt AS DATE) END AS local_date,

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.html_panel import last_value, stat_pairs
+from tickframe.functions.html_panel import last_value, may_have_panel, stat_pairs
 from tickframe.functions.timestamps import utc_date
 from tickframe.functions.values import dashes_to_zero, parse_decimal_text
 from tickframe.operators.joins import join_checked
@@ -20,12 +20,12 @@ from tickframe.operators.numbering import number_rows
 from tickframe.operators.partitioning import spread
 from tickframe.plans.ingest import WATCHLIST_SQL, watchlist_symbols
 from tickframe.plans.tables import store_version
-from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO, PANEL_CLASS
+from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO
 from tickframe.sources import landed
 
 log = logging.getLogger(__name__)
 
-DEFAULT_URL_TEMPLATE = "{base}/quote/{stock}:{exchange}"
+DEFAULT_URL_TEMPLATE = "https://www.google.com/finance/quote/{stock}:{exchange}"
 DEFAULT_EXCHANGE = "NASDAQ"
 
 
@@ -54,7 +54,7 @@ def page_panels(pages: DataFrame) -> DataFrame:
 def panel_stocks(pages: DataFrame) -> DataFrame:
     """Distinct symbols with at least one page, of any status, that has the panel."""
     return (
-        spread(pages.where(F.col("html").contains(PANEL_CLASS)))
+        spread(pages.where(may_have_panel(F.col("html"))))
         .where(stat_pairs(F.col("html")).isNotNull())
         .select("stock").distinct()
     )
@@ -115,27 +115,15 @@ def failed_page_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def quote_urls(symbols: DataFrame, base: str, exchange: str = DEFAULT_EXCHANGE,
-               template: str = DEFAULT_URL_TEMPLATE) -> DataFrame:
-    """The quote-page address of each watched symbol.
+def quote_urls(symbols: DataFrame, template: str = DEFAULT_URL_TEMPLATE,
+               exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
+    """The quote-page address of each watched symbol: the template with both slots filled.
 
-    ``{base}`` and ``{exchange}`` are filled on the driver; ``{stock}`` is filled per
-    row with the symbol's exact text in one pass, so no symbol text is re-interpreted.
+    Each slot takes its exact text, in one pass, so no symbol text is read as a slot.
     """
-    fixed = template.replace("{base}", base).replace("{exchange}", exchange)
-    fmt = fixed.replace("%", "%%").replace("{stock}", "%1$s")
-    return symbols.select("stock", "pos", F.format_string(fmt, F.col("stock")).alias("url"))
-
-
-def landed_url_base(pages: DataFrame) -> DataFrame:
-    """The most common address base of landed quote pages (the part before /quote/)."""
-    base = F.regexp_extract(F.col("url"), r"^(.*)/quote/", 1)
-    return (
-        pages.select(base.alias("base")).where(F.col("base") != "")
-        .groupBy("base").count()
-        .orderBy(F.col("count").desc(), F.col("base"))
-        .limit(1)
-    )
+    parts = [F.lit(part.replace("{exchange}", exchange)) for part in template.split("{stock}")]
+    filled = [x for part in parts for x in (part, F.col("stock"))][:-1]
+    return symbols.select("stock", "pos", F.concat(*filled).alias("url"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -168,11 +156,7 @@ def failed_page_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Addresses built on the base that the landed pages were fetched from."""
-    symbols = watchlist_symbols(spark, tables_dir)
-    rows = landed_url_base(landed.quote_pages(spark, tables_dir)).collect()
-    base = rows[0]["base"] if rows else ""
-    return quote_urls(symbols, base)
+    return quote_urls(watchlist_symbols(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- the same results in SQL
@@ -185,9 +169,5 @@ GROUP BY stock, status
 """
 
 QUOTE_URLS_SQL = f"""
-WITH wl AS ({WATCHLIST_SQL}),
-     b AS (SELECT regexp_extract(url, '^(.*)/quote/', 1) AS base, count(*) AS n FROM quote_pages
-           GROUP BY 1 HAVING base <> '' ORDER BY n DESC, base LIMIT 1)
-SELECT wl.stock, wl.pos, b.base || '/quote/' || wl.stock || ':NASDAQ' AS url
-FROM wl CROSS JOIN b
+SELECT stock, pos, 'https://www.google.com/finance/quote/' || stock || ':NASDAQ' AS url FROM ({WATCHLIST_SQL})
 """

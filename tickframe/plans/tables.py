@@ -24,10 +24,15 @@ def table_root(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/tables/{name}"
 
 
+def new_version(spark: SparkSession, name: str) -> str:
+    """The path for the next version of table ``name``."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_root(spark, name)}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def store_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as the newest version of table ``name``; return it read back."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{table_root(spark, name)}/{stamp}-{uuid.uuid4().hex[:8]}"
+    path = new_version(spark, name)
     storage.publish(spark, path, lambda tmp: df.write.parquet(tmp))
     log.info("stored %s at %s", name, path)
     return spark.read.parquet(path)

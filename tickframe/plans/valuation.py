@@ -82,37 +82,17 @@ def watched_bars(spark: SparkSession, tables_dir: str, symbols: DataFrame,
     return bars.join(symbols, "stock", "left_semi")
 
 
-def stock_month_ends(bars: DataFrame, prices: tuple[str, ...] = ("high", "low", "close")) -> DataFrame:
-    """Per (stock, year, month): the stock's last bar date in the month and the prices of
-    that date's first landing, in one aggregation over the landed bars.
+def month_end_bars(bars: DataFrame, prices: tuple[str, ...] = ("high", "low", "close")) -> DataFrame:
+    """Cleaned month-end bars from landed ones: the earliest landing per stock and date.
 
-    ``max_by`` orders by (date, -bar_seq), so the latest date wins and, among its
-    copies, the earliest landing; the aggregate combines map-side, so each task ships at
-    most one row per stock and month whatever the number of landings.
+    The last trading days (one row per calendar month) are found first and broadcast, so
+    only bars of those days are shuffled, by stock and date, and combined map-side.
     """
-    latest_first = F.struct(F.col("date"), (-F.col("bar_seq")).alias("neg_seq"))
-    best = F.max_by(F.struct("date", *prices), latest_first)
+    ends = on_month_ends(bars, month_last_trading_day(bars))
     return (
-        bars.groupBy("stock", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(best.alias("b"))
-        .select("stock", "year", "month", "b.date", *[f"b.{c}" for c in prices])
-    )
-
-
-def month_end_bars_one_pass(bars: DataFrame, prices: tuple[str, ...] = ("high", "low", "close")) -> DataFrame:
-    """Cleaned month-end bars with one scan of the landed bars.
-
-    A stock has a bar on its month's market-wide last trading day exactly when its own
-    last date in that month is that day.  So the month end is the largest of the
-    stocks' last dates, a window over the per-stock table partitioned by month (a
-    partition holds at most one row per stock), and no bar row is shuffled.
-    """
-    month = Window.partitionBy("year", "month")
-    return (
-        stock_month_ends(bars, prices)
-        .withColumn("last_date", F.max("date").over(month))
-        .where(F.col("date") == F.col("last_date"))
-        .select("stock", "date", *prices, mid_price().alias("average_value"))
+        ends.groupBy("stock", "date").agg(F.min_by(F.struct(*prices), "bar_seq").alias("b"))
+        .select("stock", "date", *[f"b.{c}" for c in prices])
+        .withColumn("average_value", mid_price())
     )
 
 
@@ -130,7 +110,7 @@ def pe_ratios_for(spark: SparkSession, tables_dir: str, freq: str) -> DataFrame:
     symbols = sized_for_join(watched_stocks(spark, tables_dir))
     bars = watched_bars(spark, tables_dir, symbols)
     statements = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, freq)
-    return pe_ratios(month_end_bars_one_pass(bars, ("high", "low")), statements)
+    return pe_ratios(month_end_bars(bars, ("high", "low")), statements)
 
 
 def latest_pe_per_stock(pe: DataFrame) -> DataFrame:
@@ -171,15 +151,17 @@ def trailing_eps(quarterly: DataFrame) -> DataFrame:
     """Trailing-twelve-month diluted EPS per cleaned quarterly statement.
 
     The sum over the stock's statement and its three preceding ones, when all four have
-    an EPS and are consecutive quarters (the oldest 250 to 300 days before the latest;
-    a missing quarter would stretch the span to a year); otherwise null.  The window is per stock and ordered by period: after
+    an EPS and are consecutive quarters (each 70 to 115 days after the one before);
+    otherwise null.  The window is per stock and ordered by period: after
     cleaning a stock has at most one row per period, so a partition holds a few rows per
     year of history however often the stock was landed.
     """
     last4 = Window.partitionBy("stock").orderBy("date").rowsBetween(-3, 0)
-    span_ok = F.datediff(F.col("date"), F.min("date").over(last4)).between(250, 300)
-    complete = (F.count("diluted_eps").over(last4) == 4) & span_ok
-    return quarterly.select(
+    last3 = Window.partitionBy("stock").orderBy("date").rowsBetween(-2, 0)
+    gap = F.datediff(F.col("date"), F.lag("date").over(Window.partitionBy("stock").orderBy("date")))
+    complete = (F.count("diluted_eps").over(last4) == 4) & (
+        F.count(F.when(F.col("_gap").between(70, 115), True)).over(last3) == 3)
+    return quarterly.withColumn("_gap", gap).select(
         "stock", "date", "diluted_eps",
         F.when(complete, F.sum("diluted_eps").over(last4)).alias("ttm_eps"),
     )
@@ -200,18 +182,22 @@ def trailing_pe_ratios(month_end: DataFrame, quarterly: DataFrame) -> DataFrame:
     ).orderBy("stock", "period_end")
 
 
+def _known(price: str):
+    return F.col(price).isNotNull() & ~F.isnan(price)
+
+
 def price_history_by_month(prices: DataFrame) -> DataFrame:
     """Monthly bars per stock from cleaned daily bars: first open, highest high, lowest
-    low, last close, total volume and trading days.  Plain aggregates (``min_by`` and
+    low, last close (days without that price are passed over), total volume and trading days.  Plain aggregates (``min_by`` and
     ``max_by`` on the date) combine map-side, so a heavily landed stock is reduced
     inside each task before the shuffle."""
     return prices.groupBy(
         "stock", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(
-        F.min_by("open", "date").alias("open"),
+        F.min_by("open", F.when(_known("open"), F.col("date"))).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "date").alias("close"),
+        F.max_by("close", F.when(_known("close"), F.col("date"))).alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("days"),
     )
@@ -236,22 +222,22 @@ def month_last_trading_day_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def month_end_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = sized_for_join(watched_stocks(spark, tables_dir))
-    return month_end_bars_one_pass(watched_bars(spark, tables_dir, symbols))
+    return month_end_bars(watched_bars(spark, tables_dir, symbols))
 
 
 def latest_pe_per_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_pe_per_stock(pe_ratios_job(spark, tables_dir))
+    return latest_pe_per_stock(pe_ratios_for(spark, tables_dir, "yearly"))
 
 
 def scraped_vs_computed_pe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = watchlist_symbols(spark, tables_dir)
     snapshot = cleaning.clean(
         quotes.quote_statistics(landed.quote_pages(spark, tables_dir), symbols), drop_empty=False)
-    return scraped_vs_computed_pe(snapshot, latest_pe_per_stock(pe_ratios_job(spark, tables_dir)))
+    return scraped_vs_computed_pe(snapshot, latest_pe_per_stock(pe_ratios_for(spark, tables_dir, "yearly")))
 
 
 def approx_pe_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_pe_quantiles(pe_ratios_job(spark, tables_dir))
+    return approx_pe_quantiles(pe_ratios_for(spark, tables_dir, "yearly"))
 
 
 # ---------------------------------------------------------------- the same results in SQL
@@ -300,7 +286,7 @@ def trailing_pe_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = sized_for_join(watched_stocks(spark, tables_dir))
     bars = watched_bars(spark, tables_dir, symbols)
     quarterly = cleaned_statements(landed.statement_lines(spark, tables_dir), symbols, "quarterly")
-    return trailing_pe_ratios(month_end_bars_one_pass(bars, ("high", "low")), quarterly)
+    return trailing_pe_ratios(month_end_bars(bars, ("high", "low")), quarterly)
 
 
 def price_history_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,8 +297,8 @@ def price_history_by_month_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 PRICE_HISTORY_BY_MONTH_SQL = f"""
 SELECT stock, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-       arg_min_null(open, date) AS open, max(high) AS high, min(low) AS low,
-       arg_max_null(close, date) AS close, sum(volume) AS volume, count(*) AS days
+       arg_min(open, date) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, date) FILTER (close IS NOT NULL) AS close, sum(volume) AS volume, count(*) AS days
 FROM ({cleaning.CLEAN_PRICE_HISTORY_SQL})
 GROUP BY 1, 2, 3
 """
