@@ -3,8 +3,8 @@
 The work runs on distinct texts, so thousands of copies count once.  Texts that share a
 band meet in a bucket.  A bucket does not list all its pairs: its members are compared
 with one pivot.  Where a bucket turns out to hold several groups, its members are dealt
-into finer buckets by every second band they share, and those not yet grouped together are
-compared with up to ``PIVOTS`` members of each.
+into finer buckets by every second band they share, and members of
+smaller groups are compared with up to ``PIVOTS`` members of larger ones in each.
 The pivot is the member that meets most others over all its buckets: among edited copies
 that is the text they were made from, which is closer to each copy than copies are to
 one another.  The work thus grows with the members of a bucket, not with their square.  Only links whose exact similarity reaches the threshold
@@ -143,21 +143,24 @@ def similar_groups(units: DataFrame, signature: Signature, bands: int, similarit
     pairs = buckets.where("n = 2").select("a", "b").union(
         crowded.join(sized_for_join(hubs), "key").where("node != b").select(F.col("node").alias("a"), "b"))
     links = _verified(keyed, nodes, pairs, similarity, threshold)
-    roots = sized_for_join(components(links))
+    roots = components(links)
+    sizes = sized_for_join(stored(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "sizes"))
+    sized = sized_for_join(roots.join(sizes, "root"))
 
-    placed = crowded.join(roots, "node", "left").select("key", "band", "node", F.coalesce("root", "node").alias("root"))
+    placed = crowded.join(sized, "node", "left").select(
+        "key", "band", "node", F.coalesce("root", "node").alias("root"), F.coalesce("size", F.lit(1)).alias("size"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     later = F.explode(F.slice(keys, F.col("band") + 2, F.lit(bands)))
     finer = stored(placed.join(sized_for_join(stored(mixed.select("key"), "mixed")), "key").where(F.col("band") < bands - 1)
                    .join(nodes.select("node", *names), "node")
-                   .select("node", "root", "key", later.alias("second")).where("second != 0")
-                   .select("node", "root", F.xxhash64("key", "second").alias("key")), "finer")
+                   .select("node", "root", "size", "key", later.alias("second")).where("second != 0")
+                   .select("node", "root", "size", F.xxhash64("key", "second").alias("key")), "finer")
     split = finer.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     several = finer.join(sized_for_join(stored(split.select("key"), "split")), "key")
     turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("node", "key"), "node"))
-    pivots = several.select("key", F.col("node").alias("b"), F.col("root").alias("to"), turn.alias("turn")).where(
-        F.col("turn") <= PIVOTS)
-    pairs = several.join(sized_for_join(stored(pivots.drop("turn"), "pivots")), "key").where("root != to").select(
+    pivots = several.select("key", F.col("node").alias("b"), F.col("root").alias("to"), F.col("size").alias("to_size"),
+                            turn.alias("turn")).where(F.col("turn") <= PIVOTS)
+    pairs = several.join(sized_for_join(stored(pivots.drop("turn"), "pivots")), "key").where("root != to and size <= to_size").select(
         F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
     more = _verified(keyed, nodes, pairs, similarity, threshold)
     if more.limit(1).count():
