@@ -134,10 +134,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     texts = pa.array([r.text for r in chosen], pa.string())
     if not rows:
         return (np.zeros(40, np.float32), np.zeros((2, 2))), fit_isotonic(np.zeros(0), np.zeros(0))
-    x, _, text = line_features(texts)
+    # In slices, as in tasks: the arrays behind the features take many times the text.
+    parts = [(row, line_features(texts.slice(row, end - row))) for row, end in slices(texts)]
+    x = np.concatenate([x for _, (x, _, _) in parts])
+    text = np.concatenate([text + row for row, (_, _, text) in parts])
     field = fit_field(with_neighbours(x, text), text, np.array([r.y for r in chosen], np.int64)[text])
     rest = [r for r in rows if r.part >= 80] or rows
-    score = raw_quality(pa.array([r.text for r in rest], pa.string()), field)
+    texts = pa.array([r.text for r in rest], pa.string())
+    score = np.concatenate([raw_quality(texts.slice(row, end - row), field) for row, end in slices(texts)])
     return field, fit_isotonic(score, np.array([r.y for r in rest], float))
 
 
