@@ -20,7 +20,7 @@ from tickframe.session import build_session
 
 # Job name -> module under tickframe that defines ``<name>_job``.
 JOB_MODULES = [
-    "plans.ingest", "plans.quotes", "plans.cleaning", "plans.valuation", "plans.quality",
+    "plans.ingest", "plans.quotes", "plans.cleaning", "plans.valuation", "plans.quality", "plans.screening",
     "plans.staging", "plans.refresh", "plans.incremental", "streaming.landing",
 ]
 
