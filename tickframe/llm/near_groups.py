@@ -7,8 +7,9 @@ into finer buckets by every second band they share, and members of
 smaller groups are compared with up to ``PIVOTS`` members of larger ones in each.
 The pivot is the member that meets most others over all its buckets: among edited copies
 that is the text they were made from, which is closer to each copy than copies are to
-one another.  The work thus grows with the members of a bucket, not with their square.  Only links whose exact similarity reaches the threshold
-count, and groups are their connected components, found by repeated contraction.
+one another.  The work thus grows with the members of a bucket, not with their square.
+Only links whose exact similarity reaches the threshold count, and groups are their
+connected components, found by repeated contraction.
 """
 
 from __future__ import annotations
@@ -158,9 +159,14 @@ def similar_groups(units: DataFrame, signature: Signature, bands: int, similarit
     split = finer.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     several = finer.join(sized_for_join(stored(split.select("key"), "split")), "key")
     turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("node", "key"), "node"))
-    pivots = several.select("key", F.col("node").alias("b"), F.col("root").alias("to"), F.col("size").alias("to_size"),
-                            turn.alias("turn")).where(F.col("turn") <= PIVOTS)
-    pairs = several.join(sized_for_join(stored(pivots.drop("turn"), "pivots")), "key").where("root != to and size <= to_size").select(
+    pivots = several.withColumn("turn", turn).where(F.col("turn") <= PIVOTS).groupBy("key").agg(
+        F.collect_list(F.struct("node", "root", "size")).alias("pivots"))
+    larger = F.filter("pivots", lambda p: (p["root"] != F.col("root")) & (p["size"] >= F.col("size")))
+    # A member meets the same pivot in many finer buckets: one list per member, of at most
+    # PIVOTS for each pair of bands, holds every comparison once before pairs are made.
+    met = several.join(sized_for_join(stored(pivots, "pivots")), "key").select("node", larger["node"].alias("others"))
+    pairs = met.where(F.size("others") > 0).groupBy("node").agg(
+        F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")).select("node", F.explode("others").alias("b")).select(
         F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
     more = _verified(keyed, nodes, pairs, similarity, threshold)
     if more.limit(1).count():
