@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.near_groups import band_keys, overlap, similar_groups, text_keys
+from tickframe.llm.near_groups import band_keys, similar_groups, text_keys
 from tickframe.llm.tables import read_table, stored
 from tickframe.operators.joins import sized_for_join
 
@@ -55,11 +55,15 @@ def min_hashes(column: pa.Array) -> np.ndarray:
 def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Jaccard similarity of the sets of shingles."""
     (line_a, item_a), (line_b, item_b) = char_shingles(left), char_shingles(right)
-    pair, item = np.concatenate((line_a, line_b)), np.concatenate((item_a, item_b)).astype(np.uint64)
+    pair, item = np.concatenate((line_a, line_b)).astype(np.uint64), np.concatenate((item_a, item_b)).astype(np.uint64)
     second = np.arange(len(pair)) >= len(line_a)
-    once = np.unique((pair.astype(np.uint64) << np.uint64(33)) | (item << np.uint64(1)) | second)
-    return overlap((once >> np.uint64(33)).astype(np.int64), (once >> np.uint64(1)) & np.uint64(0xFFFFFFFF),
-                   np.ones(len(once)), (once & np.uint64(1)).astype(bool), len(left))
+    entries = np.sort((pair << np.uint64(33)) | (item << np.uint64(1)) | second)
+    entries = entries[np.append(True, entries[1:] != entries[:-1])[:len(entries)]]
+    # A shingle that both sets of a pair hold now stands twice in a row.
+    items = entries >> np.uint64(1)
+    both = np.bincount((items[1:][items[1:] == items[:-1]] >> np.uint64(32)).astype(np.int64), minlength=len(left))
+    either = np.bincount((items >> np.uint64(32)).astype(np.int64), minlength=len(left)) - both
+    return np.divide(both, either, out=np.zeros(len(left)), where=either > 0)
 
 
 def _lines(docs: DataFrame, *columns) -> DataFrame:

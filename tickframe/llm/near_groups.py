@@ -104,6 +104,8 @@ def _verified(keyed: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity:
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = sized_for_join(stored(wanted.join(nodes.select("node", "h1", "h2", "owner"), "node"), "wanted"))
     texts = stored(keyed.join(wanted, ["h1", "h2", "owner"]).groupBy("node").agg(F.any_value("text").alias("text")), "texts")
+    # Comparing takes long for the few bytes of a pair, so pairs are spread by number, not by size.
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     side_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     side_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return stored(pairs.join(side_a, "a").join(side_b, "b").select("a", "b", "text_a", "text_b")
@@ -183,10 +185,14 @@ def overlap(pair: np.ndarray, item: np.ndarray, weight: np.ndarray, second: np.n
 
     Every entry is one occurrence of an item in the first or ``second`` bag of a pair.
     """
+    if not len(pair):
+        return np.zeros(pairs)
     key = mix(item + mix(pair.astype(np.uint64) + np.uint64(1)))
-    _, first, place = np.unique(key, return_index=True, return_inverse=True)
-    left = np.bincount(place, weight * ~second, len(first))
-    right = np.bincount(place, weight * second, len(first))
-    low = np.bincount(pair[first], np.minimum(left, right), pairs)
-    high = np.bincount(pair[first], np.maximum(left, right), pairs)
+    order = np.argsort(key)
+    key, weight, second = key[order], weight[order], second[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    left, right = np.add.reduceat(weight * ~second, first), np.add.reduceat(weight * second, first)
+    of = pair[order[first]]
+    low = np.bincount(of, np.minimum(left, right), pairs)
+    high = np.bincount(of, np.maximum(left, right), pairs)
     return np.divide(low, high, out=np.zeros(pairs), where=high > 0)
