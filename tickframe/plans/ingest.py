@@ -65,6 +65,11 @@ def watchlist_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return symbols.checkpoint(eager=True)
 
 
+def read_watchlist_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The symbols and positions of a watchlist kept as a CSV file; see ``read_watchlist``."""
+    return read_watchlist(landed.watchlist_file(spark, path), partitions=1)
+
+
 def watchlist_rejects(watch: DataFrame, max_len: int = schemas.HISTORY_LIMITS["stock"]) -> DataFrame:
     """Lines that are skipped (``blank``), repeat an earlier line (``repeat``) or are too
     long to stage (``too_long``); the first reason that applies."""
