@@ -33,6 +33,29 @@ def test_failed_write_leaves_nothing_under_final_name(spark, scratch):
     assert spark.read.parquet(final).count() == 3
 
 
+def test_partial_folder_under_the_final_name_is_replaced(spark, scratch):
+    final = f"{scratch}/out/table"
+    storage.publish(spark, final, lambda tmp: spark.range(8).repartition(4).write.parquet(tmp))
+    lost = next(n for n in os.listdir(final) if n.startswith("part-"))
+    os.remove(f"{final}/{lost}")  # as if the run had stopped while its files were being copied
+    assert not storage.finished(spark, final)
+    assert storage.publish(spark, final, lambda tmp: spark.range(8).write.parquet(tmp))
+    assert storage.finished(spark, final) and spark.read.parquet(final).count() == 8
+
+
+def test_competing_attempts_leave_one_clean_output(spark, scratch):
+    final = f"{scratch}/out/table"
+
+    def slower(tmp):
+        spark.range(3).write.parquet(tmp)
+        assert storage.publish(spark, final, lambda other: spark.range(5).write.parquet(other))
+
+    assert not storage.publish(spark, final, slower)
+    assert storage.finished(spark, final) and spark.read.parquet(final).count() == 5
+    assert not [n for n in os.listdir(final) if os.path.isdir(f"{final}/{n}")]
+    assert os.listdir(f"{scratch}/out/_inprogress") == []
+
+
 def test_text_files_and_sizes(spark, scratch):
     path = f"{scratch}/marks/_WATERMARK"
     storage.write_text(spark, path, "42")

@@ -54,8 +54,9 @@ def latest_version(spark: SparkSession, state_dir: str) -> StateVersion:
 
 
 def _version_paths(spark: SparkSession, state_dir: str) -> list[str]:
-    return [f"{state_dir.rstrip('/')}/{n}" for n in storage.list_names(spark, state_dir)
-            if n.startswith(VERSION_PREFIX)]
+    paths = [f"{state_dir.rstrip('/')}/{n}" for n in storage.list_names(spark, state_dir)
+             if n.startswith(VERSION_PREFIX)]
+    return [p for p in paths if storage.finished(spark, p)]
 
 
 def read_state(spark: SparkSession, state_dir: str, schema: str, append_only: bool = False) -> DataFrame:

@@ -40,7 +40,8 @@ def store_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, name: str) -> DataFrame | None:
     """The newest stored version of table ``name``, or None before the first one."""
-    versions = [v for v in storage.list_names(spark, table_root(spark, name)) if not v.startswith("_")]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_root(spark, name)}/{max(versions)}")
+    root = table_root(spark, name)
+    for version in reversed(storage.list_names(spark, root)):
+        if not version.startswith("_") and storage.finished(spark, f"{root}/{version}"):
+            return spark.read.parquet(f"{root}/{version}")
+    return None
