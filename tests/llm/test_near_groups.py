@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 
-from tickframe.llm.line_dedup import dedup_lines, jaccard, without_repeated_lines
+from tickframe.llm.line_dedup import dedup_lines, jaccard, min_hashes, without_repeated_lines
 from tickframe.llm.near_dedup import group_documents, keep_one_per_group, weighted_jaccard, word_weights
 from tickframe.llm.near_groups import components
 
@@ -96,6 +96,36 @@ def test_one_line_of_each_component_stays(spark):
     assert {r.doc_id for r in without_repeated_lines(df).collect()} == {1, 3, 4, 5, 6, 7}
 
 
+def removed_by_all_pairs(lines):
+    """Numbers of the lines that repeat an earlier one, from every pair that shares a band."""
+    keys = min_hashes(pa.array(lines))
+    left, right = zip(*[(a, b) for a in range(len(lines)) for b in range(a) if (keys[a] == keys[b]).any()], strict=True)
+    close = jaccard(pa.array([lines[a] for a in left]), pa.array([lines[b] for b in right])) >= 0.8
+    links = [(a, b) for a, b, c in zip(left, right, close, strict=True) if c]
+    return {i for group in grouped(links, range(len(lines))) for i in group[1:]}
+
+
+def letters(rng, n):
+    return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+
+
+def removed(spark, lines):
+    docs = spark.createDataFrame([(i, line, "", "") for i, line in enumerate(lines)], SCHEMA)
+    return {r.doc_id for r in dedup_lines(docs).collect() if r.lines_removed}
+
+
+def test_pairs_among_lines_of_one_template_are_found(spark):
+    """Made-up lines alike at about 0.76, and pairs among them at about 0.83."""
+    rng = random.Random(3)
+    template, lines = letters(rng, 300), []
+    for _ in range(300):
+        own = letters(rng, 14)
+        lines += [template + own + letters(rng, 32), template + own + letters(rng, 32)]
+    want = removed_by_all_pairs(lines)
+    assert 250 < len(want) < 350
+    assert removed(spark, lines) == want
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert group_documents(empty).collect() == [] and dedup_lines(empty).collect() == []

@@ -66,6 +66,13 @@ def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
     return np.divide(both, either, out=np.zeros(len(left)), where=either > 0)
 
 
+def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line index, shingle, 1) of every different shingle of each line."""
+    line, item = char_shingles(column)
+    entries = np.unique((line.astype(np.uint64) << np.uint64(32)) | item)
+    return (entries >> np.uint64(32)).astype(np.int64), entries & np.uint64(0xFFFFFFFF), np.ones(len(entries))
+
+
 def _lines(docs: DataFrame, *columns) -> DataFrame:
     """(owner, ..., line_no, text) of every line that is long enough to compare."""
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("owner")
@@ -78,7 +85,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     t1 and t2 are hashes of the document's text.
     """
-    groups = similar_groups(_lines(docs), min_hashes, BANDS, jaccard, THRESHOLD)
+    groups = similar_groups(_lines(docs), min_hashes, BANDS, jaccard, shingle_sets, THRESHOLD)
     shared = sized_for_join(stored(groups.where("size > 1").drop("size"), "shared-lines"))
     whole = text_keys(F.col("text"))
     lines = _lines(docs, whole["h1"].alias("t1"), whole["h2"].alias("t2"))

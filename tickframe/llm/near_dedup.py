@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.near_groups import band_keys, overlap, similar_groups, text_keys
 from tickframe.llm.tables import read_table
-from tickframe.llm.words import slices, words_of
+from tickframe.llm.words import mix, slices, words_of
 from tickframe.operators.joins import sized_for_join
 from tickframe.session import ship_package
 
@@ -121,6 +121,20 @@ def weighted_jaccard(idf: np.ndarray):
     return similarity
 
 
+def weighted_bags(idf: np.ndarray):
+    """The shingles of texts as items: the second occurrence in a text is an item of its own, and so on."""
+    def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        text, item, weight = shingles(column, idf)
+        order = np.lexsort((item, text))
+        text, item, weight = text[order], item[order], weight[order]
+        at = np.arange(len(text))
+        again = np.append(False, (text[1:] == text[:-1]) & (item[1:] == item[:-1]))[:len(text)]
+        turn = at - np.maximum.accumulate(np.where(again, 0, at))
+        return text, mix(item + turn.astype(np.uint64)), weight
+
+    return bags
+
+
 def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(h1, h2, root, keep, size) of every distinct text; see ``similar_groups``.
 
@@ -129,7 +143,7 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ship_package(docs.sparkSession)
     units = docs.select(_owner().alias("owner"), F.coalesce("text", F.lit("")).alias("text"))
     idf = word_weights(units.select("text"))
-    return similar_groups(units, WeightedSampler(idf), BANDS, weighted_jaccard(idf), threshold)
+    return similar_groups(units, WeightedSampler(idf), BANDS, weighted_jaccard(idf), weighted_bags(idf), threshold)
 
 
 def _owner():

@@ -1,15 +1,15 @@
 """Groups of similar texts: banded signatures, verified links, connected components.
 
 The work runs on distinct texts, so thousands of copies count once.  Texts that share a
-band meet in a bucket.  A bucket does not list all its pairs: its members are compared
-with one pivot.  Where a bucket turns out to hold several groups, its members are dealt
-into finer buckets by every second band they share, and members of
-smaller groups are compared with up to ``PIVOTS`` members of larger ones in each.
-The pivot is the member that meets most others over all its buckets: among edited copies
-that is the text they were made from, which is closer to each copy than copies are to
-one another.  The work thus grows with the members of a bucket, not with their square.
+band meet in a bucket.  First the members of a bucket are compared with one pivot, the
+member that meets most others over all its buckets: among edited copies that is the text
+they were made from, which is closer to each copy than copies are to one another.  Most
+buckets then hold a single group and are done.  In the others every two members of
+different groups are compared: pair by pair in small buckets, and in larger ones part by
+part, where one matrix product compares all texts of two parts.
 Only links whose exact similarity reaches the threshold count, and groups are their
-connected components, found by repeated contraction.
+connected components, found by repeated contraction.  Two similar texts that share a
+band thus always end in one group.
 """
 
 from __future__ import annotations
@@ -26,12 +26,17 @@ from tickframe.llm.words import mix, slices
 from tickframe.operators.joins import sized_for_join
 from tickframe.session import ship_package
 
-PIVOTS = 8
+LISTED = 8  # members up to which a bucket lists its pairs
+PART = 256  # texts in a part of a larger bucket; a text counts once more per 16 KB
+_COLUMNS = 4096
 
 # signature(texts) -> (rows, bands) 64-bit keys, 0 where a text has no such band.
 Signature = Callable[[pa.Array], np.ndarray]
 # similarity(texts, other texts) -> one value from 0 to 1 per row.
 Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
+# bags(texts) -> (text index, item, weight), where no text has an item twice.  The weight two
+# texts share, divided by the weight of all their items, is their similarity.
+Bags = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def text_keys(text: Column) -> dict[str, Column]:
@@ -53,13 +58,13 @@ def band_keys(samples: np.ndarray, rows_per_band: int) -> np.ndarray:
 
 def _sign(signature: Signature, bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["owner", "h1", "h2", *(f"b{i}" for i in range(bands))]
+        names = ["owner", "h1", "h2", "load", *(f"b{i}" for i in range(bands))]
         for whole in batches:
             for row, end in slices(whole.column("text")):
                 batch = whole.slice(row, end - row)
                 keys = signature(batch.column("text")).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n) for n in names[:3]),
+                    [*(batch.column(n) for n in names[:4]),
                      *(pa.array(np.ascontiguousarray(keys[:, i])) for i in range(bands))], names=names)
 
     return run
@@ -76,6 +81,46 @@ def _verify(similarity: Similarity, threshold: float):
     return run
 
 
+def shared_weights(bags: tuple[np.ndarray, np.ndarray, np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The weight that each text of ``left`` shares with each of ``right`` (text indexes)."""
+    text, item, weight = bags
+    _, column, times = np.unique(item, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(times[column] > 1)
+    several = several[np.argsort(column[several], kind="stable")]
+    text, weight = text[several], weight[several]
+    _, column = np.unique(column[several], return_inverse=True)
+    out = np.zeros((len(left), len(right)))
+    rows = int(max(left.max(), right.max())) + 1
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        at = slice(*np.searchsorted(column, (first, first + _COLUMNS)))
+        weights = np.zeros((rows, _COLUMNS))
+        weights[text[at], column[at] - first] = weight[at]
+        out += weights[left] @ (weights[right] > 0).T.astype(float)
+    return out
+
+
+def _compare_parts(bags: Bags, threshold: float):
+    """Links (a, b) between the groups of two parts of a bucket, enough to connect all that are similar."""
+    def run(table: pa.Table) -> pa.Table:
+        part, root = table["part"].to_numpy(), table["root"].to_numpy()
+        left, right = (np.flatnonzero(part == table[side][0].as_py()) for side in ("low", "high"))
+        links = []
+        if len(left) and len(right):
+            found = bags(table["text"].combine_chunks())
+            total = np.bincount(found[0], found[2], len(table))
+            both = shared_weights(found, left, right)
+            close = both >= (threshold - 1e-9) * np.maximum(total[left][:, None] + total[right] - both, 1e-300)
+            group = root.copy()
+            for i, row in zip(left, close, strict=True):
+                for other in np.setdiff1d(group[right[row]], group[i]):
+                    links.append((group[i], other))
+                    group[group == other] = group[i]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return run
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); connected nodes share a root.
 
@@ -97,13 +142,17 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _texts(keyed: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, text) of the ``wanted`` nodes."""
+    wanted = sized_for_join(stored(wanted.distinct().join(nodes.select("node", "h1", "h2", "owner"), "node"), "wanted"))
+    return stored(keyed.join(wanted, ["h1", "h2", "owner"]).groupBy("node").agg(F.any_value("text").alias("text")), "texts")
+
+
 def _verified(keyed: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity: Similarity,
               threshold: float) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar enough."""
     pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = sized_for_join(stored(wanted.join(nodes.select("node", "h1", "h2", "owner"), "node"), "wanted"))
-    texts = stored(keyed.join(wanted, ["h1", "h2", "owner"]).groupBy("node").agg(F.any_value("text").alias("text")), "texts")
+    texts = _texts(keyed, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
     # Comparing takes long for the few bytes of a pair, so pairs are spread by number, not by size.
     pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     side_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
@@ -118,7 +167,42 @@ def _pivots(members: DataFrame) -> DataFrame:
     return best.select("key", F.col("best.node").alias("b"))
 
 
-def similar_groups(units: DataFrame, signature: Signature, bands: int, similarity: Similarity,
+def _listed_pairs(members: DataFrame) -> DataFrame:
+    """The pairs (a, b) of different groups in small buckets, without those with the bucket's pivot."""
+    lists = members.where("node != pivot").groupBy("key").agg(F.collect_list(F.struct("node", "root")).alias("all"))
+    later = F.filter("all", lambda m: (m["node"] < F.col("one.node")) & (m["root"] != F.col("one.root")))
+    return lists.select("all", F.explode("all").alias("one")).select(
+        F.col("one.node").alias("a"), F.explode(later["node"]).alias("b"))
+
+
+def _part_rows(members: DataFrame) -> DataFrame:
+    """One row per member and part it is compared with: key, low and high name the two parts.
+
+    The largest group comes in parts of its own, which are not compared with one another.
+    """
+    turn, largest = F.xxhash64("node"), F.col("root") == F.col("largest")
+    part = F.when(largest, F.col("parts") + F.pmod(turn, "largest_parts")).otherwise(F.pmod(turn, "parts"))
+    last = F.col("parts") - 1 + F.when(largest, 0).otherwise(F.col("largest_parts"))
+    return members.withColumn("part", part).select(
+        "key", "node", "root", "part", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")).select(
+        "key", "node", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, and into how many parts their members go.
+
+    ``largest`` names a group with more than half of the members, if there is one.
+    """
+    groups = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("load"))
+    buckets = groups.groupBy("key").agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.sum("load").alias("load"),
+                                        F.max(F.struct("n", "load", "root")).alias("top")).where("groups > 1")
+    major = F.col("top.n") * 2 > F.col("n")
+    own = F.when(major, F.col("top.load")).otherwise(0)
+    return buckets.select("key", "n", F.when(major, F.col("top.root")).otherwise(-1).alias("largest"),
+                          F.ceil(own / PART).alias("largest_parts"), F.ceil((F.col("load") - own) / PART).alias("parts"))
+
+
+def similar_groups(units: DataFrame, signature: Signature, bands: int, similarity: Similarity, bags: Bags,
                    threshold: float) -> DataFrame:
     """Group the texts of ``units`` (owner long, text string without nulls).
 
@@ -127,16 +211,16 @@ def similar_groups(units: DataFrame, signature: Signature, bands: int, similarit
     grouped; different texts are linked where their similarity reaches ``threshold``.
     """
     ship_package(units.sparkSession)
-    keyed = units.select("owner", "text", *(c.alias(n) for n, c in text_keys(F.col("text")).items()))
+    load = (F.octet_length("text") / (1 << 14)).cast("long") + 1
+    keyed = units.select("owner", "text", load.alias("load"), *(c.alias(n) for n, c in text_keys(F.col("text")).items()))
     names = [f"b{i}" for i in range(bands)]
-    signed = keyed.mapInArrow(_sign(signature, bands), "owner long, h1 long, h2 long, " + ", ".join(
+    signed = keyed.mapInArrow(_sign(signature, bands), "owner long, h1 long, h2 long, load long, " + ", ".join(
         f"{n} long" for n in names))
     nodes = stored(signed.groupBy("h1", "h2").agg(
-        F.min("owner").alias("owner"), F.count(F.lit(1)).alias("n"), *(F.max(n).alias(n) for n in names))
+        F.min("owner").alias("owner"), F.count(F.lit(1)).alias("n"), F.max("load").alias("load"), *(F.max(n).alias(n) for n in names))
         .withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    keys = F.array(*names)
-    members = nodes.select("node", F.posexplode(keys).alias("band", "key")).where("key != 0")
+    members = nodes.select("node", "load", F.explode(F.array(*names)).alias("key")).where("key != 0")
     buckets = stored(members.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("a"),
                                                 F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
     shared = stored(members.join(sized_for_join(buckets.where("n > 2").select("key", "n")), "key"), "shared")
@@ -147,30 +231,17 @@ def similar_groups(units: DataFrame, signature: Signature, bands: int, similarit
         crowded.join(sized_for_join(hubs), "key").where("node != b").select(F.col("node").alias("a"), "b"))
     links = _verified(keyed, nodes, pairs, similarity, threshold)
     roots = components(links)
-    sizes = sized_for_join(stored(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "sizes"))
-    sized = sized_for_join(roots.join(sizes, "root"))
-
-    placed = crowded.join(sized, "node", "left").select(
-        "key", "band", "node", F.coalesce("root", "node").alias("root"), F.coalesce("size", F.lit(1)).alias("size"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    later = F.explode(F.slice(keys, F.col("band") + 2, F.lit(bands)))
-    finer = stored(placed.join(sized_for_join(stored(mixed.select("key"), "mixed")), "key").where(F.col("band") < bands - 1)
-                   .join(nodes.select("node", *names), "node")
-                   .select("node", "root", "size", "key", later.alias("second")).where("second != 0")
-                   .select("node", "root", "size", F.xxhash64("key", "second").alias("key")), "finer")
-    split = finer.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    several = finer.join(sized_for_join(stored(split.select("key"), "split")), "key")
-    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("node", "key"), "node"))
-    pivots = several.withColumn("turn", turn).where(F.col("turn") <= PIVOTS).groupBy("key").agg(
-        F.collect_list(F.struct("node", "root", "size")).alias("pivots"))
-    larger = F.filter("pivots", lambda p: (p["root"] != F.col("root")) & (p["size"] >= F.col("size")))
-    # A member meets the same pivot in many finer buckets: one list per member, of at most
-    # PIVOTS for each pair of bands, holds every comparison once before pairs are made.
-    met = several.join(sized_for_join(stored(pivots, "pivots")), "key").select("node", larger["node"].alias("others"))
-    pairs = met.where(F.size("others") > 0).groupBy("node").agg(
-        F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")).select("node", F.explode("others").alias("b")).select(
-        F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
-    more = _verified(keyed, nodes, pairs, similarity, threshold)
+
+    placed = crowded.join(sized_for_join(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = sized_for_join(stored(_mixed(placed), "mixed"))
+    several = stored(placed.join(mixed, "key"), "several")
+    small = several.where(F.col("n") <= LISTED).join(sized_for_join(hubs.withColumnRenamed("b", "pivot")), "key")
+    more = _verified(keyed, nodes, _listed_pairs(small), similarity, threshold)
+    large = several.where(F.col("n") > LISTED)
+    if large.limit(1).count():
+        parts = _part_rows(large).join(_texts(keyed, nodes, large.select("node")), "node")
+        more = more.union(stored(parts.groupBy("key", "low", "high").applyInArrow(
+            _compare_parts(bags, threshold), "a long, b long"), "found"))
     if more.limit(1).count():
         roots = components(links.union(more))
 
