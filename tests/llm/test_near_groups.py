@@ -126,6 +126,20 @@ def test_pairs_among_lines_of_one_template_are_found(spark):
     assert removed(spark, lines) == want
 
 
+def test_a_copy_of_one_member_joins_a_large_group(spark):
+    """Made-up documents: many copies of one text, and later copies that resemble a single copy each."""
+    rng = random.Random(4)
+    words = [f"word{rng.randrange(10**5)}" for _ in range(220)]
+    copies = [edited(words, rng, 1) for _ in range(400)]
+    late = [edited(copy.split(), rng, 4) for copy in copies[:40]]
+    texts = [" ".join(words), *copies, *late]
+    docs = spark.createDataFrame([(i, text, "", "") for i, text in enumerate(texts)], SCHEMA)
+    similarity = weighted_jaccard(word_weights(docs.select("text")))
+    assert min(similarity(pa.array(copies), pa.array(texts[:1] * 400))) >= 0.8
+    assert min(similarity(pa.array(late), pa.array(copies[:40]))) >= 0.8
+    assert {r.keep_id for r in group_documents(docs).collect()} == {0}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert group_documents(empty).collect() == [] and dedup_lines(empty).collect() == []
