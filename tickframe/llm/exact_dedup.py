@@ -3,12 +3,12 @@
 The index maps a 64-bit hash of each text to a slot.  A directory over the leading hash
 bits says which bucket holds a slot: a bucket with more than ``bucket_slots`` slots
 splits on its next bit, doubling the directory where needed, so buckets stay even when
-the hashes are not.  The slots are written bucket by bucket, and the task that owns a
-range of buckets owns all of their texts.
+the hashes are not.  The slots are written bucket by bucket.
 
 A slot used by one document is settled by its hash alone.  Where documents share a slot,
 their texts are compared byte by byte, and different texts with one hash form a chain
-in the slot.  Only those texts are shuffled, each distinct text once per task.
+in the slot.  Only those texts are shuffled, by bucket, hash and text, each distinct text
+once per task.
 """
 
 from __future__ import annotations
