@@ -4,7 +4,8 @@ White space separates words, and a word's ids do not depend on its neighbours, s
 words need encoding only once.  Spark splits all texts and counts their distinct words;
 the most frequent ones, up to a fixed number, are encoded once on the cluster and given
 to every task.  A task encodes the distinct words of a batch that are not among them and
-puts all ids back by position.  Decoding joins each id to its piece.
+puts all ids back by position.  Decoding looks each id up in
+the list of pieces, which every task holds: the vocabulary is small and fixed.
 """
 
 from __future__ import annotations
