@@ -41,8 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, token_ids, n_tokens and the decoded text of every document."""
-    path = bpe.tokenizer_path()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), path).drop("text"), path)
+    coded = bpe.encode_and_decode(docs.select("doc_id", "text"), bpe.tokenizer_path())
     return coded.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4).cast("long"))
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 from tokenizers import Tokenizer
 
-from tickframe.llm.bpe import decode, encode, tokenizer_path
+from tickframe.llm.bpe import decode, encode, encode_and_decode, tokenizer_path
 
 TEXTS = ["Hello  wörld's\n<|endoftext|>12 Σας ΑΣ!!%% it's I’ll", None, "", "   ", "a\x1cb c\x85d\xa0e f",
          "é ́x İstanbul ǅ", "word, " * 40_000, "same words same words", "same words same words",
@@ -24,3 +24,10 @@ def test_ids_and_text_equal_the_tokenizers(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(docs, tokenizer_path()), tokenizer_path()).collect() == []
+
+
+def test_one_step_equals_two(spark):
+    docs = spark.createDataFrame([(1, "Two words and ünusual ones", 5), (2, None, 6), (3, "", 7)], "doc_id long, text string, x int")
+    two = decode(encode(docs, tokenizer_path()).drop("text"), tokenizer_path())
+    one = encode_and_decode(docs, tokenizer_path(), shared_words=2)
+    assert one.schema == two.schema and sorted(one.collect()) == sorted(two.collect())

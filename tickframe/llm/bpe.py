@@ -26,6 +26,7 @@ from tickframe.session import ship_package
 
 VOCABULARY = "word_bpe_49k.json"
 SHARED_WORDS = 1 << 16
+PART = 4096
 # White space as the tokenizer sees it; str.split() also splits at \x1c to \x1f.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -46,9 +47,11 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        # An encoded word takes far more memory than its ids, so only a part is held at a time.
+        for first in range(0, len(words), PART):
+            for found in self.tokenizer.encode_batch_fast(words[first:first + PART], add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +71,7 @@ def _encode_words(definition: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
         for batch in batches:
-            ids = encoder.encode(batch.column(0).to_pylist())
+            ids = list(encoder.encode(batch.column(0).to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["word", "ids"])
 
     return encode
@@ -106,15 +109,33 @@ def encode(docs: DataFrame, tokenizer_file: str, shared_words: int = SHARED_WORD
     special tokens inside a text are encoded as those tokens.  A null text is an empty
     text and has no ids.  An input column named token_ids is replaced; the others stay.
     """
+    docs = docs.drop("token_ids")
+    return docs.mapInArrow(_encoding(docs, tokenizer_file, shared_words), docs.withColumn("token_ids", F.lit(b"")).schema)
+
+
+def _encoding(docs: DataFrame, tokenizer_file: str, shared_words: int):
+    """The step that encodes batches of ``docs``, with the shared word table built and sent out."""
     spark = docs.sparkSession
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     table = word_table(docs, definition, shared_words)  # at most shared_words rows
     shared = spark.sparkContext.broadcast({r.word: bytes(r.ids) for r in table.toLocalIterator()})
-    docs = docs.drop("token_ids")
-    return docs.mapInArrow(_encode_texts(definition, shared),
-                           docs.withColumn("token_ids", F.lit(b"")).schema)
+    return _encode_texts(definition, shared)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, shared_words: int = SHARED_WORDS) -> DataFrame:
+    """``encode`` and then ``decode`` in one step; the column text is left out of the result.
+
+    Both run in the same Python worker, which saves the memory of a second one per task.
+    """
+    docs = docs.drop("token_ids", "decoded")
+    encode_batches, decode_batches = _encoding(docs, tokenizer_file, shared_words), _decoding(tokenizer_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return decode_batches(b.drop_columns(["text"]) for b in encode_batches(batches))
+
+    return docs.mapInArrow(run, docs.drop("text").withColumns({"token_ids": F.lit(b""), "decoded": F.lit("")}).schema)
 
 
 def _decode_ids(definition: str):
@@ -140,10 +161,13 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     This is what a tokenizer file without a decoder decodes to.  Null ids give an empty text.
     """
     ship_package(encoded.sparkSession)
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
     encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(_decode_ids(definition), encoded.withColumn("decoded", F.lit("")).schema)
+    return encoded.mapInArrow(_decoding(tokenizer_file), encoded.withColumn("decoded", F.lit("")).schema)
+
+
+def _decoding(tokenizer_file: str):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return _decode_ids(file.read())
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -154,7 +178,6 @@ def bpe_job(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = N
     """Token counts and digests of the ids and of the decoded text of every document."""
     path = tokenizer_file or tokenizer_path()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = decode(encode(docs, path).drop("text"), path)
-    return coded.select(
+    return encode_and_decode(docs, path).select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
