@@ -105,8 +105,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     A null text stays null.  An input column named lines_removed is replaced; the others
     stay.  Rows repeated in full are treated alike.
     """
-    drops = repeated_lines(docs.select("doc_id", "text")).select(
-        F.col("owner").alias("_owner"), F.col("t1").alias("_t1"), F.col("t2").alias("_t2"), F.col("drop").alias("_drop"))
+    drops = sized_for_join(stored(repeated_lines(docs.select("doc_id", "text")).select(
+        F.col("owner").alias("_owner"), F.col("t1").alias("_t1"), F.col("t2").alias("_t2"), F.col("drop").alias("_drop")), "dropped-lines"))
     keys = text_keys(F.col("text"))
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     lines = F.split("text", "\n")

@@ -71,12 +71,22 @@ def _sign(signature: Signature, bands: int):
 
 
 def _verify(similarity: Similarity, threshold: float):
+    """Rows come sorted, each comparison's ``leads`` row before the texts to compare with it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lead = None
         for whole in batches:
-            for row, end in slices(whole.column("text_a")):
-                batch = whole.slice(row, end - row)
-                close = pa.array(similarity(batch.column("text_a"), batch.column("text_b")) >= threshold - 1e-9)
-                yield batch.select(["a", "b"]).filter(close)
+            leads = np.asarray(whole.column("leads"))
+            others = whole.column("text").filter(pa.array(leads))
+            if lead is not None:
+                others = pa.concat_arrays([lead, others])
+            of = np.cumsum(leads) - (lead is None)
+            members = whole.filter(pa.array(~leads))
+            of = of[~leads]
+            for row, end in slices(members.column("text")):
+                batch = members.slice(row, end - row)
+                close = similarity(batch.column("text"), others.take(pa.array(of[row:end]))) >= threshold - 1e-9
+                yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("b")], names=["a", "b"]).filter(pa.array(close))
+            lead = others.slice(len(others) - 1) if len(others) else None
 
     return run
 
@@ -150,14 +160,22 @@ def _texts(keyed: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(keyed: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity: Similarity,
               threshold: float) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are similar enough."""
+    """The pairs (a, b) of nodes whose texts are similar enough.
+
+    Texts are shuffled once: that of ``a`` to each ``b`` it is compared with, and that of ``b``
+    once for every ``PART`` of these.
+    """
     pairs = stored(pairs.distinct(), "pairs")
-    texts = _texts(keyed, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
-    # Comparing takes long for the few bytes of a pair, so pairs are spread by number, not by size.
-    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
-    side_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    side_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(side_a, "a").join(side_b, "b").select("a", "b", "text_a", "text_b")
+    parts = sized_for_join(pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts")))
+    dealt = pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
+    sent = dealt.select(F.col("a").alias("node"), "b", "part", F.lit(False).alias("leads")).union(
+        dealt.select("b", "b", "part", F.lit(True)).distinct())
+    places = sent.groupBy("node").agg(F.collect_list(F.struct("b", "part", "leads")).alias("places"))
+    wanted = sized_for_join(stored(places.join(nodes.select("node", "h1", "h2", "owner"), "node"), "wanted"))
+    texts = keyed.join(wanted, ["h1", "h2", "owner"]).select("node", "text", F.inline("places"))
+    # Comparing takes long for the few bytes of a text, so texts are spread by number, not by size.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(texts.repartition(tasks, "b", "part").sortWithinPartitions("b", "part", F.desc("leads"))
                   .mapInArrow(_verify(similarity, threshold), "a long, b long"), "found")
 
 
