@@ -1,3 +1,5 @@
+import time
+
 from tickframe.llm.html_layouts import layout
 from tickframe.llm.html_text import Page, extract, fit_pages, kept_nodes, node_features
 
@@ -25,3 +27,20 @@ def test_pages(spark):
                                              fit_pages()).collect()}
     assert got[1] == "Head & line\nOne two! three four\nFive."
     assert got[2] == got[3] == "" and got[4] == "plain <text"
+
+
+def texts(html):
+    return [text for _, text in Page(html).blocks]
+
+
+def test_missing_end_tags_lose_no_text():
+    assert texts("<article><p>One<button>x<p>Two<p>Three</article><p>Four") == ["One", "Two", "Three", "Four"]
+    assert texts("<button>x<div>Menu</div></button>One <svg><g>y<path/></g></svg>line<p>Two") == ["One line", "Two"]
+    assert texts("<p>One<select><option>a<svg>b</select> more<canvas>c") == ["One more"]
+    assert texts("One</div></button></p><textarea><p>x</textarea>Two") == ["One", "Two"]
+
+
+def test_unmatched_end_tags_take_little_time():
+    start = time.process_time()
+    assert texts("<div>" * 50_000 + "</p>" * 100_000 + "<button>" * 50_000 + "<p>x") == ["x"]
+    assert time.process_time() - start < 20

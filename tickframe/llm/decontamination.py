@@ -166,7 +166,8 @@ def judged(marked: DataFrame) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of which less than a twentieth overlaps the benchmark, unchanged."""
-    return judged(find_overlap(docs, benchmark)).where(~F.col("contaminated")).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("doc"), "text")  # so that no column can clash with those added
+    return judged(find_overlap(packed, benchmark)).where(~F.col("contaminated")).select("doc.*")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

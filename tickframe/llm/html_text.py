@@ -10,7 +10,9 @@ while its comments stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -29,8 +31,9 @@ TRAINING_PAGES = 600
 # Elements that run on within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
-# Elements whose content is not page text.
-SILENT = frozenset("script style noscript template title textarea select button svg iframe object canvas".split())
+# Elements whose content is not page text.  The first group runs on to its end tag whatever it holds.
+RAW = frozenset("script style title textarea".split())
+SILENT = frozenset("noscript template select button svg iframe object canvas".split())
 # Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An open element of the second kind ends where one of the first kind begins.
@@ -44,33 +47,87 @@ _WORD_ROLE = {word: i for i, words in enumerate(ROLE_WORDS.values()) for word in
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@dataclass
+class Muted:
+    """An open element without page text, and the state of the page where it began."""
+
+    tag: str
+    depth: int
+    blocks: int
+    nodes: int
+    text: list[str]
+    links: int
+    elements: int
+    linked: int
+
+
 class Page(HTMLParser):
-    """Block-level nodes in page order: parent, tag, roles of class words, and text blocks."""
+    """Block-level nodes in page order: parent, tag, roles of class words, and text blocks.
+
+    What a button or another element of ``SILENT`` holds is taken back at its end tag.  If an
+    element around it ends first, the end tag was forgotten, and the blocks after it stay.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.roles, self.main, self.elements = [-1], ["html"], [frozenset()], [True], [0]
         self.linked = [0]
         self.blocks: list[tuple[int, str]] = []
-        self.stack, self.open_text, self.silent, self.links = [0], [], [], 0
+        self.stack, self.open_text, self.raw, self.links = [0], [], None, 0
+        self.muted: list[Muted] = []
+        self.open_tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
-        self._end_block()
+        self._close_to(0)
+        self.blocks = [b for b in self.blocks if b[1]]
 
     def _end_block(self) -> None:
-        if self.open_text:
-            text = " ".join("".join(self.open_text).split())
-            if text:
-                self.blocks.append((self.stack[-1], text))
-            self.open_text = []
+        text = " ".join("".join(self.open_text).split())
+        if text and not (self.muted and self.muted[-1].depth == len(self.stack)):
+            self.blocks.append((self.stack[-1], text))
+        self.open_text = []
+
+    def _pop(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            self.open_tags[self.tag[self.stack.pop()]] -= 1
+
+    def _close_to(self, depth: int) -> None:
+        """Close all elements from ``depth`` on; silent ones among them lack their end tag."""
+        self._end_block()
+        while self.muted and self.muted[-1].depth > depth:
+            begun = self.muted.pop()
+            self.open_tags[begun.tag] -= 1
+            self.blocks[begun.blocks] = (self.blocks[begun.blocks][0], " ".join("".join(begun.text).split()))
+        self._pop(depth)
+
+    def _mute(self, tag: str) -> None:
+        top = self.stack[-1]
+        self.muted.append(Muted(tag, len(self.stack), len(self.blocks), len(self.tag), self.open_text, self.links,
+                                self.elements[top], self.linked[top]))
+        self.open_tags[tag] += 1
+        self.blocks.append((top, ""))  # the place of the text before, should the end tag be missing
+        self.open_text = []
+
+    def _unmute(self, tag: str) -> None:
+        while True:
+            begun = self.muted.pop()
+            self.open_tags[begun.tag] -= 1
+            if begun.tag == tag:
+                break
+        self._pop(begun.depth)
+        for nodes in (self.parent, self.tag, self.roles, self.main, self.elements, self.linked):
+            del nodes[begun.nodes:]
+        del self.blocks[begun.blocks:]
+        top = self.stack[-1]
+        self.open_text, self.links, self.elements[top], self.linked[top] = begun.text, begun.links, begun.elements, begun.linked
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.append(tag)
+        if self.raw:
             return
-        if tag in SILENT:
-            self.silent.append(tag)
+        if tag in RAW:
+            self.raw = tag
+        elif tag in SILENT:
+            self._mute(tag)
         elif tag in INLINE or tag == "br":
             self.elements[self.stack[-1]] += 1
             self.links += tag == "a"
@@ -82,8 +139,9 @@ class Page(HTMLParser):
             if tag in VOID or tag in ("html", "head", "body"):
                 return
             ends = ENDS.get(tag, ()) if tag in ENDS else ("p",)
-            while self.tag[self.stack[-1]] in ends or self.tag[self.stack[-1]] == "p":
-                self.stack.pop()
+            floor = self.muted[-1].depth if self.muted else 1
+            while len(self.stack) > floor and (self.tag[self.stack[-1]] in ends or self.tag[self.stack[-1]] == "p"):
+                self._pop(len(self.stack) - 1)
             named = dict(attrs)
             names = f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}"
             parts = (p.lower() for p in _NAME_PARTS.findall(names)) if names != "  " else ()
@@ -94,27 +152,31 @@ class Page(HTMLParser):
             self.elements.append(1)
             self.linked.append(0)
             self.stack.append(len(self.tag) - 1)
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.pop()
+        if self.raw:
+            self.raw = None if tag == self.raw else self.raw
         elif tag == "a":
             self.links = max(0, self.links - 1)
+        elif tag in SILENT:
+            if self.open_tags[tag]:
+                self._unmute(tag)
         elif tag not in INLINE and tag not in VOID:
             self._end_block()
-            for depth in range(len(self.stack) - 1, 0, -1):
-                if self.tag[self.stack[depth]] == tag:
-                    del self.stack[depth:]
-                    break
+            if self.open_tags[tag]:
+                depth = len(self.stack) - 1
+                while self.tag[self.stack[depth]] != tag:
+                    depth -= 1
+                self._close_to(depth)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in SILENT:
+        if tag in SILENT or tag in RAW:
             self.handle_endtag(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if not self.raw:
             self.open_text.append(data)
             if self.links:
                 self.linked[self.stack[-1]] += len(data)

@@ -99,31 +99,33 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.flatten(F.collect_list("drop")).alias("drop"))
 
 
+def _rewritten(docs: DataFrame) -> DataFrame:
+    """doc, the row of ``docs`` with repeated lines taken out of its text, and how many were removed."""
+    drops = sized_for_join(stored(repeated_lines(docs.select("doc_id", "text")), "dropped-lines"))
+    whole = text_keys(F.col("text"))
+    packed = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("owner"),
+                         whole["h1"].alias("t1"), whole["h2"].alias("t2"))
+    lines = F.split("doc.text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop"))
+    text = F.when(F.size("drop") == F.size(lines), "").otherwise(
+        F.array_join(F.transform(left, lambda i: F.get(F.col("lines"), i)), "\n"))
+    return packed.join(drops, ["owner", "t1", "t2"], "left").withColumn("lines", F.when(F.col("drop").isNotNull(), lines)).select(
+        F.when(F.col("drop").isNull(), F.col("doc")).otherwise(F.col("doc").withField("text", text)).alias("doc"),
+        F.coalesce(F.size("drop"), F.lit(0)).alias("removed"))
+
+
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """All documents with repeated lines taken out of ``text``, and ``lines_removed``.
 
     A null text stays null.  An input column named lines_removed is replaced; the others
     stay.  Rows repeated in full are treated alike.
     """
-    drops = sized_for_join(stored(repeated_lines(docs.select("doc_id", "text")).select(
-        F.col("owner").alias("_owner"), F.col("t1").alias("_t1"), F.col("t2").alias("_t2"), F.col("drop").alias("_drop")), "dropped-lines"))
-    keys = text_keys(F.col("text"))
-    owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
-    text = F.when(F.size("_drop") == F.size(lines), "").otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n"))
-    joined = docs.drop("lines_removed").join(
-        drops, (owner == F.col("_owner")) & (keys["h1"] == F.col("_t1")) & (keys["h2"] == F.col("_t2")), "left")
-    return joined.withColumn("_lines", F.when(F.col("_drop").isNotNull(), lines)).withColumns({
-        "text": F.when(F.col("_drop").isNull(), F.col("text")).otherwise(text),
-        "lines_removed": F.coalesce(F.size("_drop"), F.lit(0)),
-    }).select(*docs.drop("lines_removed").columns, "lines_removed")
+    return _rewritten(docs.drop("lines_removed")).select("doc.*", F.col("removed").alias("lines_removed"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents after ``dedup_lines``, without those whose every line went."""
-    return dedup_lines(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike("\\S")).select(*docs.columns)
+    return _rewritten(docs).where((F.col("removed") == 0) | F.col("doc.text").rlike("\\S")).select("doc.*")
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

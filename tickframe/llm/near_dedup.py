@@ -163,12 +163,14 @@ def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that stay, unchanged: of each group the one with the smallest doc_id."""
-    groups = sized_for_join(near_groups(docs, threshold).where("size > 1").select(
-        F.col("h1").alias("_h1"), F.col("h2").alias("_h2"), F.col("keep").alias("_keep")))
-    keys = text_keys(F.coalesce("text", F.lit("")))
-    return docs.join(groups, (keys["h1"] == F.col("_h1")) & (keys["h2"] == F.col("_h2")), "left").where(
-        F.col("_keep").isNull() | (F.col("_keep") == _owner())).select(*docs.columns)
+    """The documents that stay, unchanged: of each group the one with the smallest doc_id.
+
+    Where a group has no doc_id at all, every copy of one of its texts stays.
+    """
+    groups = sized_for_join(near_groups(docs, threshold).where("size > 1").select("h1", "h2", "keep"))
+    packed = docs.select(F.struct("*").alias("doc"), _owner().alias("owner"),
+                         *(c.alias(n) for n, c in text_keys(F.coalesce("text", F.lit(""))).items()))
+    return packed.join(groups, ["h1", "h2"], "left").where("keep IS NULL OR keep = owner").select("doc.*")
 
 
 def near_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,6 +141,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     return lexicon, trees, fit_isotonic(trees.log_odds(x[part >= 85]), y[part >= 85])
 
 
+def has_learned(model) -> bool:
+    """False if the labelled documents told nothing, so that every text gets the same score."""
+    return bool(model[1].leaf.any())
+
+
 def score_toxicity(docs: DataFrame, model) -> DataFrame:
     """Add ``toxicity`` (0 to 1) to all documents; a null text scores as an empty one.
 
