@@ -15,9 +15,16 @@ from tickframe.llm.tables import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents scored below 0.5 by a model fitted on the table ``labels``."""
+    """Documents scored below 0.5 by a model fitted on the table ``labels``.
+
+    Where labels teach nothing, as in an empty table, all documents stay.  Null texts count
+    as empty ones; all columns of ``docs`` are returned as they are.
+    """
     model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < 0.5).select(*docs.columns)
+    if not toxicity.has_learned(model):
+        return docs
+    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), model)
+    return scored.where("toxicity < 0.5").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
