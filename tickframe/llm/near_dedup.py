@@ -24,8 +24,9 @@ from tickframe.session import ship_package
 
 SHINGLE = 5
 THRESHOLD = 0.8
-BANDS, ROWS = 12, 3  # a pair at the threshold shares a band with probability 0.9998
+BANDS, ROWS = 24, 5  # a pair at the threshold shares a band with probability 0.9999, one at 0.3 with 0.06
 _SLOTS = 1 << 16
+_DRAWS = 1 << 15  # different random numbers per sample
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -84,7 +85,7 @@ class WeightedSampler:
 
     def _draw(self) -> None:
         random = np.random.default_rng(20240229)
-        shape = (self.size, _SLOTS)
+        shape = (self.size, _DRAWS)
         self.tables = (random.gamma(2, 1, shape).astype(np.float32), np.log(random.gamma(2, 1, shape)).astype(np.float32),
                        random.random(shape, np.float32))
 
@@ -97,7 +98,7 @@ class WeightedSampler:
         key, at, times = np.unique(key, return_index=True, return_counts=True)
         owner = (key >> np.uint64(40)).astype(np.int64)
         log_weight = np.log(weight[at] * times).astype(np.float32)
-        slot = _slot(item[at])
+        slot = _slot(item[at]) % _DRAWS
         start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
         out = np.zeros((len(column), self.size // self.rows), np.uint64)
         if len(start):
