@@ -8,19 +8,27 @@ and a rerun of a finished run finds nothing new.
 
 Prices are append-only: every bar above the watermark landed after every stored bar, so
 it can only add a (stock, date) not stored yet.  A run therefore writes just the new
-keys (an anti-join against the stored keys, two columns wide) and the state is the union
-of all versions.  Statements can be restated by a later response with an earlier fetch
-time, so their versions hold the whole merged table.
+keys, and the state is the union of all versions since the last compaction.  The stored
+bars lie in one folder per month, and a run reads only the months that its batch touches.
+After ``COMPACT_AFTER`` versions all rows are written together as one new version.
+Statements can be restated by a later response with an earlier fetch time, so their
+versions hold the whole merged table.
+
+A version counts only when it is complete.  One that was interrupted while its files were
+copied is ignored, its watermark included, and the next run writes it again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.timestamps import local_date
 from tickframe.operators.dedup import keep_first
 from tickframe.operators.joins import join_checked
 from tickframe.plans import cleaning, ingest
@@ -35,6 +43,10 @@ STATEMENT_STATE = "stock string, freq string, period_end date, fetch_no bigint,
 VERSION_PREFIX = "version="
 
 
+BASE_MARK = "_BASE"  # lies in a version that holds the rows of all versions before it
+COMPACT_AFTER = 30
+
+
 @dataclass
 class StateVersion:
     number: int
@@ -42,92 +54,114 @@ class StateVersion:
     path: str | None
 
 
+def _versions(spark: SparkSession, state_dir: str) -> Iterator[tuple[int, str]]:
+    """Number and path of the complete versions, newest first."""
+    for name in reversed(storage.list_names(spark, state_dir)):
+        path = f"{state_dir.rstrip('/')}/{name}"
+        if name.startswith(VERSION_PREFIX) and storage.finished(spark, path):
+            yield int(name[len(VERSION_PREFIX):]), path
+
+
 def latest_version(spark: SparkSession, state_dir: str) -> StateVersion:
-    numbers = [int(n[len(VERSION_PREFIX):]) for n in storage.list_names(spark, state_dir)
-               if n.startswith(VERSION_PREFIX)]
-    if not numbers:
-        return StateVersion(0, None, None)
-    n = max(numbers)
-    path = f"{state_dir.rstrip('/')}/{VERSION_PREFIX}{n:08d}"
-    text = storage.read_text(spark, f"{path}/_WATERMARK")
-    return StateVersion(n, int(text) if text not in (None, "") else None, path)
-
-
-def _version_paths(spark: SparkSession, state_dir: str) -> list[str]:
-    paths = [f"{state_dir.rstrip('/')}/{n}" for n in storage.list_names(spark, state_dir)
-             if n.startswith(VERSION_PREFIX)]
-    return [p for p in paths if storage.finished(spark, p)]
-
-
-def read_state(spark: SparkSession, state_dir: str, schema: str, append_only: bool = False) -> DataFrame:
-    """The merged table: all versions' rows (append-only state) or the latest version."""
-    if append_only:
-        paths = [f"{p}/data" for p in _version_paths(spark, state_dir)]
-    else:
-        latest = latest_version(spark, state_dir).path
-        paths = [f"{latest}/data"] if latest else []
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _merge(spark: SparkSession, state_dir: str, schema: str, seq_col: str,
-           landed_rows: DataFrame, to_state, keys: list[str], order: list[Column | str],
-           up_to: int | None, append_only: bool) -> StateVersion:
-    """Shared run logic: select landed rows above the watermark, merge, publish."""
-    current = latest_version(spark, state_dir)
-    batch = landed_rows
-    if current.watermark is not None:
-        batch = batch.where(F.col(seq_col) > F.lit(current.watermark))
-    if up_to is not None:
-        batch = batch.where(F.col(seq_col) <= F.lit(up_to))
-    new_mark = batch.agg(F.max(seq_col)).first()[0]
-    if new_mark is None:
-        return current
-    state = read_state(spark, state_dir, schema, append_only)
-    if append_only:
-        merged = to_state(batch).join(state.select(*keys), keys, "left_anti")
-    else:
-        merged = keep_first(state.unionByName(to_state(batch)), keys, order)
-    target = f"{state_dir.rstrip('/')}/{VERSION_PREFIX}{current.number + 1:08d}"
+    number, path = next(_versions(spark, state_dir), (0, None))
+    text = storage.read_text(spark, f"{path}/_WATERMARK") if path else None
+    return StateVersion(number, int(text) if text else None, path)
+
 
+def _live_paths(spark: SparkSession, state_dir: str) -> list[str]:
+    """The versions that make up an append-only state: the newest ones back to a compacted one."""
+    paths = []
+    for _, path in _versions(spark, state_dir):
+        paths.append(path)
+        if storage.exists(spark, f"{path}/{BASE_MARK}"):
+            break
+    return paths
+
+
+def _write_version(spark: SparkSession, state_dir: str, number: int, rows: DataFrame, watermark: int,
+                   by_month: bool, base: bool = False) -> None:
     def write(tmp: str) -> None:
-        merged.write.parquet(f"{tmp}/data")
-        storage.write_text(spark, f"{tmp}/_WATERMARK", str(new_mark))
+        if by_month:
+            # Rebalancing gives each month few files, and several tasks to a large one.
+            monthly = rows.withColumn("month", _month(F.col("date"))).hint("rebalance", "month")
+            monthly.write.partitionBy("month").parquet(f"{tmp}/data")
+        else:
+            rows.write.parquet(f"{tmp}/data")
+        storage.write_text(spark, f"{tmp}/_WATERMARK", str(watermark))
+        if base:
+            storage.write_text(spark, f"{tmp}/{BASE_MARK}", "")
 
-    storage.publish(spark, target, write)
-    return latest_version(spark, state_dir)
+    storage.publish(spark, f"{state_dir.rstrip('/')}/{VERSION_PREFIX}{number:08d}", write)
+
+
+def _month(date: Column) -> Column:
+    return F.date_format(date, "yyyy-MM")
+
+
+def read_state(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
+    """The merged table of a state whose versions are whole tables."""
+    latest = latest_version(spark, state_dir).path
+    return spark.read.schema(schema).parquet(f"{latest}/data") if latest else spark.createDataFrame([], schema)
+
+
+def read_bar_state(spark: SparkSession, state_dir: str, months: list[str] | None = None) -> DataFrame:
+    """The merged prices, or only those of some ``months`` (yyyy-MM), whose folders alone are then read."""
+    reader = spark.read.schema(f"{BAR_STATE}, month string")
+    versions = [reader.parquet(f"{p}/data") for p in _live_paths(spark, state_dir)]
+    if not versions:
+        return spark.createDataFrame([], BAR_STATE)
+    state = reduce(DataFrame.union, versions)
+    return (state if months is None else state.where(F.col("month").isin(months))).drop("month")
+
+
+def _batch(rows: DataFrame, seq_col: str, watermark: int | None, up_to: int | None) -> DataFrame:
+    if watermark is not None:
+        rows = rows.where(F.col(seq_col) > F.lit(watermark))
+    return rows if up_to is None else rows.where(F.col(seq_col) <= F.lit(up_to))
 
 
 def merge_bars(spark: SparkSession, state_dir: str, bars: DataFrame, symbols: DataFrame,
-               up_to: int | None = None, start: str | None = DEFAULT_START) -> StateVersion:
+               up_to: int | None = None, start: str | None = DEFAULT_START,
+               compact_after: int = COMPACT_AFTER) -> StateVersion:
     """Merge landed bars above the watermark (up to ``up_to``) into the price state."""
-    def to_state(rows: DataFrame) -> DataFrame:
-        watched = join_checked(ingest.bars_in_range(rows, start, None), symbols, "stock", "left_semi")
-        return keep_first(watched, ["stock", "date"], ["bar_seq"]).select(
-            "stock", "date", "bar_seq", "open", "high", "low", "close", "volume")
-
-    return _merge(spark, state_dir, BAR_STATE, "bar_seq", bars, to_state,
-                  ["stock", "date"], ["bar_seq"], up_to, append_only=True)
+    current = latest_version(spark, state_dir)
+    batch = _batch(bars, "bar_seq", current.watermark, up_to)
+    # One row: the months of a batch are at most the calendar months of the history.
+    seen = batch.agg(F.max("bar_seq").alias("mark"), F.collect_set(_month(local_date(F.col("ts")))).alias("months")).first()
+    if seen.mark is None:
+        return current
+    watched = join_checked(ingest.bars_in_range(batch, start, None), symbols, "stock", "left_semi")
+    first = keep_first(watched, ["stock", "date"], ["bar_seq"]).select(
+        "stock", "date", "bar_seq", "open", "high", "low", "close", "volume")
+    stored = read_bar_state(spark, state_dir, seen.months).select("stock", "date")
+    _write_version(spark, state_dir, current.number + 1, first.join(stored, ["stock", "date"], "left_anti"), seen.mark, True)
+    if len(_live_paths(spark, state_dir)) > compact_after:
+        compact_bars(spark, state_dir)
+    return latest_version(spark, state_dir)
 
 
-def read_bar_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_state(spark, state_dir, BAR_STATE, append_only=True)
+def compact_bars(spark: SparkSession, state_dir: str) -> None:
+    """Write all rows of the price state as one version, with the watermark of the newest."""
+    current = latest_version(spark, state_dir)
+    if current.path:
+        _write_version(spark, state_dir, current.number + 1, read_bar_state(spark, state_dir), current.watermark, True, base=True)
 
 
 def merge_statements(spark: SparkSession, state_dir: str, lines: DataFrame, symbols: DataFrame,
                      up_to: int | None = None) -> StateVersion:
     """Merge landed responses above the fetch watermark into the income state."""
-    order = ["fetched_at", "fetch_no"]
-
-    def to_state(rows: DataFrame) -> DataFrame:
-        watched = join_checked(rows, symbols, "stock", "left_semi")
-        metrics = cleaning.drop_empty_metrics(ingest.statement_metrics(watched))
-        return keep_first(metrics, ["stock", "freq", "period_end"], order).select(
-            "stock", "freq", "period_end", "fetch_no", "fetched_at", *cleaning.METRICS)
-
-    return _merge(spark, state_dir, STATEMENT_STATE, "fetch_no", lines, to_state,
-                  ["stock", "freq", "period_end"], order, up_to, append_only=False)
+    keys, order = ["stock", "freq", "period_end"], ["fetched_at", "fetch_no"]
+    current = latest_version(spark, state_dir)
+    batch = _batch(lines, "fetch_no", current.watermark, up_to)
+    mark = batch.agg(F.max("fetch_no")).first()[0]
+    if mark is None:
+        return current
+    watched = join_checked(batch, symbols, "stock", "left_semi")
+    metrics = cleaning.drop_empty_metrics(ingest.statement_metrics(watched)).select(
+        *keys, "fetch_no", "fetched_at", *cleaning.METRICS)
+    merged = keep_first(read_state(spark, state_dir, STATEMENT_STATE).unionByName(metrics), keys, order)
+    _write_version(spark, state_dir, current.number + 1, merged, mark, False)
+    return latest_version(spark, state_dir)
 
 
 def split_points(df: DataFrame, column: str, runs: int) -> list[int]:
