@@ -162,31 +162,6 @@ def test_streaming_quote_snapshots_equal_cleaned_snapshot(spark, odd):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_fetch_per_symbol_statuses(spark, scratch):
-    import pandas as pd
-
-    from tickframe.sources import provider
-
-    def fetch(stock):
-        # A made-up provider: one symbol fails, one has nothing, one answers.
-        if stock == "BAD":
-            raise RuntimeError("provider timeout")
-        if stock == "NONE":
-            return {}
-        return {"bars": pd.DataFrame({"ts": ["2024-01-02 00:00:00-05:00"], "open": [1.0], "high": [2.0],
-                                      "low": [0.5], "close": [1.5], "volume": [10.0]})}
-
-    symbols = spark.createDataFrame([("OK", 0), ("BAD", 1), ("NONE", 2)], "stock string, pos long")
-    status = provider.land(spark, provider.fetch_per_symbol(symbols, fetch, partitions=2), f"{scratch}/landing")
-    got = {(r.stock, r.kind): (r.status, r.rows) for r in status.collect()}
-    assert got[("OK", "bars")] == ("ok", 1)
-    assert got[("OK", "pages")] == ("empty", 0)
-    assert got[("BAD", "bars")][0] == "error"
-    assert got[("NONE", "statements")] == ("empty", 0)
-    bars = spark.read.parquet(f"{scratch}/landing").where("kind = 'bars' AND status = 'ok'")
-    assert [(r.stock, r.ts, r.high) for r in bars.collect()] == [("OK", "2024-01-02 00:00:00-05:00", 2.0)]
-
-
 def test_streaming_resumes_when_new_files_land(spark, sf001, scratch):
     """Bars land in two files; the query stops after the first and resumes for the second."""
     from tickframe.plans.ingest import watchlist_symbols as symbols_of

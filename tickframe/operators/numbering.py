@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.operators.joins import sized_for_join
 from tickframe.session import work_dir
 
 _ROW_BITS = 33
@@ -77,3 +78,25 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str = "id"
         .withColumn(id_col, F.lit(start) + F.col("_first") + local)
         .drop("_row_tag", "_part", "_first")
     )
+
+
+def rows_before(counts: DataFrame, outer: str, columns: Sequence[str], inner: str | None = None) -> DataFrame:
+    """Turn counts per group into how many rows all groups before each one hold.
+
+    Groups are ordered by ``outer`` and then, if given, by ``inner``; each of ``columns`` is
+    replaced by its running total without the group's own rows.  This numbers rows in
+    order without sorting them: only the counts move, and one row per value of ``outer``
+    (a watchlist position, say) passes through a single task.
+    """
+    whole = Window.orderBy(outer).rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(column: str, window) -> Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    if inner is None:
+        return counts.withColumns({c: before(c, whole) for c in columns})
+    totals = counts.groupBy(outer).agg(*(F.sum(c).alias(c) for c in columns))
+    starts = sized_for_join(totals.select(outer, *(before(c, whole).alias(f"_{c}") for c in columns)))
+    within = Window.partitionBy(outer).orderBy(inner).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumns({c: before(c, within) for c in columns}).join(starts, outer).withColumns(
+        {c: F.col(c) + F.col(f"_{c}") for c in columns}).drop(*(f"_{c}" for c in columns))
