@@ -31,6 +31,7 @@ CASES = [
     ("line_item_catalog", quality.line_item_catalog_job, quality.LINE_ITEM_CATALOG_SQL),
     ("fiscal_year_end_months", quality.fiscal_year_end_months_job, quality.FISCAL_YEAR_END_MONTHS_SQL),
     ("statement_freshness", quality.statement_freshness_job, quality.STATEMENT_FRESHNESS_SQL),
+    ("income_reconciliation", quality.income_reconciliation_job, quality.INCOME_RECONCILIATION_SQL),
     ("quote_urls", quotes.quote_urls_job, quotes.QUOTE_URLS_SQL),
     ("price_history_by_month", valuation.price_history_by_month_job, valuation.PRICE_HISTORY_BY_MONTH_SQL),
     ("incremental_price_merge", incremental.incremental_price_merge_job, incremental.PRICE_STATE_SQL),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tickframe.functions.timestamps import local_date, parse_bar_ts
 from tickframe.functions.values import is_missing
 from tickframe.operators.numbering import number_rows
-from tickframe.plans import ingest, quotes
+from tickframe.plans import cleaning, ingest, quotes
+from tickframe.plans.cleaning import METRICS
 from tickframe.plans.ingest import watchlist_symbols
 from tickframe.sources import landed
 
@@ -210,6 +211,26 @@ def symbol_coverage(symbols: DataFrame, bars: DataFrame, lines: DataFrame,
     )
 
 
+YEAR_SPAN_DAYS = 320  # a fiscal year's quarters end at most so long before it
+
+
+def income_reconciliation(yearly: DataFrame, quarterly: DataFrame) -> DataFrame:
+    """Each cleaned fiscal year's metrics beside the sum of its quarters, one row per metric.
+
+    With three quarters the difference is what the missing quarter must have been.
+    """
+    quarters = quarterly.select("stock", F.col("date").alias("quarter"), *(F.col(m).alias(f"q_{m}") for m in METRICS))
+    of_year = F.col("quarter").between(F.date_sub("date", YEAR_SPAN_DAYS), F.col("date"))
+    years = yearly.select("stock", "date", *METRICS)
+    sums = years.join(quarters.withColumnRenamed("stock", "q_stock"), (F.col("stock") == F.col("q_stock")) & of_year, "left").groupBy(
+        "stock", "date", *METRICS).agg(*(f(f"q_{m}").alias(f"{k}_{m}") for m in METRICS for k, f in (("n", F.count), ("sum", F.sum))))
+    metrics = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("year_value"), F.col(f"n_{m}").alias("quarters"),
+                                 F.col(f"sum_{m}").alias("total")) for m in METRICS))
+    return sums.select("stock", F.col("date").alias("period_end"), F.inline(metrics)).select(
+        "stock", "period_end", "metric", "year_value", "quarters", F.round("total", 4).alias("quarters_sum"),
+        F.round(F.col("year_value") - F.col("total"), 4).alias("difference"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def duplicate_bar_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,6 +279,10 @@ def symbol_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         landed.statement_lines(spark, tables_dir), landed.quote_pages(spark, tables_dir))
 
 
+def income_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return income_reconciliation(cleaning.clean_yearly_income_job(spark, tables_dir),
+                                 cleaning.clean_quarterly_income_job(spark, tables_dir))
+
 
 # ---------------------------------------------------------------- the same results in SQL
 
@@ -356,3 +381,11 @@ SELECT stock, freq, count(DISTINCT fetch_no) AS fetches, count(DISTINCT period_e
        max(period_end) AS latest_period_end, max(fetched_at AT TIME ZONE 'UTC') AS last_fetched_at
 FROM statement_lines GROUP BY stock, freq
 """
+
+INCOME_RECONCILIATION_SQL = f"""
+WITH yearly AS ({cleaning.CLEAN_YEARLY_INCOME_SQL}), quarterly AS ({cleaning.CLEAN_QUARTERLY_INCOME_SQL})
+""" + " UNION ALL ".join(f"""
+SELECT y.stock, y.date AS period_end, '{m}' AS metric, any_value(y.{m}) AS year_value, count(q.{m}) AS quarters,
+       round(sum(q.{m}), 4) AS quarters_sum, round(any_value(y.{m}) - sum(q.{m}), 4) AS difference
+FROM yearly y LEFT JOIN quarterly q ON q.stock = y.stock AND q.date BETWEEN y.date - {YEAR_SPAN_DAYS} AND y.date
+GROUP BY y.stock, y.date""" for m in METRICS)
