@@ -78,3 +78,13 @@ def test_cleaning_dedup_is_partial_before_shuffle(spark, sf001):
     staged = ingest.income_from(spark, sf001, ingest.watchlist_symbols(spark, sf001), "yearly")
     plan = plan_text(cleaning.clean(staged, drop_empty=True))
     assert "row_number(), 1, Partial" in plan
+
+
+def test_cleaned_prices_and_audit_sort_no_bars(spark, sf001):
+    from tickframe.sources import landed
+    watched = ingest.watched_bars(landed.price_bars(spark, sf001), ingest.watchlist_symbols(spark, sf001))
+    for df in (cleaning.clean_prices(watched), cleaning.row_count_audit({"stocks_history": watched})):
+        plan = plan_text(df)
+        assert "rangepartitioning" not in plan
+        # Whatever is shuffled has been counted per stock and date, or per stock, before.
+        assert plan.count("partial_count") >= 1 and "SortAggregate" not in plan

@@ -10,15 +10,16 @@ same key.  Ids are not renumbered, so gaps remain, and cleaning twice changes no
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.dedup import keep_first
+from tickframe.operators.numbering import rows_before
 from tickframe.plans import ingest, quotes
 from tickframe.plans.ingest import watchlist_symbols
 from tickframe.plans.tables import store_version
-from tickframe.session import run_concurrently
 from tickframe.sources import landed
 
 log = logging.getLogger(__name__)
@@ -73,48 +74,47 @@ def step_counts(table_name: str, staged: DataFrame, cleaned: DataFrame,
     return [(table_name, "drop_empty", before, kept), (table_name, "dedup", kept, after)]
 
 
-def row_count_audit(staged: dict[str, DataFrame]) -> DataFrame:
-    """Rows entering and leaving each cleaning step of each staged table.
+def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows entering and leaving each cleaning step of each table.
 
-    Built lazily as small aggregates, one per step boundary; dedup of an income table
-    starts from the rows left by drop_empty.
+    Cleaning keeps one row per stock and date that has any, so counts per stock and date
+    answer all steps: no id is needed, and the rows themselves are never shuffled.
     """
     parts = []
-    for name, df in staged.items():
+    for name, df in tables.items():
         drop_empty = CLEANED_TABLES[name]
-        current = add_formatted_date(df)
-        boundaries = [("in", current)]
-        if drop_empty:
-            current = drop_empty_metrics(current)
-            boundaries.append(("kept", current))
-        boundaries.append(("deduped", keep_first_per_key(current)))
-        for label, frame in boundaries:
-            parts.append(frame.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table_name"), F.lit(label).alias("boundary"), "rows"))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    steps = []
-    for name, drop_empty in CLEANED_TABLES.items():
-        if name not in staged:
-            continue
-        pairs = [("drop_empty", "in", "kept"), ("dedup", "kept", "deduped")] if drop_empty \
-            else [("dedup", "in", "deduped")]
-        for step, before, after in pairs:
-            steps.append((name, step, before, after))
-    spec = counts.sparkSession.createDataFrame(
-        steps, "table_name string, step string, before_boundary string, after_boundary string")
-    before = counts.withColumnRenamed("boundary", "before_boundary").withColumnRenamed("rows", "rows_before")
-    after = counts.withColumnRenamed("boundary", "after_boundary").withColumnRenamed("rows", "rows_after")
-    return (
-        spec.join(before, ["table_name", "before_boundary"])
-        .join(after, ["table_name", "after_boundary"])
-        .select("table_name", "step", "rows_before", "rows_after")
-    )
+        kept = F.count(F.coalesce(*METRICS)) if drop_empty else F.count(F.lit(1))
+        days = df.groupBy(*DEDUP_KEYS).agg(F.count(F.lit(1)).alias("landed"), kept.alias("kept"))
+        total = days.agg(F.coalesce(F.sum("landed"), F.lit(0)).alias("landed"), F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"),
+                         F.count_if(F.col("kept") > 0).alias("left"))
+        steps = [("drop_empty", "landed", "kept")] * drop_empty + [("dedup", "kept", "left")]
+        parts.append(total.select(F.lit(name).alias("table_name"), F.inline(F.array(*(
+            F.struct(F.lit(step).alias("step"), F.col(before).alias("rows_before"), F.col(after).alias("rows_after"))
+            for step, before, after in steps)))))
+    return reduce(DataFrame.union, parts)
+
+
+def clean_prices(watched: DataFrame) -> DataFrame:
+    """The cleaned price history straight from the landed bars of watched symbols.
+
+    A bar's id is the number of bars before it by position, date and landing.  The kept bar is
+    the first of its stock and date, so counts per stock and date give its id, and no
+    bar has to be sorted or numbered.  Equals ``clean`` over ``ingest.price_history``.
+    """
+    days = watched.groupBy("stock", "pos", "date").agg(
+        F.count(F.lit(1)).alias("id"), *(F.min_by(c, "bar_seq").alias(c) for c in ingest.PRICE_COLUMNS))
+    numbered = rows_before(days, "pos", ["id"], "date")
+    return add_formatted_date(numbered.select("id", "date", *ingest.PRICE_COLUMNS, "stock"))
 
 
 # ---------------------------------------------------------------- jobs
 
+def _report(spark: SparkSession, counts: DataFrame, table_name: str) -> None:
+    stored = store_version(spark, counts.coalesce(1), f"audit_{table_name}")
+    for name, step, before, after in stored.collect():
+        log.info("cleaning %s %s: %d -> %d rows", name, step, before, after)
+
+
 def clean_and_store(spark: SparkSession, staged: DataFrame, table_name: str) -> DataFrame:
     """Clean a staged table, store the cleaned table and report its step counts.
 
@@ -124,16 +124,15 @@ def clean_and_store(spark: SparkSession, staged: DataFrame, table_name: str) ->
     """
     drop_empty = CLEANED_TABLES[table_name]
     cleaned = store_version(spark, clean(staged, drop_empty), f"cleaned_{table_name}")
-    counts = step_counts(table_name, staged, cleaned, drop_empty)
-    for name, step, before, after in counts:
-        log.info("cleaning %s %s: %d -> %d rows", name, step, before, after)
-    store_version(spark, spark.createDataFrame(counts, AUDIT_SCHEMA).coalesce(1), f"audit_{table_name}")
+    _report(spark, spark.createDataFrame(step_counts(table_name, staged, cleaned, drop_empty), AUDIT_SCHEMA), table_name)
     return cleaned
 
 
 def clean_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = ingest.price_history_from(spark, tables_dir, watchlist_symbols(spark, tables_dir))
-    return clean_and_store(spark, staged, "stocks_history")
+    watched = ingest.watched_bars(landed.price_bars(spark, tables_dir), watchlist_symbols(spark, tables_dir))
+    cleaned = store_version(spark, clean_prices(watched), "cleaned_stocks_history")
+    _report(spark, row_count_audit({"stocks_history": watched}), "stocks_history")
+    return cleaned
 
 
 def clean_yearly_income_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,21 +151,14 @@ def clean_quote_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_and_store(spark, staged, "stocks_data_web")
 
 
-def staged_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The four staged tables, built from the landed inputs."""
-    symbols = watchlist_symbols(spark, tables_dir)
-    return {
-        "stocks_history": ingest.price_history_from(spark, tables_dir, symbols),
-        "stocks_yearly_income": ingest.income_from(spark, tables_dir, symbols, "yearly"),
-        "stocks_quarterly_income": ingest.income_from(spark, tables_dir, symbols, "quarterly"),
-        "stocks_data_web": quotes.quote_statistics(landed.quote_pages(spark, tables_dir), symbols),
-    }
-
-
 def row_count_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = staged_tables(spark, tables_dir)
-    frozen = run_concurrently([lambda df=df: df.checkpoint(eager=True) for df in tables.values()])
-    return row_count_audit(dict(zip(tables, frozen)))
+    symbols = watchlist_symbols(spark, tables_dir)
+    lines = landed.statement_lines(spark, tables_dir)
+    income = {f"stocks_{freq}_income": ingest.watched_metrics(lines, symbols, freq).withColumnRenamed("period_end", "date")
+              for freq in ("yearly", "quarterly")}
+    panels = quotes.watched_panels(landed.quote_pages(spark, tables_dir), symbols)
+    return row_count_audit({"stocks_history": ingest.watched_bars(landed.price_bars(spark, tables_dir), symbols), **income,
+                            "stocks_data_web": quotes.panel_statistics(panels, symbols)})
 
 
 # ---------------------------------------------------------------- the same results in SQL

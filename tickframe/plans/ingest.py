@@ -117,6 +117,12 @@ def bars_in_range(bars: DataFrame, start: str | None = DEFAULT_START,
     )
 
 
+def watched_bars(bars: DataFrame, symbols: DataFrame, start: str | None = DEFAULT_START,
+                 end: str | None = None) -> DataFrame:
+    """The landed bars of watched symbols, with the symbols' positions."""
+    return join_checked(bars_in_range(bars, start, end), symbols, "stock")
+
+
 def price_history(bars: DataFrame, symbols: DataFrame, start: str | None = DEFAULT_START,
                   end: str | None = None, partitions: int | None = None) -> DataFrame:
     """The numbered price table of watched symbols (``stocks_history``).
@@ -124,7 +130,7 @@ def price_history(bars: DataFrame, symbols: DataFrame, start: str | None = DEFAU
     ``partitions`` sizes the numbering shuffle (see ``landed_partitions``); by default
     the session's shuffle partitions, merged by adaptive execution when small.
     """
-    watched = join_checked(bars_in_range(bars, start, end), symbols, "stock")
+    watched = watched_bars(bars, symbols, start, end)
     numbered = number_rows(watched, ["pos", "date", "bar_seq"], "id", start=0, partitions=partitions)
     return numbered.select("id", "date", *PRICE_COLUMNS, "stock")
 
@@ -149,13 +155,17 @@ def statement_metrics(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> Dat
     return lines.groupBy(*keys).agg(*_metric_columns())
 
 
+def watched_metrics(lines: DataFrame, symbols: DataFrame, freq: str) -> DataFrame:
+    """The metrics of watched symbols at one frequency, with the symbols' positions."""
+    watched = join_checked(lines.where(F.col("freq") == freq), symbols, "stock")
+    return statement_metrics(watched, extra_keys=("pos",))
+
+
 def income(lines: DataFrame, symbols: DataFrame, freq: str, partitions: int | None = None) -> DataFrame:
     """The numbered income table of one frequency (``stocks_yearly_income`` or
     ``stocks_quarterly_income``)."""
-    watched = join_checked(lines.where(F.col("freq") == freq), symbols, "stock")
-    metrics = statement_metrics(watched, extra_keys=("pos",))
     numbered = number_rows(
-        metrics, ["pos", "fetched_at", "fetch_no", F.col("period_end").desc()], "id", start=0,
+        watched_metrics(lines, symbols, freq), ["pos", "fetched_at", "fetch_no", F.col("period_end").desc()], "id", start=0,
         partitions=partitions,
     )
     return numbered.select(

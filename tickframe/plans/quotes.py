@@ -71,8 +71,8 @@ def validate_from_panels(symbols: DataFrame, panels: DataFrame) -> DataFrame:
     return symbols.join(with_panel, "stock", "left_semi").select("stock", "pos")
 
 
-def snapshot_from_panels(panels: DataFrame, symbols: DataFrame, persist_input: bool = False) -> DataFrame:
-    """The numbered quote snapshot (``stocks_data_web``) from parsed pages, ids from 1.
+def panel_statistics(panels: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The three statistics of every good page of a watched symbol, not yet numbered.
 
     A status-200 page with the panel proves its symbol valid, so the validation is the
     panel test on the page itself.  The last row of a label wins; a missing market cap
@@ -82,24 +82,32 @@ def snapshot_from_panels(panels: DataFrame, symbols: DataFrame, persist_input: b
     good = panels.where((F.col("status") == 200) & F.col("pairs").isNotNull())
     parsed = join_checked(good, symbols, "stock")
     pe_text = last_value(F.col("pairs"), LABEL_PE_RATIO)
-    stats = parsed.select(
+    return parsed.select(
         "stock", "pos", "fetched_at", "page_seq",
         utc_date(F.col("fetched_at")).alias("date"),
         F.coalesce(last_value(F.col("pairs"), LABEL_MARKET_CAP), F.lit("0")).alias("market_cap"),
         F.when(pe_text.isNull(), F.lit(0.0)).otherwise(parse_decimal_text(pe_text)).alias("pe_ratio"),
         F.coalesce(dashes_to_zero(last_value(F.col("pairs"), LABEL_DIVIDEND)), F.lit("0")).alias("dividend"),
     )
+
+
+def snapshot_from_panels(panels: DataFrame, symbols: DataFrame, persist_input: bool = False) -> DataFrame:
+    """The numbered quote snapshot (``stocks_data_web``) from parsed pages, ids from 1."""
+    stats = panel_statistics(panels, symbols)
     numbered = number_rows(stats, ["pos", "fetched_at", "page_seq"], "id", start=1,
                            persist_input=persist_input)
     return numbered.select("id", "date", "market_cap", "pe_ratio", "dividend", "stock")
 
 
+def watched_panels(pages: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The parsed panels of watched symbols; only their status-200 pages are parsed."""
+    return page_panels(join_checked(spread(pages.where(F.col("status") == 200)), symbols.select("stock"),
+                                    "stock", "left_semi"))
+
+
 def quote_statistics(pages: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The numbered quote snapshot from landed pages: only status-200 pages of watched
-    symbols are parsed, and the parsed rows are kept for the numbering passes."""
-    watched = join_checked(spread(pages.where(F.col("status") == 200)), symbols.select("stock"),
-                           "stock", "left_semi")
-    return snapshot_from_panels(page_panels(watched), symbols, persist_input=True)
+    """The numbered quote snapshot from landed pages; parsed rows are kept for the numbering passes."""
+    return snapshot_from_panels(watched_panels(pages, symbols), symbols, persist_input=True)
 
 
 def failed_page_report(pages: DataFrame) -> DataFrame:
