@@ -1,6 +1,11 @@
 import re
+import time
 
-from tickframe.llm.decontamination import find_overlap, judged, remove_contaminated, remove_spans
+import numpy as np
+import pyarrow as pa
+
+from tickframe.llm.decontamination import WindowSet, find_overlap, judged, remove_contaminated, remove_spans
+from tickframe.llm.words import words_of
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 PHRASE = " ".join(f"w{i}" for i in range(20))
@@ -55,3 +60,16 @@ def test_empty_tables(spark):
     docs, benchmark = frames(spark)
     assert find_overlap(docs.limit(0), benchmark).collect() == []
     assert all(not r.overlap_items for r in find_overlap(docs, benchmark.limit(0)).collect())
+
+
+def test_a_large_benchmark_fits_a_small_set():
+    """Windows of four million made-up words take little time and memory."""
+    rng = np.random.default_rng(1)
+    items = [(f"i{i}", " ".join(map(str, rng.integers(0, 10**6, 4000)))) for i in range(1000)]
+    start = time.process_time()
+    found = WindowSet(items, 13)
+    assert time.process_time() - start < 60
+    arrays = [*found.words, *found.tables.values(), *(a for w in found.windows.values() for a in w)]
+    assert sum(a.nbytes for a in arrays) < 5 * sum(len(text) for _, text in items)
+    words = words_of(pa.array(["before " + " ".join(items[7][1].split()[50:63]) + " after"]))
+    assert [(at, length, [found.names[o] for o in owners]) for at, length, owners in found.hits(words)] == [(1, 13, ["i7"])]

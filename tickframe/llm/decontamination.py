@@ -1,9 +1,9 @@
 """Benchmark decontamination: find word windows of test items inside documents.
 
-The windows of the test items form a hash set that every task holds.  Each document is
-scanned once: a small bit table turns away nearly all of its windows, the hash set
-settles the rest, and a hit counts only after its words have been compared.  The set's
-size is bounded: a benchmark with more text than ``block_bytes`` is split into blocks,
+The windows of the test items form a hash set of flat arrays, which is built once and
+broadcast.  Each document is scanned once: a small bit table turns away nearly all of its
+windows, the hash set settles the rest, and a hit counts only after its words have been
+compared.  The set's size is bounded: a benchmark with more text than ``block_bytes`` is split into blocks,
 and the documents pass through one scan per block.
 """
 
@@ -25,60 +25,67 @@ BLOCK_BYTES = 32 << 20
 _TABLE_BITS = 20
 
 
+def _phrase(data: np.ndarray, start: np.ndarray, end: np.ndarray, at: int, length: int) -> bytes:
+    return b" ".join(data[start[i]:end[i]].tobytes() for i in range(at, at + length))
+
+
 class WindowSet:
-    """The distinct windows of some test items, by length and hash."""
+    """All windows of some test items, by length and sorted by hash.
+
+    A window is kept as its hash, its item and the place of its first word among the words
+    of all items: about 20 bytes besides the text.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
-        self.names: list[str] = []
-        self.windows: dict[int, dict[int, list[tuple[bytes, list[int]]]]] = {}
-        words = words_of(pa.array([text for _, text in items], pa.string()))
-        last = np.cumsum(words.counts)
-        names = {}
-        for (item, _), begin, end in zip(items, last - words.counts, last, strict=True):
-            length = int(min(window, end - begin))
-            if not length:
-                continue
-            name = names.setdefault(item, len(names))
-            by_hash = self.windows.setdefault(length, {})
-            hashes = self._hashes(words, length)
-            for at in range(int(begin), int(end) - length + 1):
-                chain = by_hash.setdefault(int(hashes[at]), [])
-                phrase = self.phrase(words, at, length)
-                owners = next((o for p, o in chain if p == phrase), None)
-                if owners is None:
-                    chain.append((phrase, owners := []))
-                if name not in owners:
-                    owners.append(name)
-        self.names = list(names)
-        self.tables = {}
-        for length, by_hash in self.windows.items():
-            table = np.zeros(1 << _TABLE_BITS, bool)
-            table[self._slot(np.fromiter(by_hash, np.uint64, len(by_hash)))] = True
-            self.tables[length] = table
+        self.names = sorted({name for name, _ in items})
+        number = {name: i for i, name in enumerate(self.names)}
+        owner = np.array([number[name] for name, _ in items], np.int32)
+        column = pa.array([text for _, text in items], pa.string())
+        texts, parts, size, n_words = [], {}, 0, 0
+        for row, stop in slices(column):
+            words = words_of(column.slice(row, stop - row))
+            lengths = np.minimum(words.counts, window)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                at = np.flatnonzero(words.run_ok(length))
+                at = at[lengths[words.text[at]] == length]
+                parts.setdefault(length, []).append(
+                    (words.run_hashes(length)[at], (at + n_words).astype(np.int32), owner[row + words.text[at]]))
+            texts.append((words.data, (words.start + size).astype(np.int32), (words.end + size).astype(np.int32)))
+            size, n_words = size + len(words.data), n_words + len(words.hash)
+        self.words = tuple(map(np.concatenate, zip(*texts, strict=True))) if texts else ()
+        self.windows, self.tables = {}, {}
+        for length, found in parts.items():
+            hashes, at, owners = map(np.concatenate, zip(*found, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], at[order], owners[order]
+            self.tables[length] = np.zeros(1 << _TABLE_BITS, bool)
+            self.tables[length][self._slot(hashes)] = True
 
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
-    @staticmethod
-    def _hashes(words, length: int) -> np.ndarray:
-        return words.run_hashes(length)
-
-    @staticmethod
-    def phrase(words, at: int, length: int) -> bytes:
-        return b" ".join(words.data[words.start[i]:words.end[i]].tobytes() for i in range(at, at + length))
+    def _owners(self, length: int, value: int) -> dict[bytes, list[int]]:
+        """The phrases with this hash, and the items that hold each."""
+        hashes, at, owners = self.windows[length]
+        first, end = (int(np.searchsorted(hashes, np.uint64(value), side)) for side in ("left", "right"))
+        phrases: dict[bytes, set[int]] = {}
+        for place, item in zip(at[first:end].tolist(), owners[first:end].tolist(), strict=True):
+            phrases.setdefault(_phrase(*self.words, place, length), set()).add(item)
+        return {phrase: sorted(items) for phrase, items in phrases.items()}
 
     def hits(self, words) -> Iterator[tuple[int, int, list[int]]]:
         """(first word, length, items) of every window that occurs in the texts."""
-        for length, by_hash in self.windows.items():
-            hashes = self._hashes(words, length)
-            maybe = np.flatnonzero(self.tables[length][self._slot(hashes)] & words.run_ok(length))
+        for length, table in self.tables.items():
+            hashes = words.run_hashes(length)
+            maybe = np.flatnonzero(table[self._slot(hashes)] & words.run_ok(length))
+            known: dict[int, dict[bytes, list[int]]] = {}
             for at, value in zip(maybe.tolist(), hashes[maybe].tolist(), strict=True):
-                if value in by_hash:
-                    phrase = self.phrase(words, at, length)
-                    for known, owners in by_hash[value]:
-                        if known == phrase:
-                            yield at, length, owners
+                if value not in known:
+                    known[value] = self._owners(length, value)
+                owners = known[value] and known[value].get(_phrase(words.data, words.start, words.end, at, length))
+                if owners:
+                    yield at, length, owners
 
 
 def _joined_spans(covered: np.ndarray) -> np.ndarray:
@@ -87,11 +94,11 @@ def _joined_spans(covered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges).astype(np.int32)
 
 
-def _scan(items: list[tuple[str, str]], window: int):
+def _scan(windows):
     """Add a block's hits to the columns _words, _spans and _items."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WindowSet(items, window)
+        known = windows.value
         for whole in batches:
             text = whole.column("text")
             for row, end in slices(text):
@@ -150,7 +157,8 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     marked = docs.withColumns({"_words": F.lit(0).cast("long"), "_spans": F.array().cast("array<int>"),
                                "_items": F.array().cast("array<string>")})
     for items in _item_blocks(benchmark, block_bytes):
-        marked = marked.mapInArrow(_scan(items, window), marked.schema)
+        windows = spark.sparkContext.broadcast(WindowSet(items, window))
+        marked = marked.mapInArrow(_scan(windows), marked.schema)
     return marked.withColumnsRenamed(
         {"_words": "overlap_words", "_spans": "overlap_spans", "_items": "overlap_items"})
 
