@@ -7,12 +7,10 @@ dated in (y, m) yields a row when the same stock has a cleaned bar dated exactly
 null when EPS is null or zero and negative for losses.  The price may be dated after
 the statement, and two statements of one stock in one month give two rows.
 
-Plan shape: a stock has a bar on L(y, m) exactly when its own last bar date in that
-month is L(y, m).  One aggregation over the landed bars keeps, per stock and month, the
-last date and the prices of that date's first landing (the row deduplication would
-keep); the month ends are then the largest of those dates per month.  The bars are
-scanned once and only one row per stock and month is shuffled, however often a stock
-was landed.
+Plan shape: the bars are scanned twice.  The first pass reads only times and symbols and
+finds the month ends, one row per calendar month.  They are broadcast, so the second pass
+shuffles only bars of those days, of which the first landing counts (the row that
+deduplication would keep).
 """
 
 from __future__ import annotations
