@@ -12,7 +12,13 @@ keys, and the state is the union of all versions since the last compaction.  The
 bars lie in one folder per month, and a run reads only the months that its batch touches.
 After ``COMPACT_AFTER`` versions all rows are written together as one new version.
 Statements can be restated by a later response with an earlier fetch time, so their
-versions hold the whole merged table.
+versions hold the whole merged table, and so do those of the smaller quote snapshots.
+
+When the watchlist changes, ``change_bars`` and ``change_rows`` bring a state to the new
+symbols: added ones get everything that landed up to the watermark, and removed ones go.
+A price version then only names the removed symbols, whose earlier rows no longer count.
+The rows themselves tell which symbols a state holds, so a change that was interrupted is
+finished by the next one.
 
 A version counts only when it is complete.  One that was interrupted while its files were
 copied is ignored, its watermark included, and the next run writes it again.
@@ -21,7 +27,7 @@ copied is ignored, its watermark included, and the next run writes it again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,8 +36,8 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.timestamps import local_date
 from tickframe.operators.dedup import keep_first
-from tickframe.operators.joins import join_checked
-from tickframe.plans import cleaning, ingest
+from tickframe.operators.joins import join_checked, sized_for_join
+from tickframe.plans import cleaning, ingest, quotes
 from tickframe.plans.ingest import DEFAULT_START, watched_stocks
 from tickframe.session import work_dir
 from tickframe.sources import landed, storage
@@ -40,10 +46,12 @@ BAR_STATE = "stock string, date date, bar_seq bigint, open double, high double,
             "close double, volume double"
 STATEMENT_STATE = "stock string, freq string, period_end date, fetch_no bigint, fetched_at timestamp, " \
                   "gross_profit double, total_revenue double, diluted_eps double"
+QUOTE_STATE = "stock string, date date, fetched_at timestamp, page_seq bigint, market_cap string, " \
+              "pe_ratio double, dividend string"
 VERSION_PREFIX = "version="
 
-
 BASE_MARK = "_BASE"  # lies in a version that holds the rows of all versions before it
+REMOVED = "removed"  # table in a version: symbols whose rows in all versions before it no longer count
 COMPACT_AFTER = 30
 
 
@@ -79,7 +87,7 @@ def _live_paths(spark: SparkSession, state_dir: str) -> list[str]:
 
 
 def _write_version(spark: SparkSession, state_dir: str, number: int, rows: DataFrame, watermark: int,
-                   by_month: bool, base: bool = False) -> None:
+                   by_month: bool, base: bool = False, removed: DataFrame | None = None) -> None:
     def write(tmp: str) -> None:
         if by_month:
             # Rebalancing gives each month few files, and several tasks to a large one.
@@ -87,6 +95,8 @@ def _write_version(spark: SparkSession, state_dir: str, number: int, rows: DataF
             monthly.write.partitionBy("month").parquet(f"{tmp}/data")
         else:
             rows.write.parquet(f"{tmp}/data")
+        if removed is not None:
+            removed.write.parquet(f"{tmp}/{REMOVED}")
         storage.write_text(spark, f"{tmp}/_WATERMARK", str(watermark))
         if base:
             storage.write_text(spark, f"{tmp}/{BASE_MARK}", "")
@@ -107,7 +117,13 @@ def read_state(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
 def read_bar_state(spark: SparkSession, state_dir: str, months: list[str] | None = None) -> DataFrame:
     """The merged prices, or only those of some ``months`` (yyyy-MM), whose folders alone are then read."""
     reader = spark.read.schema(f"{BAR_STATE}, month string")
-    versions = [reader.parquet(f"{p}/data") for p in _live_paths(spark, state_dir)]
+    versions, removed = [], None
+    for path in _live_paths(spark, state_dir):
+        rows = reader.parquet(f"{path}/data")
+        versions.append(rows if removed is None else rows.join(removed, "stock", "left_anti"))
+        if storage.exists(spark, f"{path}/{REMOVED}"):
+            newly = spark.read.schema("stock string").parquet(f"{path}/{REMOVED}")
+            removed = sized_for_join(newly if removed is None else newly.union(removed).distinct())
     if not versions:
         return spark.createDataFrame([], BAR_STATE)
     state = reduce(DataFrame.union, versions)
@@ -120,6 +136,10 @@ def _batch(rows: DataFrame, seq_col: str, watermark: int | None, up_to: int | No
     return rows if up_to is None else rows.where(F.col(seq_col) <= F.lit(up_to))
 
 
+def _first_bars(watched: DataFrame) -> DataFrame:
+    return keep_first(watched, ["stock", "date"], ["bar_seq"]).select("stock", "date", "bar_seq", *ingest.PRICE_COLUMNS)
+
+
 def merge_bars(spark: SparkSession, state_dir: str, bars: DataFrame, symbols: DataFrame,
                up_to: int | None = None, start: str | None = DEFAULT_START,
                compact_after: int = COMPACT_AFTER) -> StateVersion:
@@ -130,9 +150,7 @@ def merge_bars(spark: SparkSession, state_dir: str, bars: DataFrame, symbols: Da
     seen = batch.agg(F.max("bar_seq").alias("mark"), F.collect_set(_month(local_date(F.col("ts")))).alias("months")).first()
     if seen.mark is None:
         return current
-    watched = join_checked(ingest.bars_in_range(batch, start, None), symbols, "stock", "left_semi")
-    first = keep_first(watched, ["stock", "date"], ["bar_seq"]).select(
-        "stock", "date", "bar_seq", "open", "high", "low", "close", "volume")
+    first = _first_bars(join_checked(ingest.bars_in_range(batch, start, None), symbols, "stock", "left_semi"))
     stored = read_bar_state(spark, state_dir, seen.months).select("stock", "date")
     _write_version(spark, state_dir, current.number + 1, first.join(stored, ["stock", "date"], "left_anti"), seen.mark, True)
     if len(_live_paths(spark, state_dir)) > compact_after:
@@ -147,20 +165,87 @@ def compact_bars(spark: SparkSession, state_dir: str) -> None:
         _write_version(spark, state_dir, current.number + 1, read_bar_state(spark, state_dir), current.watermark, True, base=True)
 
 
+def change_bars(spark: SparkSession, state_dir: str, bars: DataFrame, symbols: DataFrame,
+                start: str | None = DEFAULT_START) -> StateVersion:
+    """Bring the price state to the watchlist ``symbols``; rows of symbols that stay are not written again."""
+    current = latest_version(spark, state_dir)
+    if current.watermark is None:
+        return current
+    gone, added = _differences(read_bar_state(spark, state_dir), symbols)
+    landed_before = ingest.bars_in_range(_batch(bars, "bar_seq", None, current.watermark), start, None)
+    history = join_checked(landed_before, added, "stock", "left_semi")
+    if gone.isEmpty() and (added.isEmpty() or history.isEmpty()):
+        return current
+    _write_version(spark, state_dir, current.number + 1, _first_bars(history), current.watermark, True, removed=gone)
+    return latest_version(spark, state_dir)
+
+
+def _differences(state: DataFrame, symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Symbols with rows in a state that are not watched, and watched ones without rows."""
+    work_dir(state.sparkSession)
+    held = state.select("stock").distinct().checkpoint()
+    return held.join(symbols, "stock", "left_anti"), symbols.select("stock").join(held, "stock", "left_anti")
+
+
+@dataclass(frozen=True)
+class WholeState:
+    """A state whose versions hold the whole table: per key, the first row in ``order``."""
+
+    schema: str
+    sequence: str  # the landed column that the watermark counts
+    keys: list[str]
+    order: list[str]
+    rows: Callable[[DataFrame, DataFrame], DataFrame]  # from landed rows and watched symbols
+
+
+def _statement_rows(lines: DataFrame, symbols: DataFrame) -> DataFrame:
+    metrics = ingest.statement_metrics(join_checked(lines, symbols, "stock", "left_semi"))
+    return cleaning.drop_empty_metrics(metrics).select(
+        "stock", "freq", "period_end", "fetch_no", "fetched_at", *cleaning.METRICS)
+
+
+def _quote_rows(pages: DataFrame, symbols: DataFrame) -> DataFrame:
+    # Only one symbol's pages compete for a date, so its position does not matter.
+    anywhere = symbols.select("stock", F.lit(0).alias("pos"))
+    return quotes.panel_statistics(quotes.watched_panels(pages, anywhere), anywhere).drop("pos")
+
+
+STATEMENTS = WholeState(STATEMENT_STATE, "fetch_no", ["stock", "freq", "period_end"], ["fetched_at", "fetch_no"], _statement_rows)
+QUOTES = WholeState(QUOTE_STATE, "page_seq", ["stock", "date"], ["fetched_at", "page_seq"], _quote_rows)
+
+
+def merge_rows(spark: SparkSession, state_dir: str, kind: WholeState, rows: DataFrame, symbols: DataFrame,
+               up_to: int | None = None) -> StateVersion:
+    """Merge landed rows above the watermark (up to ``up_to``) into a state of whole tables."""
+    current = latest_version(spark, state_dir)
+    batch = _batch(rows, kind.sequence, current.watermark, up_to)
+    mark = batch.agg(F.max(kind.sequence)).first()[0]
+    if mark is None:
+        return current
+    merged = read_state(spark, state_dir, kind.schema).unionByName(kind.rows(batch, symbols))
+    _write_version(spark, state_dir, current.number + 1, keep_first(merged, kind.keys, kind.order), mark, False)
+    return latest_version(spark, state_dir)
+
+
 def merge_statements(spark: SparkSession, state_dir: str, lines: DataFrame, symbols: DataFrame,
                      up_to: int | None = None) -> StateVersion:
     """Merge landed responses above the fetch watermark into the income state."""
-    keys, order = ["stock", "freq", "period_end"], ["fetched_at", "fetch_no"]
+    return merge_rows(spark, state_dir, STATEMENTS, lines, symbols, up_to)
+
+
+def change_rows(spark: SparkSession, state_dir: str, kind: WholeState, rows: DataFrame, symbols: DataFrame) -> StateVersion:
+    """Bring a state of whole tables to the watchlist ``symbols``; rows of symbols that stay are copied as they are."""
     current = latest_version(spark, state_dir)
-    batch = _batch(lines, "fetch_no", current.watermark, up_to)
-    mark = batch.agg(F.max("fetch_no")).first()[0]
-    if mark is None:
+    if current.watermark is None:
+        return current
+    state = read_state(spark, state_dir, kind.schema)
+    gone, added = _differences(state, symbols)
+    # A symbol without rows can have landed pages or responses that give none, so the rows decide.
+    history = keep_first(kind.rows(_batch(rows, kind.sequence, None, current.watermark), added), kind.keys, kind.order).checkpoint()
+    if gone.isEmpty() and history.isEmpty():
         return current
-    watched = join_checked(batch, symbols, "stock", "left_semi")
-    metrics = cleaning.drop_empty_metrics(ingest.statement_metrics(watched)).select(
-        *keys, "fetch_no", "fetched_at", *cleaning.METRICS)
-    merged = keep_first(read_state(spark, state_dir, STATEMENT_STATE).unionByName(metrics), keys, order)
-    _write_version(spark, state_dir, current.number + 1, merged, mark, False)
+    kept = state.join(sized_for_join(gone), "stock", "left_anti")
+    _write_version(spark, state_dir, current.number + 1, kept.unionByName(history), current.watermark, False)
     return latest_version(spark, state_dir)
 
 
