@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--out", required=True, help="base folder of the run's outputs")
         p.add_argument("--run-ts", required=command == "resume", help="run time, ISO format")
         p.add_argument("--watchlist", help="CSV file with a column stock_symbol, instead of the landed watchlist")
+        p.add_argument("--saved-pages", help="folder of saved HTML pages with their list, instead of the landed pages")
         p.add_argument("--start", default="2014-01-01", help="first bar date kept")
     p = sub.add_parser("job")
     p.add_argument("name")
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         from tickframe.plans import refresh
         run_ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else None
         manifest = refresh.daily_full_refresh(spark, args.tables, args.out, run_ts, args.start,
-                                              watchlist=args.watchlist)
+                                              watchlist=args.watchlist, saved_pages=args.saved_pages)
         for row in manifest.collect():
             print(f"{row.export}\t{row.row_count}\t{row.path}")
     else:

@@ -22,6 +22,7 @@ from tickframe.plans.ingest import WATCHLIST_SQL, watchlist_symbols
 from tickframe.plans.tables import store_version
 from tickframe.schemas import LABEL_DIVIDEND, LABEL_MARKET_CAP, LABEL_PE_RATIO
 from tickframe.sources import landed
+from tickframe.sources.saved_pages import missing_pages, saved_pages
 
 log = logging.getLogger(__name__)
 
@@ -110,6 +111,20 @@ def quote_statistics(pages: DataFrame, symbols: DataFrame) -> DataFrame:
     return snapshot_from_panels(watched_panels(pages, symbols), symbols, persist_input=True)
 
 
+def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages saved as HTML files in ``folder``; listed files that are missing are stored and logged."""
+    missing = store_version(spark, missing_pages(spark, folder), "missing_pages")
+    count = missing.count()
+    if count:
+        log.warning("%d listed pages are missing in %s, among them %s", count, folder, [r.file for r in missing.head(5)])
+    return saved_pages(spark, folder)
+
+
+def saved_page_statistics(spark: SparkSession, folder: str, symbols: DataFrame) -> DataFrame:
+    """The numbered quote snapshot from a folder of saved HTML files."""
+    return quote_statistics(read_saved_pages(spark, folder), symbols)
+
+
 def failed_page_report(pages: DataFrame) -> DataFrame:
     """Requests that did not return HTTP 200, per symbol and status."""
     return (
