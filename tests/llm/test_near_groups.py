@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 
+from tickframe.llm import near_groups
 from tickframe.llm.line_dedup import dedup_lines, jaccard, min_hashes, without_repeated_lines
 from tickframe.llm.near_dedup import group_documents, keep_one_per_group, weighted_jaccard, word_weights
 from tickframe.llm.near_groups import components
@@ -143,3 +145,19 @@ def test_a_copy_of_one_member_joins_a_large_group(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert group_documents(empty).collect() == [] and dedup_lines(empty).collect() == []
+
+
+def test_comparisons_are_cut_by_the_bytes_of_both_texts():
+    """Many short texts meet one long text, then an empty one meets another."""
+    rows = [(0, 0, True, "x" * 300_000), *((i, 0, False, "short") for i in range(1, 21)), (30, 30, True, "other"), (31, 30, False, "")]
+    columns = [pa.array(c) for c in zip(*rows, strict=True)]
+    batch = pa.RecordBatch.from_arrays(columns, names=["node", "b", "leads", "text"])
+    seen = []
+
+    def similarity(left, right):
+        seen.append((len(left), sum(map(len, right.to_pylist()))))
+        return np.ones(len(left))
+
+    found = pa.Table.from_batches(near_groups._verify(similarity, 0.8)(iter([batch.slice(0, 9), batch.slice(9)])))
+    assert found.to_pydict() == {"a": [*range(1, 21), 31], "b": [0] * 20 + [30]}
+    assert max(size for _, size in seen) < 1 << 20

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.tables import stored
-from tickframe.llm.words import mix, slices
+from tickframe.llm.words import mix, ranges, slices, utf8
 from tickframe.operators.joins import sized_for_join
 from tickframe.session import ship_package
 
@@ -82,7 +82,9 @@ def _verify(similarity: Similarity, threshold: float):
             of = np.cumsum(leads) - (lead is None)
             members = whole.filter(pa.array(~leads))
             of = of[~leads]
-            for row, end in slices(members.column("text")):
+            # Both texts of a comparison count: many short ones can meet one long one.
+            size = np.diff(utf8(members.column("text"))[1]) + np.diff(utf8(others)[1])[of]
+            for row, end in ranges(np.append(0, np.cumsum(size))):
                 batch = members.slice(row, end - row)
                 close = similarity(batch.column("text"), others.take(pa.array(of[row:end]))) >= threshold - 1e-9
                 yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("b")], names=["a", "b"]).filter(pa.array(close))

@@ -44,11 +44,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of the column that hold about ``limit`` bytes each."""
-    _, at = utf8(column)
-    row = 0
-    while row < len(column):
+    return ranges(utf8(column)[1], limit)
+
+
+def ranges(at: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``limit`` bytes each, where row i starts at byte ``at[i]``."""
+    row, rows = 0, len(at) - 1
+    while row < rows:
         end = max(row + 1, int(np.searchsorted(at, at[row] + limit, "right")) - 1)
-        yield row, min(end, len(column))
+        yield row, min(end, rows)
         row = end
 
 
