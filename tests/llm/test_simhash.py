@@ -73,6 +73,18 @@ def test_links_connect_what_all_pairs_connect(spark, crowd):
     assert len(groups) == len(set(expected.values())) and all(len(g) == 1 for g in groups.values())
 
 
+def test_lookups_are_never_gathered_for_a_broadcast(spark, scratch):
+    """Stored fingerprints are small enough for one, but each is looked up under up to 60 keys."""
+    spark.range(1000).selectExpr("xxhash64(id) AS print").write.parquet(f"{scratch}/prints")
+    plan = close_links(spark.read.parquet(f"{scratch}/prints"))._jdf.queryExecution().executedPlan().toString().split("\n")
+    depth = [re.search(r"\w", line).start() if line.strip() else 0 for line in plan]
+    assert any("SortMergeJoin" in line for line in plan)
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+            assert not any("MapInArrow" in x for x in plan[i:below])
+
+
 def test_odd_rows(spark):
     rows = [(4, "Same text here now"), (2, "same TEXT here\nnow"), (2, "same TEXT here\nnow"), (9, None), (7, ""), (8, " \t"),
             (None, "same text here now"), (None, "nothing like the others"), (5, "alone among all of these")]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.tables import stored
 from tickframe.llm.words import mix, ranges, slices, utf8
-from tickframe.operators.joins import sized_for_join
+from tickframe.operators.joins import NARROW_ROWS, sized_for_join
 from tickframe.session import ship_package
 
 LISTED = 8  # members up to which a bucket lists its pairs
@@ -144,7 +144,7 @@ def components(links: DataFrame) -> DataFrame:
     while edges.limit(1).count():
         hooks = stored(edges.union(edges.select("b", "a")).groupBy("a").agg(F.min("b").alias("next"))
                        .where("next < a"), "hooks")
-        hooks = sized_for_join(hooks)
+        hooks = sized_for_join(hooks, NARROW_ROWS)
         roots = stored(roots.join(hooks, F.col("root") == F.col("a"), "left")
                        .select("node", F.coalesce("next", "root").alias("root")), "roots")
         second = hooks.select(F.col("a").alias("b"), F.col("next").alias("next_b"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.near_groups import components
 from tickframe.llm.tables import read_table, stored
 from tickframe.llm.words import slices
-from tickframe.operators.joins import sized_for_join
+from tickframe.operators.joins import NARROW_ROWS, sized_for_join
 from tickframe.session import ship_package
 
 SHINGLE = 3
@@ -146,15 +146,18 @@ def close_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     ship_package(prints.sparkSession)
     kept, looked_up = (prints.mapInArrow(_keys(lookup), "key long, print long") for lookup in (False, True))
     kept = stored(kept, "simhash-keys")
-    crowded = sized_for_join(stored(kept.groupBy("key").count().where(F.col("count") > crowd).select("key"), "simhash-crowds"))
+    crowded = sized_for_join(stored(kept.groupBy("key").count().where(F.col("count") > crowd).select("key"), "simhash-crowds"), NARROW_ROWS)
+    # Spark takes the lookups for as small as the fingerprints, of which they are up to 60 times as
+    # many, and would gather them in the driver for a broadcast; likewise the points below.
     pairs = kept.join(crowded, "key", "left_anti").withColumnRenamed("print", "a").join(
-        looked_up.withColumnRenamed("print", "b"), "key").where(
+        looked_up.withColumnRenamed("print", "b").hint("merge"), "key").where(
         (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DISTANCE)).select("a", "b")
 
     hubs = kept.join(crowded, "key", "left_semi").select("print").distinct().mapInArrow(_around(1), "point long, print long")
-    hubs = sized_for_join(stored(hubs.groupBy("point").agg(F.min("print").alias("a")), "simhash-hubs"))
+    # A member has 2,081 points, so this side is worth a broadcast for longer than the others.
+    hubs = sized_for_join(stored(hubs.groupBy("point").agg(F.min("print").alias("a")), "simhash-hubs"), 5 * NARROW_ROWS)
     members = looked_up.join(crowded, "key", "left_semi").select("print").distinct()
-    stars = members.mapInArrow(_around(2), "point long, print long").join(hubs, "point").select("a", F.col("print").alias("b"))
+    stars = members.mapInArrow(_around(2), "point long, print long").hint("merge").join(hubs, "point").select("a", F.col("print").alias("b"))
     return pairs.union(stars.where("a != b").distinct())
 
 
@@ -171,11 +174,11 @@ def group_fingerprints(docs: DataFrame) -> DataFrame:
         _fingerprints, "doc_id long, print long"), "simhash")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")), "simhash-prints")
     roots = components(close_links(distinct.select("print"))).withColumnRenamed("node", "print")
-    placed = distinct.join(sized_for_join(roots), "print", "left")
+    placed = distinct.join(sized_for_join(roots, NARROW_ROWS), "print", "left")
     # Fingerprints without links or copies are components of their own and need no entry.
     several = placed.where("root IS NOT NULL OR n > 1").withColumn("root", F.coalesce("root", "print"))
     smallest = several.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = sized_for_join(stored(several.join(smallest, "root").select("print", "component_id"), "simhash-components"))
+    found = sized_for_join(stored(several.join(smallest, "root").select("print", "component_id"), "simhash-components"), NARROW_ROWS)
     return prints.join(found, "print", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.coalesce("component_id", "doc_id").alias("component_id"))
