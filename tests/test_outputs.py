@@ -184,6 +184,18 @@ def test_streaming_resumes_when_new_files_land(spark, sf001, scratch):
     assert full.exceptAll(streamed.select(*full.columns)).count() == 0
 
 
+def test_many_small_landings_share_a_batch(spark, sf001, scratch):
+    """Every batch has a fixed cost, so their number must not follow the number of files."""
+    from tickframe.sources import storage
+
+    bars = landed.price_bars(spark, sf001).limit(60).repartition(6)
+    bars.write.parquet(f"{scratch}/landed/price_bars.parquet")
+    stream = landing.stream_landed(spark, f"{scratch}/landed", "price_bars")
+    landing.run_updates(landing.late_bar_updates(stream), f"{scratch}/table", f"{scratch}/checkpoint")
+    assert [n for n in storage.list_names(spark, f"{scratch}/table") if n.startswith("batch_id")] == ["batch_id=0"]
+    assert landing.read_late_table(spark, f"{scratch}/table").agg({"bars": "sum"}).first()[0] == 60
+
+
 def test_staging_replaces_the_staged_table_and_its_quarantine(spark):
     from tickframe.plans import tables
 

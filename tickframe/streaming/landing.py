@@ -35,18 +35,23 @@ BAR_ROW = "stock string, date date, bar_seq bigint, open double, high double, lo
 LATE_ROW = "stock string, bars bigint, late_bars bigint, max_delay_days bigint"
 QUOTE_ROW = "stock string, date date, page_seq bigint, market_cap string, pe_ratio double, " \
             "dividend string, fetched_at timestamp"
+BATCH_BYTES = 1 << 30  # stored bytes of landed files that one batch takes at most, or one larger file
 
 
-def stream_landed(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A landed table as a stream of its files, oldest first, a few files per batch.
+def stream_landed(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A landed table as a stream of its files, oldest first.
 
-    A table landed as one file is streamed from its folder through a file-name filter.
+    A batch takes up to ``BATCH_BYTES`` of files, or ``files_per_batch`` files if given.  Every
+    batch reads the watchlist, sends it to all executors and commits the state of every
+    partition, so many small landings share one.  A table landed as one file is streamed
+    from its folder through a file-name filter.
     """
     path = landed.table_path(tables_dir, name)
-    reader = (
-        spark.readStream.schema(schemas.LANDED[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-    )
+    reader = spark.readStream.schema(schemas.LANDED[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if storage.is_dir(spark, path):
         return reader.parquet(path)
     folder, file_name = path.rsplit("/", 1)
