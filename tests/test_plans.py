@@ -45,6 +45,11 @@ def test_numbering_partitions_follow_stored_size():
     assert partitions_for(100 * 1024 ** 4) == 100 * 1024 ** 4 // TARGET_PARTITION_BYTES
 
 
+def test_a_stored_gigabyte_is_numbered_in_many_partitions():
+    from tickframe.operators.numbering import partitions_for
+    assert partitions_for(1 << 30) >= 20
+
+
 def test_numbering_has_no_single_task_window_over_rows(spark, sf001):
     from tickframe.sources import landed
     symbols = ingest.watchlist_symbols(spark, sf001)
