@@ -134,3 +134,20 @@ def test_deeply_nested_page_and_encoded_class(spark):
     assert [tuple(p) for p in got[1]] == [tuple(p) for p in got[2]] == [tuple(p) for p in got[3]] == [("P/E ratio", "12.5")]
     assert got[4] is None
     assert len(panel_pairs(f'<div class="eYanAe">{deep}</div>')) == 4997
+
+
+def test_only_some_pages_of_a_batch_are_python_text_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tickframe.functions.html_panel import _panel_pairs_udf
+
+    pages = pa.array([None, *[f"<p>{i} {'x' * 20_000}</p>" for i in range(1000)]])
+    tracemalloc.start()
+    try:
+        found = _panel_pairs_udf.func(pages)
+        assert tracemalloc.get_traced_memory()[1] < 10_000_000  # the pages take 20 MB
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(pages) and found.null_count == len(pages)
