@@ -1,7 +1,11 @@
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tickframe.llm.bpe import decode, encode, encode_and_decode, tokenizer_path
+from tickframe.llm.bpe import _encode_texts, decode, encode, encode_and_decode, tokenizer_path
 
 TEXTS = ["Hello  wörld's\n<|endoftext|>12 Σας ΑΣ!!%% it's I’ll", None, "", "   ", "a\x1cb c\x85d\xa0e f",
          "é ́x İstanbul ǅ", "word, " * 40_000, "same words same words", "same words same words",
@@ -31,3 +35,18 @@ def test_one_step_equals_two(spark):
     two = decode(encode(docs, tokenizer_path()).drop("text"), tokenizer_path())
     one = encode_and_decode(docs, tokenizer_path(), shared_words=2)
     assert one.schema == two.schema and sorted(one.collect()) == sorted(two.collect())
+
+
+def test_memory_does_not_follow_the_batch():
+    """A batch of 4 MB is split into 1.3 million words, but not all at once."""
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        encode_batches = _encode_texts(file.read(), SimpleNamespace(value={"an": b"\1\0\0\0"}))
+    batch = pa.record_batch({"text": ["an " * 1000] * 1400})
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in encode_batches(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1400
+    assert peak < 40 << 20

@@ -3,8 +3,8 @@
 White space separates words, and a word's ids do not depend on its neighbours, so equal
 words need encoding only once.  Spark splits all texts and counts their distinct words;
 the most frequent ones, up to a fixed number, are encoded once on the cluster and given
-to every task.  A task encodes the distinct words of a batch that are not among them and
-puts all ids back by position.  Decoding looks each id up in
+to every task.  A task encodes the other words as it meets them, keeps a bounded number of
+these for later texts and puts all ids back by position.  Decoding looks each id up in
 the list of pieces, which every task holds: the vocabulary is small and fixed.
 """
 
@@ -27,6 +27,7 @@ from tickframe.session import ship_package
 VOCABULARY = "word_bpe_49k.json"
 SHARED_WORDS = 1 << 16
 PART = 4096
+KEPT_WORDS = 1 << 16  # words of its own that a task keeps beside the shared ones
 # White space as the tokenizer sees it; str.split() also splits at \x1c to \x1f.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -86,14 +87,16 @@ def word_table(docs: DataFrame, definition: str, size: int = SHARED_WORDS) -> Da
 
 def _encode_texts(definition: str, shared):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = Encoder(definition), shared.value
+        encoder, table, own = Encoder(definition), shared.value, {}
         for whole in batches:
-            for row, end in slices(whole.column("text"), 8 << 20):
+            # Split words take many times the memory of their text, so slices are small.
+            for row, end in slices(whole.column("text")):
                 batch = whole.slice(row, end - row)
                 texts = [split_words(t or "") for t in batch.column("text").to_pylist()]
-                new = list(set().union(*texts) - table.keys())
-                own = dict(zip(new, encoder.encode(new), strict=True))
-                own.update(table)
+                if not own or len(own) > len(table) + KEPT_WORDS:
+                    own = dict(table)
+                new = list(set().union(*texts) - own.keys())
+                own.update(zip(new, encoder.encode(new), strict=True))
                 ids = [b"".join(map(own.__getitem__, words)) for words in texts]
                 names = [n for n in batch.schema.names if n != "token_ids"]
                 yield pa.RecordBatch.from_arrays(
@@ -143,8 +146,9 @@ def _decode_ids(definition: str):
         tokenizer = Encoder(definition).tokenizer
         size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
         pieces = [tokenizer.id_to_token(i) or "" for i in range(size)]
+        del tokenizer  # only its pieces are needed from here on
         for whole in batches:
-            for row, end in slices(whole.column("token_ids"), 8 << 20):
+            for row, end in slices(whole.column("token_ids")):
                 batch = whole.slice(row, end - row)
                 texts = [" ".join(map(pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
                          for ids in batch.column("token_ids").to_pylist()]
