@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from tickframe.llm import near_groups
-from tickframe.llm.line_dedup import dedup_lines, jaccard, min_hashes, without_repeated_lines
+from tickframe.llm.line_dedup import BANDS, dedup_lines, jaccard, min_hashes, shingle_sets, without_repeated_lines
 from tickframe.llm.near_dedup import group_documents, keep_one_per_group, weighted_jaccard, word_weights
 from tickframe.llm.near_groups import components
 
@@ -128,6 +128,23 @@ def test_pairs_among_lines_of_one_template_are_found(spark):
     assert removed(spark, lines) == want
 
 
+def test_texts_are_read_once_to_sign_and_once_to_compare(spark):
+    """Made-up lines of one template, which need every kind of comparison."""
+    rng = random.Random(3)
+    template = letters(rng, 300)
+    rows = [(i, template + letters(rng, 46)) for i in range(200)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    units = spark.createDataFrame(rows, "owner long, text string").mapInArrow(counted, "owner long, text string")
+    assert near_groups.similar_groups(units, min_hashes, BANDS, jaccard, shingle_sets, 0.8).count() == len(rows)
+    assert read.value == 2 * len(rows)
+
+
 def test_a_copy_of_one_member_joins_a_large_group(spark):
     """Made-up documents: many copies of one text, and later copies that resemble a single copy each."""
     rng = random.Random(4)

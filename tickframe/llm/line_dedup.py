@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.near_groups import band_keys, similar_groups, text_keys
 from tickframe.llm.tables import read_table, stored
+from tickframe.llm.words import ranges
 from tickframe.operators.joins import sized_for_join
 
 SHINGLE = 10
@@ -22,22 +23,33 @@ THRESHOLD = 0.8
 BANDS, ROWS = 12, 4  # a pair at the threshold shares a band with probability 0.998
 MIN_CHARS = 24
 _NO_ID = (1 << 63) - 1
+_CACHED = 1 << 16  # shingles worked on at a time
 
 
 def char_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(line index, 32-bit hash) of every run of ten characters; shorter lines have none."""
     lines = column.to_pylist()
     chars = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    line = np.repeat(np.arange(len(lines)), np.fromiter(map(len, lines), np.int64, len(lines)))
-    n = max(0, len(chars) - SHINGLE + 1)
-    hashed = np.zeros(n, np.uint32)
-    for i in range(SHINGLE):
-        hashed = hashed * np.uint32(0x01000193) + chars[i:i + n]
+    size = np.fromiter(map(len, lines), np.int64, len(lines))
+    if len(chars) < SHINGLE:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def joined(left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of runs whose last ``length`` characters have the hashes ``right``."""
+        return left[:len(right)] * np.uint32(pow(0x01000193, length, 1 << 32)) + right
+
+    two = joined(chars, chars[1:], 1)
+    four = joined(two, two[2:], 2)
+    hashed = joined(joined(four, four[4:], 4), two[8:], 2)
     hashed ^= hashed >> np.uint32(15)
     hashed *= np.uint32(0x2C1B3C6D)
     hashed ^= hashed >> np.uint32(12)
-    whole = line[:n] == line[SHINGLE - 1:SHINGLE - 1 + n]
-    return line[:n][whole], hashed[whole]
+    # The last nine characters of a line begin no run.
+    whole = np.ones(len(chars), bool)
+    ends = np.cumsum(size)
+    for back in range(1, SHINGLE):
+        whole[(ends - back)[size >= back]] = False
+    return np.repeat(np.arange(len(lines)), np.maximum(size - SHINGLE + 1, 0)), hashed[whole[:len(hashed)]]
 
 
 def min_hashes(column: pa.Array) -> np.ndarray:
@@ -47,8 +59,17 @@ def min_hashes(column: pa.Array) -> np.ndarray:
         start = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
         random = np.random.default_rng(5)
         factors = random.integers(0, 1 << 31, (BANDS * ROWS, 2), np.uint32) * np.uint32(2) + np.uint32(1)
-        samples = np.stack([np.minimum.reduceat(item * a + b, start) for a, b in factors], 1)
-        out[line[start]] = band_keys(samples, ROWS)
+        samples = np.empty((len(factors), len(start)), np.uint32)
+        ends = np.append(start, len(item))
+        # Portions that stay in the processor's cache, and one buffer for all of a portion's hashes.
+        for row, end in ranges(ends, _CACHED):
+            part = item[ends[row]:ends[end]]
+            mixed = np.empty_like(part)
+            for (a, b), sample in zip(factors, samples, strict=True):
+                np.multiply(part, a, out=mixed)
+                np.add(mixed, b, out=mixed)
+                np.minimum.reduceat(mixed, start[row:end] - start[row], out=sample[row:end])
+        out[line[start]] = band_keys(samples.T, ROWS)
     return out
 
 
@@ -70,7 +91,7 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(line index, shingle, 1) of every different shingle of each line."""
     line, item = char_shingles(column)
     entries = np.unique((line.astype(np.uint64) << np.uint64(32)) | item)
-    return (entries >> np.uint64(32)).astype(np.int64), entries & np.uint64(0xFFFFFFFF), np.ones(len(entries))
+    return (entries >> np.uint64(32)).astype(np.int64), entries & np.uint64(0xFFFFFFFF), np.ones(len(entries), np.float32)
 
 
 def _lines(docs: DataFrame, *columns) -> DataFrame:

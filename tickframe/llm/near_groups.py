@@ -105,9 +105,9 @@ def shared_weights(bags: tuple[np.ndarray, np.ndarray, np.ndarray], left: np.nda
     rows = int(max(left.max(), right.max())) + 1
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
         at = slice(*np.searchsorted(column, (first, first + _COLUMNS)))
-        weights = np.zeros((rows, _COLUMNS))
+        weights = np.zeros((rows, _COLUMNS), weight.dtype)
         weights[text[at], column[at] - first] = weight[at]
-        out += weights[left] @ (weights[right] > 0).T.astype(float)
+        out += weights[left] @ (weights[right] > 0).T.astype(weight.dtype)
     return out
 
 
@@ -155,13 +155,12 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _texts(keyed: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, text) of the ``wanted`` nodes."""
+    """(node, text) of the ``wanted`` nodes; a text that its owner holds several times comes as often."""
     wanted = sized_for_join(stored(wanted.distinct().join(nodes.select("node", "h1", "h2", "owner"), "node"), "wanted"))
-    return stored(keyed.join(wanted, ["h1", "h2", "owner"]).groupBy("node").agg(F.any_value("text").alias("text")), "texts")
+    return stored(keyed.join(wanted, ["h1", "h2", "owner"]).select("node", "text"), "texts")
 
 
-def _verified(keyed: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity: Similarity,
-              threshold: float) -> DataFrame:
+def _verified(texts: DataFrame, pairs: DataFrame, similarity: Similarity, threshold: float) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar enough.
 
     Texts are shuffled once: that of ``a`` to each ``b`` it is compared with, and that of ``b``
@@ -173,11 +172,10 @@ def _verified(keyed: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity:
     sent = dealt.select(F.col("a").alias("node"), "b", "part", F.lit(False).alias("leads")).union(
         dealt.select("b", "b", "part", F.lit(True)).distinct())
     places = sent.groupBy("node").agg(F.collect_list(F.struct("b", "part", "leads")).alias("places"))
-    wanted = sized_for_join(stored(places.join(nodes.select("node", "h1", "h2", "owner"), "node"), "wanted"))
-    texts = keyed.join(wanted, ["h1", "h2", "owner"]).select("node", "text", F.inline("places"))
+    placed = texts.join(sized_for_join(stored(places, "places")), "node").select("node", "text", F.inline("places"))
     # Comparing takes long for the few bytes of a text, so texts are spread by number, not by size.
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stored(texts.repartition(tasks, "b", "part").sortWithinPartitions("b", "part", F.desc("leads"))
+    return stored(placed.repartition(tasks, "b", "part").sortWithinPartitions("b", "part", F.desc("leads"))
                   .mapInArrow(_verify(similarity, threshold), "a long, b long"), "found")
 
 
@@ -249,26 +247,33 @@ def similar_groups(units: DataFrame, signature: Signature, bands: int, similarit
     hubs = stored(_pivots(crowded), "hubs")
     pairs = buckets.where("n = 2").select("a", "b").union(
         crowded.join(sized_for_join(hubs), "key").where("node != b").select(F.col("node").alias("a"), "b"))
-    links = _verified(keyed, nodes, pairs, similarity, threshold)
+    # Only texts that share a bucket are ever compared, so they are looked up once for all comparisons.
+    texts = _texts(keyed, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    links = _verified(texts, pairs, similarity, threshold)
     roots = components(links)
 
     placed = crowded.join(sized_for_join(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = sized_for_join(stored(_mixed(placed), "mixed"))
     several = stored(placed.join(mixed, "key"), "several")
     small = several.where(F.col("n") <= LISTED).join(sized_for_join(hubs.withColumnRenamed("b", "pivot")), "key")
-    more = _verified(keyed, nodes, _listed_pairs(small), similarity, threshold)
+    more = _verified(texts, _listed_pairs(small), similarity, threshold)
     large = several.where(F.col("n") > LISTED)
     if large.limit(1).count():
-        parts = _part_rows(large).join(_texts(keyed, nodes, large.select("node")), "node")
+        once = texts.join(sized_for_join(large.select("node").distinct()), "node").groupBy("node").agg(
+            F.any_value("text").alias("text"))
+        parts = _part_rows(large).join(once, "node")
         more = more.union(stored(parts.groupBy("key", "low", "high").applyInArrow(
             _compare_parts(bags, threshold), "a long, b long"), "found"))
     if more.limit(1).count():
         roots = components(links.union(more))
 
-    grouped = nodes.select("h1", "h2", "owner", "n", "node").join(roots, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
-    totals = grouped.groupBy("root").agg(F.min("owner").alias("keep"), F.sum("n").alias("size"))
-    return grouped.join(totals, "root").select("h1", "h2", "root", "keep", "size")
+    # A text without links is a group of its own; only the others need their group's totals.
+    linked = stored(nodes.select("owner", "n", "node").join(sized_for_join(roots), "node"), "linked")
+    totals = linked.groupBy("root").agg(F.min("owner").alias("keep"), F.sum("n").alias("size"))
+    found = sized_for_join(stored(linked.select("node", "root").join(totals, "root"), "groups"))
+    return nodes.select("h1", "h2", "owner", "n", "node").join(found, "node", "left").select(
+        "h1", "h2", F.coalesce("root", "node").alias("root"), F.coalesce("keep", "owner").alias("keep"),
+        F.coalesce("size", "n").alias("size"))
 
 
 def overlap(pair: np.ndarray, item: np.ndarray, weight: np.ndarray, second: np.ndarray, pairs: int) -> np.ndarray:
